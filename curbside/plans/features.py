@@ -28,6 +28,7 @@ from curbside.operators.registry import ModelRegistry
 from curbside.operators.sampling import sample_n, split_by_key
 from curbside.plans.shifts import location_profile
 from curbside.sources.tables import TableSet
+from curbside.session import run_folder
 
 
 @dataclass(frozen=True)
@@ -158,8 +159,9 @@ def order_spine(header: DataFrame) -> DataFrame:
             .dropDuplicates(["order_id"]))
 
 
-def feature_view_materialize(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+def feature_view_materialize(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Compute and store the truck daily sales feature view, version 1."""
+    store_root = store_root or run_folder(spark, "feature_view_materialize")
     store = FeatureStore(spark, store_root)
     return store.materialize(TRUCK_DAILY_SALES,
                              truck_daily_values(TableSet(spark, tables_dir)["order_header"]))
@@ -192,14 +194,16 @@ def build_training_dataset(spark: SparkSession, tables_dir: str, store_root: str
     return store, data
 
 
-def training_dataset(spark: SparkSession, tables_dir: str, store_root: str,
+def training_dataset(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                      n: int | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """Build and store the versioned training set of orders with point-in-time features."""
+    store_root = store_root or run_folder(spark, "training_dataset")
     return build_training_dataset(spark, tables_dir, store_root, n, exclude=exclude)[1]
 
 
-def retrieve_features(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+def retrieve_features(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Features for an unlabelled spine of all orders, from the stored dataset's views."""
+    store_root = store_root or run_folder(spark, "retrieve_features")
     store, _ = build_training_dataset(spark, tables_dir, store_root)
     spine = order_spine(TableSet(spark, tables_dir)["order_header"]).drop("order_total")
     return store.retrieve(store.dataset_path(DATASET_NAME, "v1"), spine)
@@ -240,8 +244,9 @@ def train_forest(registry: ModelRegistry, data: DataFrame, seed: int = 42) -> di
     return metrics
 
 
-def random_forest_train(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+def random_forest_train(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Train and store the order total random forest on the training dataset."""
+    store_root = store_root or run_folder(spark, "random_forest_train")
     _, data = build_training_dataset(spark, tables_dir, f"{store_root}/features")
     m = train_forest(ModelRegistry(spark, f"{store_root}/models"), data)
     return spark.createDataFrame(

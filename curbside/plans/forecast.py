@@ -22,6 +22,7 @@ from curbside.operators.metrics import regression_summary
 from curbside.operators.registry import ModelRegistry
 from curbside.plans.shifts import shift_sales_table, with_prior_average
 from curbside.sources.tables import TableSet
+from curbside.session import run_folder
 
 MODEL_NAME = "shift_sales_forecast"
 FEATURES = ["city_population", "avg_location_shift_sales", "shift_am"]
@@ -87,8 +88,9 @@ def _shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_prior_average(shift_sales_table(TableSet(spark, tables_dir)))
 
 
-def shift_forecast_train(spark: SparkSession, tables_dir: str, registry_root: str) -> DataFrame:
+def shift_forecast_train(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Train, evaluate on the last year, refit on all history, store the version."""
+    registry_root = registry_root or run_folder(spark, "shift_forecast_train")
     result = train_and_store(ModelRegistry(spark, registry_root), _shifts(spark, tables_dir))
     m = result.metrics
     return spark.createDataFrame(
@@ -108,9 +110,10 @@ def coefficients(model: PipelineModel) -> list[tuple[str, float]]:
     return list(zip(FEATURES, [float(w) for w in lr.coefficients]))
 
 
-def feature_weights(spark: SparkSession, tables_dir: str, registry_root: str,
+def feature_weights(spark: SparkSession, tables_dir: str, registry_root: str | None = None,
                     version: str | None = None) -> DataFrame:
     """The stored model's coefficients, largest absolute weight first."""
+    registry_root = registry_root or run_folder(spark, "feature_weights")
     registry = ModelRegistry(spark, registry_root)
     _ensure_model(spark, tables_dir, registry)
     _, model = registry.load(MODEL_NAME, version)
@@ -126,9 +129,10 @@ def score(registry: ModelRegistry, rows: DataFrame, version: str | None = None)
     return model.transform(rows).withColumn("model_version", F.lit(used))
 
 
-def score_with_version(spark: SparkSession, tables_dir: str, registry_root: str,
+def score_with_version(spark: SparkSession, tables_dir: str, registry_root: str | None = None,
                        version: str | None = None) -> DataFrame:
     """Forecast every shift row, history and future, with a stored model version."""
+    registry_root = registry_root or run_folder(spark, "score_with_version")
     registry = ModelRegistry(spark, registry_root)
     _ensure_model(spark, tables_dir, registry)
     scored = score(registry, _shifts(spark, tables_dir), version)
@@ -150,16 +154,18 @@ def next_forecast(registry: ModelRegistry, shifts_with_avg: DataFrame, city: str
                                                  PREDICTION)
 
 
-def next_shift_forecast(spark: SparkSession, tables_dir: str, registry_root: str,
+def next_shift_forecast(spark: SparkSession, tables_dir: str, registry_root: str | None = None,
                         city: str = "Vancouver", shift: str = "AM",
                         version: str | None = None) -> DataFrame:
     """Each location's forecast sales for one city and shift on the next open date."""
+    registry_root = registry_root or run_folder(spark, "next_shift_forecast")
     registry = ModelRegistry(spark, registry_root)
     _ensure_model(spark, tables_dir, registry)
     return next_forecast(registry, _shifts(spark, tables_dir), city, shift, version)
 
 
-def regression_metrics(spark: SparkSession, tables_dir: str, registry_root: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, tables_dir: str, registry_root: str | None = None) -> DataFrame:
     """Error metrics of the hold-out year's forecasts of a fresh training run."""
+    registry_root = registry_root or run_folder(spark, "regression_metrics")
     result = train_and_store(ModelRegistry(spark, registry_root), _shifts(spark, tables_dir))
     return regression_summary(result.test_predictions, LABEL, PREDICTION)

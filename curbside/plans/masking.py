@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from curbside.sources.tables import TableSet
+from curbside.session import run_folder
 
 ALLOWED_ROLE = "DATA_ENGINEER"
 MASK = "******"
@@ -79,10 +80,11 @@ def write_masked_copy(df: DataFrame, path: str, roles: Iterable[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
-def mask_tagged_columns(spark: SparkSession, tables_dir: str, out_path: str,
+def mask_tagged_columns(spark: SparkSession, tables_dir: str, out_path: str | None = None,
                         roles: Iterable[str] | None = None,
                         tags: Mapping[str, str] | None = None) -> DataFrame:
     """Write a masked copy of customer_loyalty with its PRIVATE columns hidden."""
+    out_path = out_path or run_folder(spark, "mask_tagged_columns")
     loyalty = TableSet(spark, tables_dir)["customer_loyalty"]
     tags = dict(tags) if tags is not None else {c: "PRIVATE" for c in DEFAULT_PRIVATE}
     return write_masked_copy(tag(loyalty, tags), out_path, roles)

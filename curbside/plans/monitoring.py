@@ -19,6 +19,7 @@ from curbside.functions.timefns import bucket_start, now_local, parse_granularit
 from curbside.operators.registry import ModelRegistry
 from curbside.operators.snapshots import VersionedStore
 from curbside.plans import churn
+from curbside.session import run_folder
 
 TIMESTAMP = "transactiontimestamp"
 PREDICTION = "predicted_churn"
@@ -155,42 +156,47 @@ def _job_rows(spark, tables_dir, store_root, dataset_type="drifted"):
     return scored, monitored_rows(scored, dataset_type)
 
 
-def monitor_count(spark: SparkSession, tables_dir: str, store_root: str,
+def monitor_count(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                   column: str = PREDICTION, granularity: str | None = "1 DAY", start=None,
                   end=None) -> DataFrame:
     """Non-NULL values of a monitored column per time bucket."""
+    store_root = store_root or run_folder(spark, "monitor_count")
     _, rows = _job_rows(spark, tables_dir, store_root)
     return count_metric(rows, column, granularity, start, end)
 
 
-def monitor_count_null(spark: SparkSession, tables_dir: str, store_root: str,
+def monitor_count_null(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                        column: str = PREDICTION, granularity: str | None = "1 DAY",
                        start=None, end=None) -> DataFrame:
     """NULL values of a monitored column per time bucket."""
+    store_root = store_root or run_folder(spark, "monitor_count_null")
     _, rows = _job_rows(spark, tables_dir, store_root)
     return count_null_metric(rows, column, granularity, start, end)
 
 
-def monitor_drift(spark: SparkSession, tables_dir: str, store_root: str,
+def monitor_drift(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                   column: str = PREDICTION, granularity: str | None = "1 DAY", start=None,
                   end=None) -> DataFrame:
     """Bucket mean minus baseline (original rows) mean of a monitored column."""
+    store_root = store_root or run_folder(spark, "monitor_drift")
     scored, rows = _job_rows(spark, tables_dir, store_root)
     baseline = monitored_rows(scored, "original")
     return drift_metric(rows, baseline, column, granularity, start, end)
 
 
-def monitor_precision(spark: SparkSession, tables_dir: str, store_root: str,
+def monitor_precision(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                       granularity: str | None = "1 DAY", start=None, end=None) -> DataFrame:
     """Precision of predicted churn per time bucket."""
+    store_root = store_root or run_folder(spark, "monitor_precision")
     _, rows = _job_rows(spark, tables_dir, store_root)
     return precision_metric(rows, granularity, start, end)
 
 
-def monitor_compare(spark: SparkSession, tables_dir: str, store_root: str,
+def monitor_compare(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                     metric: str = "COUNT", column: str = PREDICTION,
                     granularity: str | None = "1 DAY", start=None, end=None) -> DataFrame:
     """The same metric for drifted rows scored by v1 and by v2, bucket by bucket."""
+    store_root = store_root or run_folder(spark, "monitor_compare")
     scored = prepare_scored(spark, tables_dir, store_root, ("v1", "v2"))
     series = []
     for version in ("v1", "v2"):
@@ -200,10 +206,11 @@ def monitor_compare(spark: SparkSession, tables_dir: str, store_root: str,
     return compare_series(*series)
 
 
-def drift_alert(spark: SparkSession, tables_dir: str, store_root: str,
+def drift_alert(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                 threshold: float | None = None, start=None, end=None,
                 checked_at: dt.datetime | None = None) -> DataFrame:
     """Monthly prediction drift check that appends one notification when it fires."""
+    store_root = store_root or run_folder(spark, "drift_alert")
     scored, rows = _job_rows(spark, tables_dir, store_root)
     drift = drift_metric(rows, monitored_rows(scored, "original"), PREDICTION, "1 MONTH",
                          start, end)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.timefns import now_local, ntz
 from curbside.sources.tables import TableSet
+from curbside.session import run_folder
 
 # A plain e-mail address pattern; $ must be the very end of the value.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,4}$"
@@ -196,13 +197,15 @@ def quality_suite(spark: SparkSession, tables_dir: str, history_path: str | None
 
     With ``history_path`` the run is also appended to the quality history.
     """
+    history_path = history_path or run_folder(spark, "quality_suite")
     return run_suite(TableSet(spark, tables_dir)["customer_loyalty"], loyalty_suite(),
                      history_path, measured_at)
 
 
-def quality_history(spark: SparkSession, tables_dir: str, history_path: str,
+def quality_history(spark: SparkSession, tables_dir: str, history_path: str | None = None,
                     runs: int = 2) -> DataFrame:
     """Run the loyalty suite ``runs`` times into ``history_path`` and list the history."""
+    history_path = history_path or run_folder(spark, "quality_history")
     start = now_local().replace(microsecond=0)
     for i in range(runs):
         quality_suite(spark, tables_dir, history_path, start + dt.timedelta(seconds=i))

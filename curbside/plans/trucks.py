@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators.snapshots import VersionedStore
 from curbside.sources.tables import TableSet
+from curbside.session import run_folder
 
 # The misspelt make in the raw truck table and its correction.
 MISSPELT_MAKE = "Ford_"
@@ -93,8 +94,9 @@ def restore_and_fix(store: VersionedStore, truck: DataFrame) -> DataFrame:
     return store.read(DEV)
 
 
-def truck_type_labels(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+def truck_type_labels(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Correct makes and label truck types on a development copy, versioning every step."""
+    store_root = store_root or run_folder(spark, "truck_type_labels")
     store = VersionedStore(spark, store_root)
     start_development(store, TableSet(spark, tables_dir)["truck"])
     store.commit(DEV, fix_make(store.read(DEV)), "UPDATE", FIX_MAKE_SQL)
@@ -104,25 +106,28 @@ def truck_type_labels(spark: SparkSession, tables_dir: str, store_root: str) ->
     return store.read(DEV)
 
 
-def snapshot_copy(spark: SparkSession, tables_dir: str, store_root: str,
+def snapshot_copy(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                   source: str = "truck", name: str = "truck_clone") -> DataFrame:
     """An independent copy of a table as version 0 of a new name."""
+    store_root = store_root or run_folder(spark, "snapshot_copy")
     store = VersionedStore(spark, store_root)
     store.clone(TableSet(spark, tables_dir)[source], name, source)
     return store.read(name)
 
 
-def snapshot_read_before(spark: SparkSession, tables_dir: str, store_root: str,
+def snapshot_read_before(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                          change_id: int | None = None) -> DataFrame:
     """The development table as it stood just before a change (default: the bad backfill)."""
+    store_root = store_root or run_folder(spark, "snapshot_read_before")
     store = VersionedStore(spark, store_root)
     run_faulty_sequence(store, TableSet(spark, tables_dir)["truck"])
     target = change_id if change_id is not None else latest_change_setting(store, "truck_type")
     return store.before(target).select("truck_id", "make", "truck_type")
 
 
-def snapshot_restore(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+def snapshot_restore(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Restore the state before the bad backfill, then backfill correctly."""
+    store_root = store_root or run_folder(spark, "snapshot_restore")
     store = VersionedStore(spark, store_root)
     return restore_and_fix(store, TableSet(spark, tables_dir)["truck"])
 
@@ -139,6 +144,7 @@ def promote(store: VersionedStore, truck: DataFrame) -> DataFrame:
     return store.read(PROD)
 
 
-def snapshot_promote(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+def snapshot_promote(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Promote the corrected development table to production."""
+    store_root = store_root or run_folder(spark, "snapshot_promote")
     return promote(VersionedStore(spark, store_root), TableSet(spark, tables_dir)["truck"])
