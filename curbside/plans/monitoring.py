@@ -20,6 +20,7 @@ from curbside.operators.registry import ModelRegistry
 from curbside.operators.snapshots import VersionedStore
 from curbside.plans import churn
 from curbside.session import run_folder
+from curbside.streaming.schedule import every
 
 TIMESTAMP = "transactiontimestamp"
 PREDICTION = "predicted_churn"
@@ -110,21 +111,32 @@ NOTIFICATION_SCHEMA = StructType([StructField("notification", StringType()),
 
 def check_drift_alert(drift: DataFrame, notifications_path: str,
                       threshold: float | None = None,
-                      checked_at: dt.datetime | None = None) -> DataFrame:
+                      checked_at: dt.datetime | None = None,
+                      check_id: str | int | None = None) -> DataFrame:
     """Append one 'ALERT' row when the drift series has a row (above the threshold).
 
+    Each check writes its own ``check=<id>`` folder of the notification table, so at
+    most one row is added per check and re-running a check replaces its own result.
     Returns the rows this check appended: none or one.
     """
     hits = drift if threshold is None else drift.where(F.abs("drift") > F.lit(threshold))
     spark = drift.sparkSession
+    checked_at = checked_at or now_local()
+    check_id = check_id if check_id is not None else checked_at.strftime("%Y%m%d%H%M%S%f")
     fired = not hits.isEmpty()
-    rows = [Row(notification="ALERT", created_at=checked_at or now_local())] if fired else []
+    rows = [Row(notification="ALERT", created_at=checked_at)] if fired else []
     appended = spark.createDataFrame(rows, NOTIFICATION_SCHEMA)
     # Writing even an empty frame creates the notification table when it is absent.
-    appended.write.mode("append").parquet(notifications_path)
+    appended.write.mode("overwrite").parquet(f"{notifications_path}/check={check_id}")
     return appended
 
 
+def notifications(spark: SparkSession, notifications_path: str) -> DataFrame:
+    """Every notification appended so far, newest first."""
+    return (spark.read.parquet(notifications_path).select("notification", "created_at")
+            .orderBy(F.col("created_at").desc()))
+
+
 # -- jobs over the churn tables ------------------------------------------------------
 
 
@@ -215,3 +227,17 @@ def drift_alert(spark: SparkSession, tables_dir: str, store_root: str | None = N
     drift = drift_metric(rows, monitored_rows(scored, "original"), PREDICTION, "1 MONTH",
                          start, end)
     return check_drift_alert(drift, f"{store_root}/notifications", threshold, checked_at)
+
+
+def schedule_drift_alert(spark: SparkSession, tables_dir: str, store_root: str,
+                         threshold: float | None = None, interval: str = "60 minutes",
+                         start=None, end=None):
+    """Run the monthly drift check about hourly; returns the running streaming query."""
+    scored, rows = _job_rows(spark, tables_dir, store_root)
+    baseline = monitored_rows(scored, "original")
+
+    def check(epoch: int) -> None:
+        drift = drift_metric(rows, baseline, PREDICTION, "1 MONTH", start, end)
+        check_drift_alert(drift, f"{store_root}/notifications", threshold, check_id=epoch)
+
+    return every(spark, interval, check, f"{store_root}/checkpoints/drift_alert")

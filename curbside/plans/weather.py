@@ -113,10 +113,30 @@ def city_metrics(weather: DataFrame, lines_dated: DataFrame) -> DataFrame:
         "max_wind_speed_100m_mph")
 
 
-def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _metrics(spark: SparkSession, tables_dir: str, country: str | None = None,
+             city: str | None = None, first: dt.date | None = None) -> DataFrame:
+    """City metrics, optionally narrowed to one country (and city) from a first day on.
+
+    The narrowing is applied to both inputs before they are reduced, so the date range
+    reaches both Parquet scans and only the chosen trucks' orders are joined.
+    """
     t = TableSet(spark, tables_dir)
-    weather = served_weather(t["history_day"], t["country"])
-    return city_metrics(weather, date_orders(order_lines(t)))
+    history = t["history_day"]
+    header_where = truck_where = None
+    if first is not None:
+        history = history.where(F.col("date_valid_std") >= F.lit(first))
+        header_where = F.col("order_ts") >= F.lit(
+            dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
+    if country is not None:
+        truck_where = F.col("country") == country
+        if city is not None:
+            truck_where = truck_where & (F.col("primary_city") == city)
+    weather = served_weather(history, t["country"])
+    if country is not None:
+        weather = weather.where(F.col("country_desc") == country)
+        if city is not None:
+            weather = weather.where(F.col("city_name") == city)
+    return city_metrics(weather, date_orders(order_lines(t, header_where, truck_where)))
 
 
 def daily_city_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +195,8 @@ def rainy_day_sales(spark: SparkSession, tables_dir: str, country: str = "German
                     city: str = "Hamburg", year: int = 2022,
                     threshold: float = 0.25) -> DataFrame:
     """A city's days of one year with rounded mean rain above the threshold, newest first."""
-    return rainy_days(_metrics(spark, tables_dir), country, city, year, threshold)
+    metrics = _metrics(spark, tables_dir, country, city, dt.date(year, 1, 1))
+    return rainy_days(metrics, country, city, year, threshold)
 
 
 def freezing_days(metrics: DataFrame, country: str, first_year: int,
@@ -193,4 +214,5 @@ def freezing_sales_days(spark: SparkSession, tables_dir: str,
                         country: str = "United States", first_year: int = 2022,
                         limit_f: float = 32.0) -> DataFrame:
     """Per city of a country, dates with sales and a mean temperature at or below freezing."""
-    return freezing_days(_metrics(spark, tables_dir), country, first_year, limit_f)
+    metrics = _metrics(spark, tables_dir, country, None, dt.date(first_year, 1, 1))
+    return freezing_days(metrics, country, first_year, limit_f)

@@ -96,3 +96,29 @@ def test_rollup_reflects_rescored_rows(spark, workdir):
                                                            .cast("timestamp"))),
                             "predicted_churn", "exited")
     assert rows(roll.rollup()) == rows(want.select(*roll.rollup().columns))
+
+
+def test_scheduled_check_runs_each_trigger_once(spark, workdir):
+    import time
+
+    from curbside.streaming.schedule import every
+
+    seen = []
+    query = every(spark, "1 second", seen.append, f"{workdir}/ckpt")
+    deadline = time.time() + 60
+    while len(seen) < 2 and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    assert len(seen) >= 2 and seen == sorted(set(seen))
+
+
+def test_gold_snapshot_is_independent(spark, data_root, workdir):
+    from curbside.operators.snapshots import VersionedStore
+    from curbside.streaming.orders_refresh import default_dimensions, table_files
+
+    src = str(data_root / "sf0.001")
+    refresh = OrdersRefresh(spark, f"{workdir}/orders", default_dimensions(src))
+    run_to_completion(refresh, table_files(src, "order_detail"), table_files(src, "order_header"),
+                      f"{workdir}/ckpt")
+    copy = refresh.snapshot_gold(VersionedStore(spark, f"{workdir}/store"), "gold_copy")
+    assert copy.count() == refresh.gold().count() > 0
