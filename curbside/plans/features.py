@@ -144,7 +144,7 @@ def truck_daily_values(header: DataFrame) -> DataFrame:
     orders = header.select("order_id", "truck_id", F.to_date("order_ts").alias("_day"),
                            "order_total")
     return (orders.repartition("truck_id", "_day")
-            .dropDuplicates(["truck_id", "_day", "order_id"])
+            .dropDuplicates()
             .groupBy("truck_id", "_day")
             .agg(F.count(F.lit(1)).alias("daily_order_count"),
                  F.sum("order_total").alias("daily_sales"))
@@ -156,7 +156,7 @@ def truck_daily_values(header: DataFrame) -> DataFrame:
 def order_spine(header: DataFrame) -> DataFrame:
     """Distinct orders with their label (order_total), time and entity keys."""
     return (header.select("order_id", "order_ts", "truck_id", "location_id", "order_total")
-            .dropDuplicates(["order_id"]))
+            .repartition("order_id").dropDuplicates())
 
 
 def feature_view_materialize(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def shift_totals(header: DataFrame) -> DataFrame:
                       shift_of(F.col("shift_start_time")).alias("shift"), "order_total")
     return (h.where(F.col("location_id").isNotNull())
             .repartition("location_id", "date", "shift")
-            .dropDuplicates(["location_id", "date", "shift", "order_id"])
+            .dropDuplicates()
             .groupBy("location_id", "date", "shift")
             .agg(F.sum("order_total").cast("double").alias("shift_sales")))
 

@@ -18,7 +18,7 @@ from curbside.functions.units import (fahrenheit_to_celsius, inch_to_millimeter,
 from curbside.operators.joins import small_side
 from curbside.operators.timeseries import next_month
 from curbside.plans.orders import date_orders, order_lines, publish
-from curbside.sources.tables import COPY_KEYS, TableSet
+from curbside.sources.tables import TableSet
 
 WEATHER_COLUMNS = ["postal_code", "country", "city_name", "date_valid_std",
                    "avg_temperature_air_2m_f", "tot_precipitation_in",
@@ -30,7 +30,7 @@ CITY_METRICS_VIEW = "analytics_daily_city_metrics_v"
 
 def served_weather(history_day: DataFrame, country: DataFrame) -> DataFrame:
     """Distinct weather rows of served cities with a year-month label and country name."""
-    weather = history_day.select(*WEATHER_COLUMNS).dropDuplicates(COPY_KEYS["history_day"])
+    weather = history_day.select(*WEATHER_COLUMNS).dropDuplicates()
     cities = small_side(country.select(F.col("iso_country").alias("_iso"),
                                        F.col("city").alias("_city"),
                                        F.col("country").alias("country_desc")))
@@ -48,7 +48,7 @@ def daily_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_units(history_day: DataFrame) -> DataFrame:
     """Each distinct weather row with Celsius and millimetre readings (4 places)."""
-    weather = history_day.dropDuplicates(COPY_KEYS["history_day"])
+    weather = history_day.dropDuplicates()
     return weather.select(
         "postal_code", "country", "date_valid_std", "avg_temperature_air_2m_f",
         fahrenheit_to_celsius("avg_temperature_air_2m_f").alias("avg_temperature_celsius"),

@@ -1,23 +1,22 @@
-"""Access to the tables of one data folder, and row de-duplication rules.
+"""Access to the tables of one data folder, and the rule for dropping repeated rows.
 
 Raw tables arrive as delivered: repeated rows, late rows and dirty values included.
-Most jobs count an exact repeat once. Where the data promises that rows equal in a
-key are copies, de-duplicating on that key is the same as de-duplicating on every
-column but hashes far fewer bytes in the shuffle.
+Most jobs count an exact repeat once. Rows are de-duplicated on all their columns,
+which Spark runs as a hash aggregate; where the data promises that rows equal in a key
+are copies, the rows are first partitioned on that key, so the de-duplication reuses
+the partitioning a following join or aggregation on the key needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Keys on which equal rows are exact copies of one another.
 COPY_KEYS = {
-    "order_header": ["order_id"],
-    "order_detail": ["order_detail_id"],
-    "history_day": ["country", "date_valid_std", "postal_code"],
-    "country": ["city_id"],
+    "order_header": "order_id",
+    "order_detail": "order_id",
+    "history_day": "postal_code",
+    "country": "city_id",
 }
 
 # Tables whose first column never repeats, so they need no de-duplication.
@@ -39,14 +38,13 @@ class TableSet:
 
     def distinct(self, name: str) -> DataFrame:
         """The table with exact repeated rows counted once."""
-        return distinct_rows(self[name], COPY_KEYS.get(name), name in UNIQUE_TABLES)
+        if name in UNIQUE_TABLES:
+            return self[name]
+        return distinct_rows(self[name], COPY_KEYS.get(name))
 
 
-def distinct_rows(df: DataFrame, copy_keys: Iterable[str] | None = None,
-                  unique: bool = False) -> DataFrame:
-    """Drop exact repeats; on ``copy_keys`` when rows equal there are copies."""
-    if unique:
-        return df
-    if copy_keys:
-        return df.dropDuplicates(list(copy_keys))
+def distinct_rows(df: DataFrame, partition_key: str | None = None) -> DataFrame:
+    """Drop exact repeats, partitioned on ``partition_key`` when one is given."""
+    if partition_key is not None:
+        df = df.repartition(partition_key)
     return df.dropDuplicates()
