@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.timefns import now_local, ntz
+from curbside.operators.profile import describe_numeric
 from curbside.sources.tables import TableSet
 from curbside.session import run_folder
 
@@ -210,3 +211,11 @@ def quality_history(spark: SparkSession, tables_dir: str, history_path: str | No
     for i in range(runs):
         quality_suite(spark, tables_dir, history_path, start + dt.timedelta(seconds=i))
     return read_history(spark, history_path)
+
+
+def column_summary(spark: SparkSession, tables_dir: str, table: str = "order_detail") -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of every numeric column.
+
+    Rows count as stored, repeats included, since this describes the table itself.
+    """
+    return describe_numeric(TableSet(spark, tables_dir)[table])

@@ -18,6 +18,7 @@ from curbside.operators.snapshots import VersionedStore
 from curbside.operators.timeseries import date_spine, expanding_prior_mean, gap_fill
 from curbside.operators.update import AmbiguousUpdate, update_from
 
+D = Decimal
 T = dt.datetime
 
 
@@ -202,3 +203,16 @@ def test_versioned_store_read_before_restore_drop_undrop(spark, workdir):
     store.clone(store.read("dev"), "copy", "dev")
     store.commit("dev", store.read("dev").limit(1), "DELETE", "delete")
     assert store.read("copy").count() == 2
+
+
+def test_describe_numeric_edge_columns(spark):
+    from curbside.operators.profile import describe_numeric
+
+    df = spark.createDataFrame([(1, None, D("2.5"), "a", None), (3, None, D("3.5"), "b", 7.0)],
+                               "a long, b int, c decimal(38,4), d string, e double")
+    out = {r.column_name: r for r in describe_numeric(df).collect()}
+    assert set(out) == {"a", "b", "c", "e"}
+    assert (out["a"]["count"], out["a"].mean, out["a"].min, out["a"].max) == (2, 2.0, 1.0, 3.0)
+    assert out["a"].stddev == pytest.approx(2 ** 0.5)
+    assert (out["b"]["count"], out["b"].mean, out["b"].stddev) == (0, None, None)
+    assert (out["e"]["count"], out["e"].mean, out["e"].stddev) == (1, 7.0, None)
