@@ -1,4 +1,4 @@
-"""Keyed updates expressed as joins: copy columns from a source table by key.
+"""Keyed updates expressed as joins, and appends of rows that name only some columns.
 
 ``update_from`` is the DataFrame form of ``UPDATE t SET c = s.c FROM s WHERE keys``.
 Matched rows take the source values even when those are NULL; unmatched rows keep
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class AmbiguousUpdate(ValueError):
@@ -36,3 +37,22 @@ def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str],
         F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).cast(target.schema[c].dataType)
         .alias(c) if c in columns else F.col(c)
         for c in target.columns])
+
+
+def complete_rows(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows that name only some columns, completed to ``schema`` with typed NULLs.
+
+    Columns come out in the table's order and types; a column the table lacks is an
+    error rather than being silently dropped.
+    """
+    unknown = [c for c in rows.columns if c not in schema.fieldNames()]
+    if unknown:
+        raise ValueError(f"columns {unknown} are not in the table")
+    return rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
+
+
+def insert_partial(rows: DataFrame, schema: StructType, path: str) -> None:
+    """Append rows naming only some columns to the Parquet table at ``path``."""
+    complete_rows(rows, schema).write.mode("append").parquet(path)

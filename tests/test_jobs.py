@@ -1,4 +1,4 @@
-"""Jobs on small hand-made rows that exercise the awkward cases of each contract."""
+"""Jobs on small hand-made rows that exercise the awkward cases of each job."""
 
 import datetime as dt
 from decimal import Decimal

@@ -216,3 +216,16 @@ def test_describe_numeric_edge_columns(spark):
     assert out["a"].stddev == pytest.approx(2 ** 0.5)
     assert (out["b"]["count"], out["b"].mean, out["b"].stddev) == (0, None, None)
     assert (out["e"]["count"], out["e"].mean, out["e"].stddev) == (1, 7.0, None)
+
+
+def test_insert_partial_fills_typed_nulls(spark, workdir):
+    from curbside.operators.update import insert_partial
+
+    schema = spark.createDataFrame([], "customer_id long, first_name string, e_mail string").schema
+    # A made-up row with no names, as a quality check would plant it.
+    insert_partial(spark.createDataFrame([(1, "x y@b.co")], "customer_id long, e_mail string"),
+                   schema, f"{workdir}/t")
+    row = spark.read.parquet(f"{workdir}/t").first()
+    assert (row.customer_id, row.first_name, row.e_mail) == (1, None, "x y@b.co")
+    with pytest.raises(ValueError):
+        insert_partial(spark.createDataFrame([(1,)], "nope long"), schema, f"{workdir}/t")
