@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -49,7 +50,6 @@ class FeatureStore:
     """Feature views and datasets stored below one folder."""
     spark: SparkSession
     root: str
-    views: dict = field(default_factory=dict)
 
     def view_path(self, name: str, version: int) -> str:
         return f"{self.root.rstrip('/')}/views/{name}/v{version}"
@@ -67,11 +67,16 @@ class FeatureStore:
     def materialize(self, view: FeatureView, values: DataFrame) -> DataFrame:
         """Check (keys, timestamp) is unique, then store the view; versions never change."""
         keys = [*view.join_keys, *([view.timestamp_col] if view.timestamp_col else [])]
-        repeated = values.groupBy(*keys).count().where(F.col("count") > 1)
-        if not repeated.isEmpty():
-            raise ValueError(f"feature view {view.name}: keys {keys} are not unique")
-        path = self.view_path(view.name, view.version)
-        values.select(*keys, *view.feature_cols).write.mode("errorifexists").parquet(path)
+        # Computed once for the check and the write; released once stored.
+        values = values.select(*keys, *view.feature_cols).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            repeated = values.groupBy(*keys).count().where(F.col("count") > 1)
+            if not repeated.isEmpty():
+                raise ValueError(f"feature view {view.name}: keys {keys} are not unique")
+            path = self.view_path(view.name, view.version)
+            values.write.mode("errorifexists").parquet(path)
+        finally:
+            values.unpersist()
         stored = FeatureView(**{**asdict(view), "path": path})
         self._write_meta(path, asdict(stored))
         return self.spark.read.parquet(path)

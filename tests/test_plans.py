@@ -42,3 +42,14 @@ def test_order_lines_shuffle_detail_once(spark, data_root):
     # The detail table is shuffled only by the order_id join; its copies are dropped
     # on that partitioning.
     assert plan.count("hashpartitioning(order_detail_id") == 0
+
+
+def test_member_join_exchanges_can_be_split(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = orders.orders_harmonized(spark, str(data_root / "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    member_exchanges = [line for line in plan.split("\n") if "hashpartitioning(_mk" in line]
+    assert member_exchanges and all("ENSURE_REQUIREMENTS" in line for line in member_exchanges)
