@@ -4,8 +4,8 @@
 
 * every input's columns are checked against its declared names and order before
   anything is written, so a missing or extra column fails the whole load;
-* values are converted with ANSI casts (and JSON parsing for the semi-structured
-  column), so a value the declared type cannot hold fails the job;
+* values are converted by checked casts (and JSON parsing for the semi-structured
+  column), so a value the declared type cannot hold fails the job in any SQL mode;
 * each run writes its new files as one load folder per table, and the load becomes
   visible only when the run appends its files to the load ledger, after every table
   has been written; a failed run leaves nothing visible;
@@ -63,7 +63,11 @@ def typed(df: DataFrame, table: str) -> DataFrame:
         elif df.schema[source].dataType == field.dataType:
             cols.append(c.alias(field.name))
         else:
-            cols.append(c.cast(field.dataType).alias(field.name))
+            # Fails the job on a value the type cannot hold, whatever the ANSI setting.
+            converted = c.try_cast(field.dataType)
+            message = f"{table}.{field.name}: a value does not fit {field.dataType.simpleString()}"
+            cols.append(F.when(c.isNotNull() & converted.isNull(), F.raise_error(F.lit(message)))
+                        .otherwise(converted).alias(field.name))
     return df.select(*cols)
 
 

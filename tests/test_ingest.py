@@ -61,3 +61,24 @@ def test_file_listing_reads_no_content(spark, workdir):
     assert "content" not in listing._jdf.queryExecution().executedPlan().toString()
     rows = {r.path.rsplit("/", 1)[1]: r.size_bytes for r in listing.collect()}
     assert rows["a.txt"] == 5
+
+
+def test_unfit_value_fails_even_without_ansi(spark, data_root, workdir):
+    truck = spark.read.parquet(str(data_root / "sf0.001" / "truck.parquet"))
+    # A made-up bad year written as text.
+    bad = truck.withColumn("year", F.when(F.col("truck_id") == 1, F.lit("abc"))
+                           .otherwise(F.col("year").cast("string")))
+    bad.write.parquet(f"{workdir}/truck")
+    load = RawLoad(spark, f"{workdir}/raw")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="does not fit"):
+            load.load({"truck": f"{workdir}/truck"})
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert load.ledger().count() == 0
+    good = truck.withColumn("year", F.col("year").cast("string"))
+    good.write.parquet(f"{workdir}/truck_ok")
+    report = load.load({"truck": f"{workdir}/truck_ok"}).first()
+    assert report.rows_read == report.rows_loaded == truck.count()
+    assert dict(load.table("truck").dtypes)["year"] == "bigint"
