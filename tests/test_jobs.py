@@ -283,3 +283,11 @@ def test_forecast_is_least_squares_and_reloads(spark, workdir):
     assert first == again and first[999] is None
     with pytest.raises(KeyError):
         forecast.score(registry, df, "v9")
+
+
+def test_published_views_serve_sql_and_can_be_dropped(spark, data_root):
+    orders.orders_analytics(spark, str(data_root / "sf0.001"))
+    n = spark.sql(f"SELECT count(*) AS n FROM {orders.ANALYTICS_ORDERS_VIEW}").first().n
+    assert n > 0
+    assert orders.unpublish(spark, orders.ANALYTICS_ORDERS_VIEW)
+    assert not orders.unpublish(spark, orders.ANALYTICS_ORDERS_VIEW)
