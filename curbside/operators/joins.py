@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 # Largest row count a dimension may have to be broadcast to every task.
 DIMENSION_ROW_LIMIT = 1_000_000
 
-_size_checks: dict[tuple[int, int, int], bool] = {}
+_size_checks: dict[tuple, bool] = {}
 
 
 def is_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``."""
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    """True when ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``.
+
+    The answer is remembered per session, plan and set of input files, so a table that
+    gains files is checked again.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _size_checks:
         _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
     return _size_checks[key]
