@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Largest row count a dimension may have to be broadcast to every task.
 DIMENSION_ROW_LIMIT = 1_000_000
 
-_size_checks: dict[tuple, bool] = {}
+_known_sizes: dict[tuple, bool] = {}
 
 
 def is_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
@@ -27,9 +27,9 @@ def is_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> bool:
     gains files is checked again.
     """
     key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _size_checks[key]
+    if key not in _known_sizes:
+        _known_sizes[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _known_sizes[key]
 
 
 def small_side(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
