@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import (decontaminate, linededup, lm, neardup, packing, personal, quality, tokens,
-                          webtext)
+from curbside.llm import (decontaminate, linededup, lm, neardup, packing, passages, personal, quality,
+                          tokens, webtext)
 
 #: The tokenizer splits at white space and drops it.
 TOKENIZER = "word_bpe_49k.json"
@@ -45,6 +45,12 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return linededup.remove_repeated_lines(_documents(spark, sf_dir)).select("row.doc_id", "text", "n_removed")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document occurs elsewhere in runs of 35 words, and what is left."""
+    found = passages.remove_repeated_passages(_documents(spark, sf_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def leaked_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain benchmark questions, and which."""
     found = decontaminate.find_questions(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
