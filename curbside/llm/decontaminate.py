@@ -111,7 +111,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", t
 
     slots = benchmark.select(F.col(item).alias("item"), _filled(F.col(item_text)).alias("slots")).dropDuplicates(["item"])
     texts = docs.select(mark.alias("doc"), F.col(key).alias("key"), F.col(text).alias("text")).join(
-        whole.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).select(
+        whole.select("doc").distinct().hint("merge"), "doc", "left_semi").dropDuplicates(["doc"]).select(
         "doc", "key", F.map_from_entries(F.transform(_filled(F.col("text")), lambda x: F.struct(x["at"], x["value"]))).alias("values"))
     both = whole.join(texts, "doc").join(slots, "item").withColumn("pairs", F.filter(F.transform(
         "slots", lambda s: F.struct(s["value"].alias("asked"),
@@ -126,4 +126,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """The rows of docs that contain no question, with their columns unchanged."""
     found = find_questions(docs, benchmark, key, text, item, item_text).select(F.col("doc").alias("found_doc")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(key), F.col(text)).alias("found_doc"))
-    return rows.join(found, "found_doc", "left_anti").select("row.*")
+    return rows.join(found.hint("merge"), "found_doc", "left_anti").select("row.*")

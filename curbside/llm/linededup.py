@@ -104,15 +104,15 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     hits = stored(hits.distinct(), "lines-hits")
     hit = F.struct("begin", "stop", "hash", "owned")
 
-    # equal hashes count only where all bytes are equal
+    # equal hashes count only where all bytes are equal; joins with texts run alike at every size
     listed = hits.groupBy("doc").agg(F.collect_list(hit).alias("hits"))
-    contents = rows.select("doc", "text").join(listed, "doc").select("text", "hits").mapInArrow(
+    contents = rows.select("doc", "text").join(listed.hint("merge"), "doc").select("text", "hits").mapInArrow(
         _bytes_of, "hash long, content binary").groupBy("hash", "content").agg(F.count("*").alias("n"))
     mistaken = contents.groupBy("hash").agg(F.count("*").alias("contents")).where("contents > 1")
     sure = hits.join(stored(mistaken, "lines-mistaken"), "hash", "left_anti").groupBy("doc").agg(
         F.collect_list(hit).alias("hits"), F.count_if(~F.col("owned")).alias("others"), F.count_distinct("hash").alias("kinds"))
     sure = sure.where((F.col("others") > 0) | (F.size("hits") > F.col("kinds"))).select("doc", "hits")
-    joined = rows.join(sure, "doc", "left").select("row", "text", "hits")
+    joined = rows.join(sure.hint("merge"), "doc", "left").select("row", "text", "hits")
     return joined.mapInArrow(_remove, T.StructType([joined.schema["row"], joined.schema["text"],
                                                     T.StructField("n_removed", T.LongType())]))
 

@@ -135,8 +135,9 @@ def _promising(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, size: int, lower: bool, similarity: float) -> DataFrame:
     """The pairs a, b whose full sets are similar enough."""
+    # like all joins with texts, the first one runs alike at every size
     wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
-    sets = stored(_sets(docs.join(wanted, "doc", "left_semi"), text, size, lower).dropDuplicates(["doc"]), "neardup-sets")
+    sets = stored(_sets(docs.join(wanted.hint("merge"), "doc", "left_semi"), text, size, lower).dropDuplicates(["doc"]), "neardup-sets")
     a = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -202,4 +203,4 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int
     """One row of docs for each group of near duplicates, with its columns unchanged."""
     kept = near_duplicates(docs, key, text, size, similarity).where("kept").select(F.col("doc").alias("kept_doc"))
     rows = docs.select(F.struct("*").alias("row"), _fingerprint(key, text).alias("kept_doc"))
-    return rows.join(kept, "kept_doc", "left_semi").dropDuplicates(["kept_doc"]).select("row.*")
+    return rows.join(kept.hint("merge"), "kept_doc", "left_semi").dropDuplicates(["kept_doc"]).select("row.*")

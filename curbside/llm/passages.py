@@ -146,4 +146,4 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     schema = T.StructType([rows.schema["key"], T.StructField("kept", T.StringType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    return rows.join(spots, "doc", "left").select("key", "text", "starts").mapInArrow(remove, schema).withColumnRenamed("key", key)
+    return rows.join(spots.hint("merge"), "doc", "left").select("key", "text", "starts").mapInArrow(remove, schema).withColumnRenamed("key", key)

@@ -43,9 +43,11 @@ def load_encoder(path: str) -> Encode:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
 
         def encode(text: str) -> tuple[np.ndarray, np.ndarray]:
-            pieces = model.encode(text, out_type="immutable_proto").pieces
+            pieces = model.encode(text, return_type="proto").pieces
+            data = np.frombuffer(text.encode(), dtype=np.uint8)
+            characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # pieces end at bytes
             return (np.array([p.id for p in pieces], dtype=np.int64),
-                    np.array([p.end for p in pieces], dtype=np.int64))
+                    characters[np.array([p.end for p in pieces], dtype=np.int64)])
     else:
         tokenizer = load_tokenizer(path)
 
