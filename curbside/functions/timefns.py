@@ -34,8 +34,8 @@ def to_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
 
 
 def ntz(value: dt.datetime) -> Column:
-    """A zone-less timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A zone-less timestamp literal; as text, it does not depend on the machine's time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_range(col: str, lo: dt.datetime, hi: dt.datetime) -> Column:

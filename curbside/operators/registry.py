@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from curbside.functions.timefns import now_local
+from curbside.sources.tables import read_if_written
 
 INDEX_SCHEMA = StructType([
     StructField("model_name", StringType()),
@@ -35,10 +36,8 @@ class ModelRegistry:
         self.index_path = f"{self.root}/_versions"
 
     def index(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(INDEX_SCHEMA).parquet(self.index_path)
-        except Exception:  # nothing registered yet
-            return self.spark.createDataFrame([], INDEX_SCHEMA)
+        found = read_if_written(self.spark, self.index_path, INDEX_SCHEMA)
+        return self.spark.createDataFrame([], INDEX_SCHEMA) if found is None else found
 
     def versions(self, name: str) -> list[str]:
         rows = (self.index().where(F.col("model_name") == name).orderBy("seq")

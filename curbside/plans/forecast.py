@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -71,10 +70,12 @@ def train_and_store(registry: ModelRegistry, shifts_with_avg: DataFrame) -> Trai
     """Hold out the last year, evaluate, refit on all history and store a new version.
 
     The shift table is bounded by locations x days x 2 whatever the order volume and is
-    read by several jobs here (cut date, two fits, evaluation, counts), so it is kept.
+    read by several jobs here (cut date, two fits, evaluation, counts), so it is stored.
     """
-    history = (shifts_with_avg.where(F.col(LABEL).isNotNull())
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    spark = shifts_with_avg.sparkSession
+    path = run_folder(spark, "shift_history")
+    shifts_with_avg.where(F.col(LABEL).isNotNull()).write.parquet(path)
+    history = spark.read.parquet(path)
     last = history.agg(F.max("date")).first()[0]
     cut = last - dt.timedelta(days=365)
     train = history.where(F.col("date") < F.lit(cut))

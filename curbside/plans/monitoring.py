@@ -37,13 +37,13 @@ def bucketed(rows: DataFrame, granularity: str | None, start=None, end=None) ->
     """Rows inside [start, end) with the start of their bucket as ``event_timestamp``."""
     cond = F.col("_event").isNotNull()
     if start is not None:
-        cond = cond & (F.col("_event") >= F.lit(to_datetime(start)).cast("timestamp"))
+        cond = cond & (F.col("_event") >= F.lit(str(to_datetime(start))).cast("timestamp"))
     if end is not None:
-        cond = cond & (F.col("_event") < F.lit(to_datetime(end)).cast("timestamp"))
+        cond = cond & (F.col("_event") < F.lit(str(to_datetime(end))).cast("timestamp"))
     kept = rows.where(cond)
     all_start = None
     if parse_granularity(granularity)[0] == "ALL":
-        all_start = (F.lit(to_datetime(start)).cast("timestamp") if start is not None
+        all_start = (F.lit(str(to_datetime(start))).cast("timestamp") if start is not None
                      else kept.select(F.min("_event")).scalar())
     return kept.withColumn("event_timestamp", bucket_start(F.col("_event"), granularity,
                                                            all_start))

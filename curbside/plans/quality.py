@@ -152,7 +152,7 @@ def failing(df: DataFrame, metric: str, column: str) -> DataFrame:
     if metric == "DUPLICATE_COUNT":
         repeated = (df.where(c.isNotNull()).groupBy(column).count()
                     .where(F.col("count") > 1).select(column))
-        return df.join(repeated, column, "left_semi")
+        return df.join(repeated, column, "left_semi").select(df.columns)
     predicate = METRICS[metric].failing
     if predicate is None:
         raise ValueError(f"metric {metric} has no row predicate")

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,10 +71,7 @@ def build_shift_sales(header: DataFrame, locations: DataFrame, country: DataFram
     history = totals.join(profile.select(F.col("location_id").alias("_lid"),
                                          F.col("location_id").cast("double").alias("_key")),
                           F.col("location_id") == F.col("_key"))
-    # History is bounded by locations x days x 2 whatever the order volume; it feeds the
-    # latest-date scalar, the future rows and the output, so it is computed once.
-    history = (history.select(F.col("_lid").alias("location_id"), "date", "shift", "shift_sales")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    history = history.select(F.col("_lid").alias("location_id"), "date", "shift", "shift_sales")
     last_day = history.select(F.max("date")).scalar()
     future = (history.select("location_id").distinct()
               .select("location_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.units import (fahrenheit_to_celsius, inch_to_millimeter,
                                       register_sql_functions)
+from curbside.functions.timefns import ntz
 from curbside.operators.joins import small_side
 from curbside.operators.timeseries import next_month
 from curbside.plans.orders import date_orders, order_lines, publish
@@ -125,8 +126,7 @@ def _metrics(spark: SparkSession, tables_dir: str, country: str | None = None,
     header_where = truck_where = None
     if first is not None:
         history = history.where(F.col("date_valid_std") >= F.lit(first))
-        header_where = F.col("order_ts") >= F.lit(
-            dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
+        header_where = F.col("order_ts") >= ntz(dt.datetime.combine(first, dt.time()))
     if country is not None:
         truck_where = F.col("country") == country
         if city is not None:

@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Var
 
 from curbside.sources.schemas import RAW_SCHEMAS, text_schema
 from curbside.session import run_folder
+from curbside.sources.tables import read_if_written
 
 LEDGER_SCHEMA = StructType([StructField("table_name", StringType()),
                             StructField("file", StringType()),
@@ -80,10 +81,8 @@ class RawLoad:
         self.ledger_path = f"{self.root}/_ledger"
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except Exception:  # nothing loaded yet
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        found = read_if_written(self.spark, self.ledger_path, LEDGER_SCHEMA)
+        return self.spark.createDataFrame([], LEDGER_SCHEMA) if found is None else found
 
     def table(self, name: str) -> DataFrame:
         """The committed rows of one loaded table."""

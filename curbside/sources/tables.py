@@ -9,7 +9,9 @@ the partitioning a following join or aggregation on the key needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Keys on which equal rows are exact copies of one another.
 COPY_KEYS = {
@@ -23,6 +25,20 @@ COPY_KEYS = {
 UNIQUE_TABLES = {"franchise", "locations", "menu", "truck", "query_history"}
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at path, or None when nothing was written there yet.
+
+    Any other failure is raised: a store that cannot be read is not an empty table.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class TableSet:
     """Reads ``<root>/<name>.parquet`` tables of one folder, lazily."""
 

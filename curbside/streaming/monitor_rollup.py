@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.session import run_folder
+from curbside.sources.tables import read_if_written
 
 ROLLUP_COLUMNS = ["day", "row_count", "prediction_count", "prediction_null_count",
                   "actual_count", "prediction_sum", "actual_sum", "true_positives",
@@ -58,10 +59,7 @@ class DailyRollup:
         self.dataset_type = dataset_type
 
     def _current(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/current")
-        except Exception:  # no rows yet
-            return None
+        return read_if_written(self.spark, f"{self.root}/current")
 
     def rollup(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/rollup").select(*ROLLUP_COLUMNS).orderBy("day")
@@ -71,11 +69,14 @@ class DailyRollup:
         if self.dataset_type is not None:
             rows = rows.where(F.col("dataset_type") == self.dataset_type)
         rows = (rows.withColumn("day", F.to_date(F.col(self.timestamp).cast("timestamp")))
-                .withColumn("_rid", row_identity(rows.drop("_file"), self.prediction)))
-        # Within one batch the newest file's version of a row wins.
+                .withColumn("_rid", row_identity(rows.drop("_file"), self.prediction))
+                .where(F.col("day").isNotNull()))
+        # Within one batch the newest file's version of a row wins; equal rows of one file all count.
         value_cols = [c for c in rows.columns if c not in ("_rid", "_file")]
-        rows = (rows.groupBy("_rid")
-                .agg(F.max_by(F.struct(*value_cols), F.col("_file")).alias("_row"))
+        rows = (rows.groupBy("_rid", "_file")
+                .agg(F.max(F.struct(*value_cols)).alias("_row"), F.count(F.lit(1)).cast("int").alias("_n"))
+                .groupBy("_rid").agg(F.max_by(F.struct("_row", "_n"), F.col("_file")).alias("_new"))
+                .select("_rid", F.explode(F.array_repeat("_new._row", F.col("_new._n"))).alias("_row"))
                 .select("_rid", "_row.*"))
         days = rows.select("day").distinct()
         current = self._current()

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbside.operators.registry import ModelRegistry
-from curbside.plans import churn, forecast, masking, monitoring, orders, quality, usage, weather
+from curbside.plans import churn, forecast, masking, monitoring, orders, quality, shifts, usage, weather
 from curbside.plans.quality import Suite, evaluate, failing
+from curbside.sources.tables import TableSet, read_if_written
 
 D = Decimal
 T = dt.datetime
@@ -291,3 +292,29 @@ def test_published_views_serve_sql_and_can_be_dropped(spark, data_root):
     assert n > 0
     assert orders.unpublish(spark, orders.ANALYTICS_ORDERS_VIEW)
     assert not orders.unpublish(spark, orders.ANALYTICS_ORDERS_VIEW)
+
+
+def test_shift_sales_see_orders_added_between_calls(spark, data_root, workdir):
+    source = data_root / "sf0.001"
+    for name in ("locations", "country"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{workdir}/{name}.parquet")
+    header = spark.read.parquet(f"{source}/order_header.parquet")
+    totals = []
+    for part in range(2):
+        header.where(F.pmod("order_id", F.lit(2)) == part).write.mode("append").parquet(f"{workdir}/order_header.parquet")
+        totals.append(shifts.shift_sales_table(TableSet(spark, workdir)).agg(F.sum("shift_sales")).first()[0])
+    assert totals[1] > totals[0]
+
+
+def test_failing_duplicates_keep_the_column_order(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id int, name string")
+    found = quality.failing(rows, "DUPLICATE_COUNT", "name")
+    assert found.columns == rows.columns and found.count() == 2
+
+
+def test_only_a_missing_path_is_an_empty_table(spark, workdir):
+    assert read_if_written(spark, f"{workdir}/none") is None
+    with open(f"{workdir}/broken.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        read_if_written(spark, f"{workdir}/broken.parquet").count()
