@@ -8,8 +8,8 @@ estimate are confirmed on their full sets; links make components.
 
 A bucket can hold very many nodes, so its pairs are never listed. Each node meets one
 leader per bucket, a different one in each band. Where a bucket still holds several
-components afterwards, the nodes outside its largest one meet all its members, so no
-candidate of theirs is left out.
+components afterwards, the nodes outside its largest one meet every node with which they
+share enough of their rarest shingles to be similar, so no link of theirs is left out.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SAMPLES = BANDS * SAMPLES_PER_BAND
 SKETCH = 8
 #: Standard deviations by which an estimate may fall short before a pair is dismissed.
 MARGIN = 4.5
+#: Ratio between the bounds of a class of set sizes.
+CLASS = 1.04
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 
@@ -133,11 +135,8 @@ def _promising(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFra
     return pairs.join(a, "a").join(b, "b").where(differ <= most + MARGIN * most ** 0.5 / 2).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, size: int, lower: bool, similarity: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs a, b whose full sets are similar enough."""
-    # like all joins with texts, the first one runs alike at every size
-    wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
-    sets = stored(_sets(docs.join(wanted.hint("merge"), "doc", "left_semi"), text, size, lower).dropDuplicates(["doc"]), "neardup-sets")
     a = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -146,6 +145,36 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, size: int, lower: b
         100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n) / F.log(F.lit(CLASS)))
+
+
+def _across(sets: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
+    """Every pair a, b of nodes with different labels that can be similar enough, where one at least is a stray.
+
+    sets: doc and shingles; places: doc, label and stray. Nodes that must share k of their
+    shingles share one of the first size - k + 1 in any common order. With rare shingles
+    first, nodes of a large group meet only where they share what the group doesn't.
+    """
+    percent = round(100 * similarity)
+    each = sets.join(places, "doc").select("doc", "label", "stray", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    known = each.join(shared, "shingle").groupBy("doc", "label", "stray", "n").agg(
+        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
+    # the size of the other node, in narrow classes, tells how many shingles both must share
+    classed = known.withColumn("own", _size_class(F.col("n"))).withColumn("other", F.explode(F.sequence(
+        _size_class(F.greatest(F.floor(F.col("n") * percent / 100), F.lit(1))), _size_class(F.ceil(F.col("n") * 100 / percent)))))
+    least = F.greatest(F.floor(F.pow(F.lit(CLASS), F.col("other"))), F.floor(F.col("n") * percent / 100))
+    needed = F.ceil(percent * (F.col("n") + least) / (100 + percent) - 1e-6)
+    first = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
+    keys = stored(classed.select("doc", "label", "stray", "own", "other", F.explode(F.slice("shared", F.lit(1), first)).alias("at"))
+                  .select("doc", "label", "stray", "own", "other", "at.shingle"), "neardup-prefixes")
+    strays = keys.where("stray").select("shingle", F.col("doc").alias("stray_doc"), F.col("label").alias("stray_label"),
+                                        F.col("own").alias("other"), F.col("other").alias("own"))
+    return keys.join(strays, ["shingle", "own", "other"]).where("label != stray_label").select(
+        F.least("doc", "stray_doc").alias("a"), F.greatest("doc", "stray_doc").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                     similarity: float = 0.8, lower: bool = True) -> DataFrame:
     """One row per document: doc, key, n_shingles, component_id and kept.
@@ -156,7 +185,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     kept. A null key counts as larger than all others. Rows with equal key and text are
     one document. doc is the fingerprint of key and text.
     """
-    held = docs.withColumn("doc", _fingerprint(key, text))
+    held = docs.select(_fingerprint(key, text).alias("doc"), F.col(text).alias("text"))
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        # like all joins with texts, this one runs alike at every size
+        rows = held.join(wanted.hint("merge"), "doc", "left_semi")
+        return stored(_sets(rows, "text", size, lower).dropDuplicates(["doc"]), "neardup-sets")
+
     described = stored(describe(docs, key, text, size, lower), "neardup-sketches")
     groups = described.where("n > 0").groupBy("whole_a", "whole_b", "n").agg(F.min("doc").alias("node"))
     of_set = stored(described.where("n > 0").join(groups, ["whole_a", "whole_b", "n"]).select("doc", "node"), "neardup-equal")
@@ -172,23 +207,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         "bucket", "doc", F.col("leader").bitwiseXOR(turn).alias("leader")), "neardup-buckets")
     led = stored(crowded.where("doc != leader").select(
         F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "neardup-pairs")
-    links = stored(_confirmed(stored(_promising(led, nodes, similarity), "neardup-pairs"), held, text, size, lower, similarity),
-                   "neardup-links")
+    likely = stored(_promising(led, nodes, similarity), "neardup-pairs")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    links = stored(_confirmed(likely, sets_of(wanted), similarity), "neardup-links")
     labels = components(links)
 
-    # members outside the largest component of their bucket meet all of it
+    # links between members of one bucket that no leader showed
     labelled = crowded.join(labels, F.col("doc") == F.col("node"), "left").select(
         "bucket", "doc", F.coalesce("label", "doc").alias("label"))
     parts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts")) \
         .where("parts > 1").select("bucket", F.col("top.label").alias("largest"))
-    mixed = stored(labelled.join(largest, "bucket"), "neardup-mixed")
-    strays = mixed.where("label != largest").select("bucket", F.col("doc").alias("stray"), F.col("label").alias("own"))
-    further = mixed.join(strays, "bucket").where("label != own").select(
-        F.least("doc", "stray").alias("a"), F.greatest("doc", "stray").alias("b")).distinct().join(led, ["a", "b"], "left_anti")
-    more = stored(_promising(further, nodes, similarity), "neardup-pairs")
+    places = stored(labelled.join(largest, "bucket").groupBy("doc", "label").agg(
+        F.max(F.col("label") != F.col("largest")).alias("stray")), "neardup-mixed")
+    sets = sets_of(places.select("doc"))
+    further = _across(sets, places, similarity).join(led, ["a", "b"], "left_anti")
+    more = stored(_confirmed(_promising(further, nodes, similarity), sets, similarity), "neardup-links")
     if not more.isEmpty():
-        labels = components(links.union(_confirmed(more, held, text, size, lower, similarity)))
+        labels = components(links.union(more))
 
     placed = described.groupBy("doc").agg(F.max("key").alias("key"), F.max("n").alias("n_shingles")).join(
         of_set.distinct(), "doc", "left").join(labels, of_set["node"] == labels["node"], "left") \
