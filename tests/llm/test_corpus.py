@@ -119,6 +119,24 @@ def test_near_duplicates_match_all_pairs(spark, size):
         (len(sets[i]), group[i], group[i] == i) for i in range(len(values))]
 
 
+def test_links_across_components_are_all_candidates(spark):
+    rnd = random.Random(3)
+    sets = []
+    for i in range(60):  # copies of one set of numbers with a few others, and some cut short
+        own = set(range(rnd.randint(70, 100)))
+        for _ in range(rnd.randint(0, 14)):
+            own.discard(rnd.randrange(100))
+            own.add(rnd.randrange(1000, 1040))
+        sets.append(own)
+    places = [(i, i % 5, i % 5 != 0) for i in range(len(sets))]
+    got = neardup._across(spark.createDataFrame([(i, list(s)) for i, s in enumerate(sets)], "doc long, shingles array<long>"),
+                          spark.createDataFrame(places, "doc long, label long, stray boolean"), 0.8)
+    found = {(r.a, r.b) for r in got.collect()}
+    similar = {(i, j) for j in range(len(sets)) for i in range(j)
+               if i % 5 != j % 5 and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    assert similar and similar <= found
+
+
 def test_personal_data(spark):
     values = [None, "", "write é a.b@c.example.org or x@y now", "at 10.0.0.255 not 10.0.0.256", "4111 1111 1111 1111 and 4111 1111 1111 1112",
               "+1 (222) 333-4444, +12", "1" * 5000 + ".1.1.1"]
