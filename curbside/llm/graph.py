@@ -28,3 +28,16 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "label")
         if moved.where("label < old").isEmpty():
             return labels
+
+
+def relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """labels (node, label) after further links between its nodes: the smallest label each can reach now.
+
+    Only links between different labels count, so the graph to search shrinks with every call.
+    """
+    ends = links.join(labels.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a").join(
+        labels.select(F.col("node").alias("b"), F.col("label").alias("label_b")), "b")
+    joined = components(ends.where("label_a != label_b").select(
+        F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b")).distinct())
+    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("lowest"))
+    return stored(labels.join(joined, "label", "left").select("node", F.coalesce("lowest", "label").alias("label")), "graph-labels")

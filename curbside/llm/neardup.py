@@ -7,14 +7,17 @@ similarities from the number of bits in which two bitmaps differ. Pairs that pas
 estimate are confirmed on their full sets; links make components.
 
 A bucket can hold very many nodes, so its pairs are never listed. Each node meets one
-leader per bucket, a different one in each band. Where a bucket still holds several
-components afterwards, the nodes outside its largest one meet every node with which they
-share enough of their rarest shingles to be similar, so no link of theirs is left out.
+leader per bucket, a different one in each band. Bands are taken in turns, and nodes that
+are in one component already don't meet again, so a large group of copies costs a few pairs
+a node. Where a bucket still holds several components afterwards, the nodes outside its
+largest one meet every node with which they share enough of their rarest shingles to be
+similar, so no link of theirs is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.llm.graph import components
+from curbside.llm.graph import relabelled
 from curbside.llm.words import Texts, mix, slices, stored
 
 #: Bands of samples; two documents of similarity 0.8 share none once in 150,000 times.
 BANDS = 30
 SAMPLES_PER_BAND = 5
 SAMPLES = BANDS * SAMPLES_PER_BAND
+#: First and last band of each turn. A few bands join most copies, which then need no pairs in the others.
+TURNS = ((0, 4), (5, BANDS - 1))
 #: 64-bit words of a sketch.
 SKETCH = 8
 #: Standard deviations by which an estimate may fall short before a pair is dismissed.
@@ -171,7 +176,8 @@ def _across(sets: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
                   .select("doc", "label", "stray", "own", "other", "at.shingle"), "neardup-prefixes")
     strays = keys.where("stray").select("shingle", F.col("doc").alias("stray_doc"), F.col("label").alias("stray_label"),
                                         F.col("own").alias("other"), F.col("other").alias("own"))
-    return keys.join(strays, ["shingle", "own", "other"]).where("label != stray_label").select(
+    # two strays find each other from both sides; one is enough
+    return keys.join(strays, ["shingle", "own", "other"]).where("label != stray_label and (not stray or doc < stray_doc)").select(
         F.least("doc", "stray_doc").alias("a"), F.greatest("doc", "stray_doc").alias("b")).distinct()
 
 
@@ -185,46 +191,44 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     kept. A null key counts as larger than all others. Rows with equal key and text are
     one document. doc is the fingerprint of key and text.
     """
-    held = docs.select(_fingerprint(key, text).alias("doc"), F.col(text).alias("text"))
-
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        # like all joins with texts, this one runs alike at every size
-        rows = held.join(wanted.hint("merge"), "doc", "left_semi")
-        return stored(_sets(rows, "text", size, lower).dropDuplicates(["doc"]), "neardup-sets")
-
     described = stored(describe(docs, key, text, size, lower), "neardup-sketches")
     groups = described.where("n > 0").groupBy("whole_a", "whole_b", "n").agg(F.min("doc").alias("node"))
     of_set = stored(described.where("n > 0").join(groups, ["whole_a", "whole_b", "n"]).select("doc", "node"), "neardup-equal")
     nodes = stored(described.select("doc", "bands", "bits").join(
         of_set.where("doc = node").select("doc").distinct(), "doc").dropDuplicates(["doc"]), "neardup-nodes")
 
-    # every bucket with two nodes or more; each band orders the nodes in its own way
+    # every bucket with two nodes or more, and the full sets of those nodes
     members = nodes.select("doc", F.posexplode("bands").alias("band", "bucket"))
-    turn = F.xxhash64("band")
-    buckets = members.groupBy("band", "bucket").agg(
-        F.min(F.col("doc").bitwiseXOR(turn)).alias("leader"), F.count("*").alias("size")).where("size > 1")
-    crowded = stored(members.join(buckets, ["band", "bucket"]).select(
-        "bucket", "doc", F.col("leader").bitwiseXOR(turn).alias("leader")), "neardup-buckets")
-    led = stored(crowded.where("doc != leader").select(
-        F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct(), "neardup-pairs")
-    likely = stored(_promising(led, nodes, similarity), "neardup-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    links = stored(_confirmed(likely, sets_of(wanted), similarity), "neardup-links")
-    labels = components(links)
+    buckets = members.groupBy("band", "bucket").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = stored(members.join(buckets, ["band", "bucket"]).select("band", "bucket", "doc"), "neardup-buckets")
+    labels = stored(crowded.select(F.col("doc").alias("node"), F.col("doc").alias("label")).distinct(), "neardup-labels")
+    # like all joins with texts, this one runs alike at every size
+    held = docs.select(_fingerprint(key, text).alias("doc"), F.col(text).alias("text")).join(
+        labels.select(F.col("node").alias("doc")).hint("merge"), "doc", "left_semi")
+    sets = stored(_sets(held, "text", size, lower).dropDuplicates(["doc"]), "neardup-sets")
+
+    def labelled() -> DataFrame:
+        return crowded.join(labels, F.col("doc") == F.col("node")).select("band", "bucket", "doc", "label")
+
+    met = []
+    for first_band, last_band in TURNS:
+        present = labelled().where(F.col("band").between(first_band, last_band))
+        leaders = present.groupBy("band", "bucket").agg(
+            F.min(F.struct(F.xxhash64("doc", "band").alias("order"), "doc", "label")).alias("leader"),
+            F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        pairs = stored(present.join(leaders, ["band", "bucket"]).where("label != leader.label").select(
+            F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b")).distinct(), "neardup-pairs")
+        met.append(pairs)
+        labels = relabelled(labels, _confirmed(_promising(pairs, nodes, similarity), sets, similarity))
 
     # links between members of one bucket that no leader showed
-    labelled = crowded.join(labels, F.col("doc") == F.col("node"), "left").select(
-        "bucket", "doc", F.coalesce("label", "doc").alias("label"))
-    parts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts")) \
-        .where("parts > 1").select("bucket", F.col("top.label").alias("largest"))
-    places = stored(labelled.join(largest, "bucket").groupBy("doc", "label").agg(
+    parts = labelled().groupBy("band", "bucket", "label").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("band", "bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts")) \
+        .where("parts > 1").select("band", "bucket", F.col("top.label").alias("largest"))
+    places = stored(labelled().join(largest, ["band", "bucket"]).groupBy("doc", "label").agg(
         F.max(F.col("label") != F.col("largest")).alias("stray")), "neardup-mixed")
-    sets = sets_of(places.select("doc"))
-    further = _across(sets, places, similarity).join(led, ["a", "b"], "left_anti")
-    more = stored(_confirmed(_promising(further, nodes, similarity), sets, similarity), "neardup-links")
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    further = _across(sets, places, similarity).join(reduce(DataFrame.union, met), ["a", "b"], "left_anti")
+    labels = relabelled(labels, _confirmed(_promising(further, nodes, similarity), sets, similarity))
 
     placed = described.groupBy("doc").agg(F.max("key").alias("key"), F.max("n").alias("n_shingles")).join(
         of_set.distinct(), "doc", "left").join(labels, of_set["node"] == labels["node"], "left") \
