@@ -3,8 +3,10 @@
 A document is the set of its word shingles. Documents with equal sets are one node. Each
 node has MinHash samples, used twice: bands of samples put similar nodes into common
 buckets, and all samples folded into a bitmap by parity (an odd sketch) estimate high
-similarities from the number of bits in which two bitmaps differ. Pairs that pass the
-estimate are confirmed on their full sets; links make components.
+similarities from the number of bits in which two bitmaps differ. A second bitmap folds the
+whole set: two of these never differ in more bits than the sets do in shingles, which rules
+out most pairs just below the similarity. Pairs that pass both are confirmed on their full
+sets; links make components.
 
 A bucket can hold very many nodes, so its pairs are never listed. Each node meets one
 leader per bucket, a different one in each band. Bands are taken in turns, and nodes that
@@ -36,6 +38,8 @@ SAMPLES = BANDS * SAMPLES_PER_BAND
 TURNS = ((0, 4), (5, BANDS - 1))
 #: 64-bit words of a sketch.
 SKETCH = 8
+#: 64-bit words of the bitmap of a whole set, a power of two.
+WHOLE = 16
 #: Standard deviations by which an estimate may fall short before a pair is dismissed.
 MARGIN = 4.5
 #: Ratio between the bounds of a class of set sizes.
@@ -81,12 +85,19 @@ def sketch(hashes: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return bands, bits
 
 
+def parity(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Bitmaps of whole sets that are not empty: each shingle flips one bit."""
+    spots = mix(hashes ^ np.uint64(0x2545F4914F6CDD1D))
+    word, bit = (spots >> np.uint64(32)) % np.uint64(WHOLE), np.uint64(1) << (spots & np.uint64(63))
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), begin) for i in range(WHOLE)], axis=1)
+
+
 def _fingerprint(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
 def describe(docs: DataFrame, key: str, text: str, size: int, lower: bool) -> DataFrame:
-    """One row per row: doc (a fingerprint of key and text), key, n, whole_a and whole_b (the set's hash), bands and bits."""
+    """One row per row: doc (a fingerprint of key and text), key, n, whole_a and whole_b (the set's hash), bands, bits and parity."""
     longs = pa.list_(pa.int64())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,21 +107,22 @@ def describe(docs: DataFrame, key: str, text: str, size: int, lower: bool) -> Da
                 n = np.diff(begin)
                 full = np.flatnonzero(n)
                 whole = np.zeros((2, len(n)), dtype=np.uint64)
-                bands, bits = np.zeros((len(n), BANDS), np.uint64), np.zeros((len(n), SKETCH), np.uint64)
+                bands, bits, flips = (np.zeros((len(n), width), np.uint64) for width in (BANDS, SKETCH, WHOLE))
                 if len(full):
                     whole[0, full] = np.add.reduceat(mix(hashes), begin[full])
                     whole[1, full] = np.add.reduceat(mix(hashes ^ np.uint64(0x5DEECE66D)), begin[full])
                     bands[full], bits[full] = sketch(hashes, begin[full])
+                    flips[full] = parity(hashes, begin[full])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc"), part.column("key"), pa.array(n), *[pa.array(w.view(np.int64)) for w in whole],
                      *[pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(longs)
-                       for x in (bands, bits)]], names=schema.names)
+                       for x in (bands, bits, flips)]], names=schema.names)
 
     rows = docs.select(_fingerprint(key, text).alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"))
     many = T.ArrayType(T.LongType())
     schema = T.StructType([rows.schema["doc"], rows.schema["key"], *[
         T.StructField(c, kind) for c, kind in (("n", T.LongType()), ("whole_a", T.LongType()), ("whole_b", T.LongType()),
-                                               ("bands", many), ("bits", many))]])
+                                               ("bands", many), ("bits", many), ("parity", many))]])
     return rows.mapInArrow(work, schema)
 
 
@@ -128,16 +140,23 @@ def _sets(docs: DataFrame, text: str, size: int, lower: bool) -> DataFrame:
     return docs.select("doc", F.col(text).alias("text")).mapInArrow(work, "doc long, shingles array<long>")
 
 
+def _differing(a: str, b: str, words: int) -> Column:
+    """In how many bits two bitmaps differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(words)])
+
+
 def _promising(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs a, b whose sketches allow the similarity."""
-    a = nodes.select(F.col("doc").alias("a"), F.col("bits").alias("bits_a"))
-    b = nodes.select(F.col("doc").alias("b"), F.col("bits").alias("bits_b"))
-    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(1, SKETCH)),
-                 F.bit_count(F.col("bits_a")[0].bitwiseXOR(F.col("bits_b")[0])))
+    """The pairs a, b whose sketches and bitmaps allow the similarity."""
+    a, b = (nodes.select(F.col("doc").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "bits", "parity")])
+            for end in ("a", "b"))
     size = 64 * SKETCH
     lowest = similarity - MARGIN * (similarity * (1 - similarity) / SAMPLES) ** 0.5
     most = size / 2 * (1 - (1 - 2 / size) ** (2 * SAMPLES * (1 - lowest)))  # bits that differ at that similarity
-    return pairs.join(a, "a").join(b, "b").where(differ <= most + MARGIN * most ** 0.5 / 2).select("a", "b")
+    percent = round(100 * similarity)
+    # sets of this similarity differ in at most this share of their sizes' sum
+    possible = (100 + percent) * _differing("parity_a", "parity_b", WHOLE) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    alike = _differing("bits_a", "bits_b", SKETCH) <= most + MARGIN * most ** 0.5 / 2
+    return pairs.join(a, "a").join(b, "b").where(alike & possible).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -194,7 +213,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     described = stored(describe(docs, key, text, size, lower), "neardup-sketches")
     groups = described.where("n > 0").groupBy("whole_a", "whole_b", "n").agg(F.min("doc").alias("node"))
     of_set = stored(described.where("n > 0").join(groups, ["whole_a", "whole_b", "n"]).select("doc", "node"), "neardup-equal")
-    nodes = stored(described.select("doc", "bands", "bits").join(
+    nodes = stored(described.select("doc", "n", "bands", "bits", "parity").join(
         of_set.where("doc = node").select("doc").distinct(), "doc").dropDuplicates(["doc"]), "neardup-nodes")
 
     # every bucket with two nodes or more, and the full sets of those nodes

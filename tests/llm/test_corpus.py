@@ -274,3 +274,15 @@ def test_pipeline_stages(spark, data_root):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns
     assert corpus_pipeline.run(spark, folder).where("offset = 0").count() > 0
+
+
+def test_bitmaps_of_whole_sets_never_differ_in_more_bits_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size, changed in ((1, 1), (50, 5), (400, 90), (5000, 1000)):
+        first = rng.integers(1, 2**63, size, dtype=np.uint64)
+        other = np.concatenate([first[changed:], rng.integers(1, 2**63, changed // 2, dtype=np.uint64)])
+        sets = [s for s in (first, other, first[::-1]) if len(s)]
+        maps = neardup.parity(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets[:-1]]))
+        for a, x in zip(sets, maps):
+            for b, y in zip(sets, maps):
+                assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
