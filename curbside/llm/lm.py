@@ -6,10 +6,10 @@ much the first one counts depends on how frequent the word before it is: context
 into buckets by frequency, and expectation-maximisation learns one weight per bucket on
 counts of documents that were deleted from the estimates.
 
-Every count covers all training documents. Words are counted in a stored table. Words, and
-pairs of words, that make up at least one in SHARE of all tokens are at most SHARE many,
-so they are broadcast; pairs that are rarer fall back on the single words, and rarer words
-are joined from the stored table, each document's own copy of a word once.
+Every count covers all training documents, and every word and pair of words counts, however
+rare. Both are counted in stored tables. The most frequent ones, at most SHARE of each, are
+broadcast; all others are joined from the tables, each document's own copy once. What is
+broadcast changes the work, not the scores.
 """
 
 from __future__ import annotations
@@ -18,49 +18,64 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from curbside.llm.words import Texts, mix, slices, stored
 
-#: Broadcast words and pairs each hold one in SHARE of the tokens or more.
+#: At most so many words, and so many pairs, are broadcast.
 SHARE = 1 << 21
 #: Added to every count, so that unseen words keep a chance.
 UNSEEN = 0.1
 #: One training document in DELETED is left out of the estimates that the weights are learnt on.
 DELETED = 10
-#: Counted words a task holds before it merges them.
-HELD = 4_000_000
+#: Counted words or pairs a task holds before it merges them.
+HELD = 1_500_000
+#: Steps for a factor of two in which ratios of estimates are gathered to learn the weights.
+STEPS = 32
+#: Buckets of contexts, one for each binary digit of a count.
+BUCKETS = 64
 
-END, START = (mix(np.array([n], np.uint64)) for n in (0xE0D, 0x57A27))
-_KEYS = pa.int64()
+#: Hashes have the highest bit, so that as signed numbers they are negative; numbers of broadcast words are not.
+_HASH = np.uint64(1 << 63)
+END = mix(np.array([0xE0D], np.uint64)) | _HASH
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with an end after each text, and each token's text."""
-    hashes = np.insert(texts.word_hashes(), texts.first[1:], END[0])
-    return hashes, np.repeat(np.arange(len(texts.counts)), texts.counts + 1)
+    hashes = np.insert(texts.word_hashes() | _HASH, texts.first[1:], END[0])
+    return hashes.view(np.int64), np.repeat(np.arange(len(texts.counts)), texts.counts + 1)
 
 
-def _counted(keys: np.ndarray, n: np.ndarray, deleted: np.ndarray) -> tuple[np.ndarray, ...]:
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, n, len(keys)).astype(np.int64), np.bincount(at, deleted, len(keys)).astype(np.int64)
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash for each pair of word numbers or hashes."""
+    return (mix(mix(before.view(np.uint64)) + word.view(np.uint64)) | _HASH).view(np.int64)
 
 
-def _count(rows: DataFrame, keys_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Sums over training texts of what keys_of finds in them: key, n, and n of the deleted texts."""
+def _counted(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows with equal words as one; the last two columns are summed."""
+    *words, n, deleted = columns
+    _, first, at = np.unique(words[0] if len(words) == 1 else pair_keys(*words), return_index=True, return_inverse=True)
+    return *(w[first] for w in words), *(np.bincount(at, c, len(first)).astype(np.int64) for c in (n, deleted))
+
+
+def _count(rows: DataFrame, names: list[str], words_of: Callable[[Texts], tuple[np.ndarray, ...]]) -> DataFrame:
+    """Sums over training texts of what words_of finds in rows: its columns, n, and n of the deleted texts.
+
+    words_of returns the named columns and each row's text. What only held-out texts have counts 0.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in found], names=["key", "n", "deleted"])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=[*names, "n", "deleted"])
 
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for part in slices(batch, "text"):
-                keys, text = keys_of(Texts(part.column("text"), lower=True))
-                out = part.column("deleted").to_numpy(zero_copy_only=False)[text]
-                held.append(_counted(keys, np.ones(len(keys)), out))
+                *words, text = words_of(Texts(part.column("text"), lower=True))
+                held_out, deleted = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("held_out", "deleted"))
+                held.append(_counted(*words, ~held_out, deleted & ~held_out))
                 if sum(len(h[0]) for h in held) > HELD:
                     held = [_counted(*map(np.concatenate, zip(*held, strict=True)))]
                     if len(held[0][0]) > HELD // 2:
@@ -68,8 +83,21 @@ def _count(rows: DataFrame, keys_of: Callable[[Texts], tuple[np.ndarray, np.ndar
         if held:
             yield batch_of(_counted(*map(np.concatenate, zip(*held, strict=True))))
 
-    return rows.where("not held_out").select("text", "deleted").mapInArrow(count, "key long, n long, deleted long") \
-        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("deleted").alias("deleted"))
+    schema = ", ".join(f"{c} long" for c in [*names, "n", "deleted"])
+    return rows.select("text", "held_out", "deleted").mapInArrow(count, schema) \
+        .groupBy(*names).agg(F.sum("n").alias("n"), F.sum("deleted").alias("deleted"))
+
+
+def _least(counts: DataFrame, share: int) -> int:
+    """The least count, from 2, that at most share rows reach."""
+    sizes = counts.where("n > 1").groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count("*").alias("rows")).collect()
+    rows, least = 0, 1 << BUCKETS - 2
+    for size in sorted(sizes, reverse=True):
+        rows += size["rows"]
+        if rows > share:
+            break
+        least = 1 << size["digits"] - 1
+    return least
 
 
 def _arrays(df: DataFrame) -> list[np.ndarray]:
@@ -88,16 +116,18 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _pairs(words: np.ndarray, texts: Texts) -> tuple[np.ndarray, ...]:
-    """Every token with its context: hashes, texts, and numbers of word and context in words (-1: rare).
+    """The context of every token, the token, and its text.
 
-    words is sorted; the context of a text's first token is START, number len(words).
+    Words in words, which is sorted, have their number there, others their hash; the
+    context of a text's first token is number len(words).
     """
     hashes, text = _tokens(texts)
-    word = _find(words, hashes.view(np.int64))
+    at = _find(words, hashes)
+    word = np.where(at >= 0, at, hashes)
     before = np.empty_like(word)
     before[1:] = word[:-1]
     before[texts.first[:-1] + np.arange(len(texts.counts))] = len(words)
-    return hashes, text, word, before
+    return before, word, text
 
 
 def _repeats(text: np.ndarray, words: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
@@ -113,25 +143,32 @@ def bucket(counts: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(counts, 1)).astype(np.int64)
 
 
-def learn_weights(pair: np.ndarray, single: np.ndarray, spare: np.ndarray, times: np.ndarray,
-                  buckets: np.ndarray, rounds: int = 40) -> np.ndarray:
+def learn_weights(ratio: np.ndarray, times: np.ndarray, buckets: np.ndarray, rounds: int = 40) -> np.ndarray:
     """A weight for each bucket, by expectation-maximisation over held-out counts.
 
-    Per kind of event: pair and single are the estimates of its word with and without the
-    context, spare the part of the context's followers without an estimate of their own,
+    Per kind of event: ratio is the estimate of its word with the context over that without,
     times how often the held-out texts have it.
     """
-    size = int(buckets.max(initial=0)) + 1
-    weights = np.full(size, 0.5)
-    total = np.bincount(buckets, times, size)
-    first = pair + spare * single
+    weights = np.full(BUCKETS, 0.5)
+    total = np.bincount(buckets, times, BUCKETS)
     for _ in range(rounds):
         w = weights[buckets]
-        chance = w * first / np.maximum(w * first + (1 - w) * single, 1e-300)
-        weights = (np.bincount(buckets, times * chance, size) + 0.5) / (total + 1)
+        weights = (np.bincount(buckets, times * w * ratio / (w * ratio + 1 - w), BUCKETS) + 0.5) / (total + 1)
     return np.where(total > 0, weights, 0.0)
 
 
+def _with_counts(pairs: DataFrame, rare: DataFrame) -> DataFrame:
+    """pairs with the counts of those of their words that are not broadcast; other counts are undefined."""
+    names = ["before_n", "before_deleted", "word_n", "word_deleted"]
+    hashed = (F.col("before") < 0) | (F.col("word") < 0)
+    found = pairs.where(hashed)
+    for one, other in (("before", "word"), ("word", "before")):  # a broadcast word's place is taken by the other, to deal rows evenly
+        of = rare.select(F.col("key").alias("of"), F.col("n").alias(f"{one}_n"), F.col("deleted").alias(f"{one}_deleted"))
+        found = found.join(of, F.when(F.col(one) < 0, F.col(one)).otherwise(F.col(other)) == F.col("of"), "left").drop("of")
+    return pairs.where(~hashed).select("*", *[F.lit(0).cast("long").alias(c) for c in names]).union(
+        found.select(*pairs.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in names]))
+
+
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", share: int = SHARE) -> DataFrame:
     """One row per row of docs: key, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -146,71 +183,96 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", share:
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
                        F.coalesce(crc % 10 == 0, F.lit(True)).alias("held_out"),
                        F.coalesce(F.floor(crc / 10) % DELETED == 0, F.lit(False)).alias("deleted"))
-    counts = stored(_count(rows, _tokens), "lm-words")
+    counts = stored(_count(rows.where("not held_out"), ["key"], _tokens), "lm-words")
     total = counts.agg(F.sum("n"), F.count("*"), F.sum("deleted")).first()
     tokens, kinds, out = (int(x or 0) for x in total)
-    least = max(2, -(-tokens // share))
-    words, n, deleted = _arrays(counts.where(F.col("n") >= least))
-    known = spark.sparkContext.broadcast(words)
-    scale = len(words) + 1
-
-    def pair_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        _, of, word, before = _pairs(known.value, texts)
-        both = (word >= 0) & (before >= 0)
-        return (before * scale + word)[both], of[both]
-
-    pairs, pair_n, pair_deleted = _arrays(_count(rows, pair_keys).where(F.col("n") >= least))
-    before, word = pairs // scale, pairs % scale
-
-    # how often each context occurs: texts for START, the word's own count for all others
-    end = _find(words, END.view(np.int64))[0]
-    texts_n = (n[end], deleted[end]) if end >= 0 else (0, 0)
-    context_n, context_deleted = np.append(n, texts_n[0]), np.append(deleted, texts_n[1])
+    frequent = (F.col("n") >= _least(counts, share)) | (F.col("key") == int(END.view(np.int64)[0]))
+    words, n, deleted = _arrays(counts.where(frequent))
+    rare = counts.where(~frequent)
+    # how often each context occurs: texts for the start of a text, the word's own count for all others
+    end = _find(words, END.view(np.int64))
+    known = spark.sparkContext.broadcast((words, *(np.append(c, c[end] if len(c) else 0) for c in (n, deleted))))
+    # texts take a pair of broadcast words for one seen once; the table lists those seen more often or never, and all other pairs
+    listed = (F.col("n") != 1) | (F.col("before") < 0) | (F.col("word") < 0)
+    pairs = stored(_count(rows, ["before", "word"], lambda texts: _pairs(known.value[0], texts)).where(
+        listed | (F.col("deleted") > 0)), "lm-pairs")
+    spark.sparkContext._jvm.System.gc()  # Spark deletes the shuffle files of plans that are no longer in memory
 
     def single(counts_of: np.ndarray, of: int) -> np.ndarray:
         return (counts_of + UNSEEN) / (of + UNSEEN * (kinds + 1))
 
-    def followers(pair_counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's share of its context, and what the pairs of a context leave over."""
-        part = pair_counts / np.maximum(contexts[before], 1)
-        return part, np.clip(1 - np.bincount(before, part, scale), 0, 1)
-
-    part, spare = followers(pair_n - pair_deleted, context_n - context_deleted)
-    other = np.maximum(context_deleted - np.bincount(before, pair_deleted, scale), 0)  # without an estimate
-    group = bucket(context_n)
-    one = single(n - deleted, tokens - out)[word] if len(word) else np.empty(0)
-    weights = learn_weights(np.concatenate([part, np.zeros(scale)]), np.concatenate([one, np.ones(scale)]),
-                            np.concatenate([spare[before], spare]), np.concatenate([pair_deleted, other]),
-                            np.concatenate([group[before], group]))[group]
-    part, spare = followers(pair_n, context_n)
-    model = spark.sparkContext.broadcast({
-        "single": single(n, tokens), "pairs": pairs, "pair": weights[before] * part,
-        "rest": np.append(1 - weights * (1 - spare), 1.0)})  # the last: rare contexts, number -1
+    def columns_of(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """The columns of pairs, with the counts of all words."""
+        c = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+        for name in ("before", "word"):
+            for count, values in zip(("n", "deleted"), known.value[1:], strict=True):
+                c[f"{name}_{count}"] = np.where(c[name] >= 0, values[np.maximum(c[name], 0)], c[f"{name}_{count}"])
+        return c
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            c = columns_of(batch)
+            context = c["before_n"] - c["before_deleted"]
+            c = {name: values[context > 0] for name, values in c.items()}
+            context = context[context > 0]
+            ratio = (c["n"] - c["deleted"]) / context / single(c["word_n"] - c["word_deleted"], tokens - out)
+            step = np.where(ratio > 0, np.rint(STEPS * np.log2(np.maximum(ratio, 1e-300))), -(1 << 20)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                bucket(context), step, c["deleted"], c["deleted"] * ratio)], names=["bucket", "step", "times", "ratio"])
+
+    events = _with_counts(pairs.where("deleted > 0"), rare).mapInArrow(compare, "bucket long, step long, times long, ratio double") \
+        .groupBy("bucket", "step").agg(F.sum("times").alias("times"), (F.sum("ratio") / F.sum("times")).alias("ratio"))
+    buckets, _, times, ratio = _arrays(events)
+    weights = learn_weights(ratio, times, buckets)
+    rest = np.log10(1 - weights)
+
+    def gain(pair_n: np.ndarray, before_n: np.ndarray, word_n: np.ndarray) -> np.ndarray:
+        """What a pair adds to the score of a text that has it."""
+        w = weights[bucket(before_n)]
+        return np.log10(1 + w / (1 - w) * pair_n / np.maximum(before_n, 1) / single(word_n, tokens))
+
+    def gains_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The gain of each pair, less what texts take it for."""
+        for batch in batches:
+            c = columns_of(batch)
+            more = gain(c["n"], c["before_n"], c["word_n"])
+            more -= np.where((c["before"] >= 0) & (c["word"] >= 0), gain(np.ones(1), c["before_n"], c["word_n"]), 0)
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(c["before"], c["word"])), pa.array(more)], names=["word", "more_score"])
+
+    least = _least(pairs, share)
+    gains, rare_gains = (_with_counts(pairs.where(listed & which), rare).mapInArrow(gains_of, "word long, more_score double")
+                         for which in (F.col("n") >= least, F.col("n") < least))
+    model = spark.sparkContext.broadcast((np.log10(single(n, tokens)), rest[bucket(known.value[1])], *_arrays(gains)))
+    unseen = float(np.log10(single(np.zeros(1), max(tokens, 1))[0]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
+        singles, rests, frequent_pairs, more = model.value
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = Texts(part.column("text"), lower=True)
-                hashes, of, word, before = _pairs(known.value, texts)
+                before, word, of = _pairs(known.value[0], texts)
                 rows_in = len(texts.counts)
-                frequent = word >= 0
-                base = np.where(frequent, m["single"][word] if len(m["single"]) else 1.0, 1.0)
-                chance = base * m["rest"][before]
-                at = _find(m["pairs"], np.where(frequent & (before >= 0), before * scale + word, -1))
-                chance[at >= 0] += m["pair"][at[at >= 0]]
+                found = word >= 0
+                base = np.full(len(word), unseen)
+                base[found] = singles[word[found]] if len(singles) else unseen
+                chance = base + np.where(before >= 0, rests[np.maximum(before, 0)], 0)
+                numbered = found & (before >= 0)
+                chance[numbered] += gain(np.ones(1), known.value[1][before[numbered]], known.value[1][word[numbered]])
+                both = pair_keys(before, word)
+                at = _find(frequent_pairs, both)
+                chance[at >= 0] += more[at[at >= 0]]
                 row = part.column("row").to_numpy()
-                rare, times = _repeats(of[~frequent], hashes[~frequent].view(np.int64))
+                joined, times = _repeats(np.concatenate([of[~found], of[at < 0]]), np.concatenate([word[~found], both[at < 0]]))
                 none = np.zeros(len(times))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([row, row[rare[0]]])),
+                    pa.array(np.concatenate([row, row[joined[0]]])),
                     pa.concat_arrays([part.column("key"), pa.nulls(len(times), part.column("key").type)]),
-                    pa.array(np.concatenate([mix(row.astype(np.uint64)).view(np.int64), rare[1]])),
+                    pa.array(np.concatenate([mix(row.astype(np.uint64)).view(np.int64), joined[1]])),
                     pa.array(np.concatenate([np.zeros(rows_in, np.int64), times])),
                     pa.array(np.concatenate([texts.counts + 1, none.astype(np.int64)])),
-                    pa.array(np.concatenate([np.bincount(of, frequent, rows_in).astype(np.int64), none.astype(np.int64)])),
-                    pa.array(np.concatenate([np.bincount(of, np.log10(base), rows_in), none])),
-                    pa.array(np.concatenate([np.bincount(of, np.log10(chance), rows_in), none])),
+                    pa.array(np.concatenate([np.bincount(of, found & (len(singles) > 0), rows_in).astype(np.int64), none.astype(np.int64)])),
+                    pa.array(np.concatenate([np.bincount(of, base, rows_in), none])),
+                    pa.array(np.concatenate([np.bincount(of, chance, rows_in), none])),
                     pa.concat_arrays([part.column("held_out"), pa.nulls(len(times), pa.bool_())])], names=schema.names)
 
     schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["key"], *[
@@ -218,11 +280,16 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", share:
             ("word", T.LongType()), ("times", T.LongType()), ("n_tokens", T.LongType()), ("n_known", T.LongType()),
             ("base", T.DoubleType()), ("score", T.DoubleType()), ("held_out", T.BooleanType()))]])
     scored = rows.select("row", "key", "text", "held_out").mapInArrow(score, schema)
-    rare = counts.where(F.col("n") < least).select(F.col("key").alias("word"), F.col("n").alias("n"))
-    n_rare = F.coalesce("n", F.lit(0))
-    of_rare = F.col("times") * F.log10((n_rare + UNSEEN) / (tokens + UNSEEN * (kinds + 1)))
-    return scored.join(rare, "word", "left").groupBy("row").agg(
+    more_base = F.log10((F.col("n") + UNSEEN) / (tokens + UNSEEN * (kinds + 1))) - unseen
+    of_context = F.element_at(F.array(*[F.lit(float(x)) for x in rest]), F.length(F.bin("n")))
+    table = rare.select(F.col("key").alias("word"), more_base.alias("more_base"), (more_base + of_context).alias("more_score"),
+                        F.lit(1).alias("known")).union(
+        rare_gains.select("word", F.lit(0.0), "more_score", F.lit(0)))
+
+    def with_joined(column: str, more: str) -> Column:
+        return F.sum(F.col(column) + F.col("times") * F.coalesce(more, F.lit(0)))
+
+    return scored.join(table, "word", "left").groupBy("row").agg(
         F.max("key").alias(key), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(n_rare > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), F.sum(F.col("base") + of_rare).alias("base_score"),
-        F.sum(F.col("score") + of_rare).alias("score")).drop("row")
+        with_joined("n_known", "known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        with_joined("base", "more_base").alias("base_score"), with_joined("score", "more_score").alias("score")).drop("row")

@@ -92,6 +92,15 @@ def test_language_model_predicts_held_out_texts_better(spark):
     assert sum(r.score for r in got) > 0.7 * sum(r.base_score for r in got)
 
 
+def test_language_model_counts_every_pair_whatever_is_broadcast(spark):
+    docs = [prose(i % 40, 30) + f" w{i % 90} " + prose(i, 10) for i in range(300)]
+    few, all_ = (rows_by_id(lm.score_texts(frame(spark, docs), share=share)) for share in (3, 1 << 21))
+    assert any(abs(r.score - r.base_score) > 1 for r in few.values())
+    for i, row in all_.items():
+        assert few[i].score == pytest.approx(row.score)
+        assert (few[i].n_known, few[i].base_score) == (row.n_known, pytest.approx(row.base_score))
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_match_all_pairs(spark, size):
     rnd = random.Random(size)
