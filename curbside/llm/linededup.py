@@ -1,14 +1,16 @@
 """Removal of passages of several lines that occur again anywhere in the corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the last line hashes says so.
-The cuts follow the content: lines added or lost in one copy move only the cuts next to
-them, so the same passage gives the same chunks in every text. Chunks with equal hashes
-are compared byte by byte; of equal ones, one document keeps its first, all others go.
+A passage is a run of lines, so it occurs again exactly where all its pairs of consecutive
+lines do. Every pair in the corpus is counted by a cryptographic digest of its bytes. The
+first copy of each pair stays whole; lines of its other copies go, unless they belong to
+the first copy of another repeated pair. Lines without a word don't end a passage: a pair
+is a line with a word, the next such line, and what is between them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,108 +18,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.llm.words import Texts, lines, mix, slices, stored
+from curbside.llm.words import Texts, lines, slices, stored
 
-#: Lines in the rolling hash, and the mean number of lines of a chunk.
-ROLLING = 2
-MEAN_LINES = 4
-#: Lines with a word that a chunk needs to be removed.
-LEAST_LINES = 2
 
-
-def chunks(texts: Texts, rolling: int = ROLLING, mean: int = MEAN_LINES) -> tuple[np.ndarray, ...]:
-    """Text, first byte, end byte (with the line feed), hash and lines with a word of every chunk, in order."""
+def line_pairs(texts: Texts) -> tuple[np.ndarray, ...]:
+    """Text, numbers of the first and last line in the text, first byte and end byte of every pair, in order."""
     start, end, text = lines(texts)
-    hashes = texts.span_hashes(start, end)
-    rolled = hashes.copy()
-    for back in range(1, rolling):
-        same = text[back:] == text[:-back]
-        rolled[back:][same] ^= mix(hashes[:-back][same] + np.uint64(back))
-    last = mix(rolled) % np.uint64(mean) == 0
-    last[:-1] |= text[1:] != text[:-1]
-    last[-1:] = True
-    close = np.flatnonzero(last)
-    open_ = np.concatenate([[0], close[:-1] + 1])[:len(close)]
-    filled = np.concatenate([[0], np.cumsum(np.searchsorted(texts.start, end) > np.searchsorted(texts.start, start))])
-    begin = start[open_]
-    stop = np.minimum(end[close] + 1, texts.bounds[text[close] + 1])
-    return text[close], begin, stop, texts.span_hashes(begin, end[close]), filled[close + 1] - filled[open_]
-
-
-def _find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            texts = Texts(part.column("text"))
-            text, begin, stop, hashes, filled = (x for x in chunks(texts))
-            keep = filled >= LEAST_LINES
-            text, begin, stop, hashes = text[keep], begin[keep], stop[keep], hashes[keep]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc").take(pa.array(text)), pa.array(begin - texts.bounds[text]),
-                 pa.array(stop - texts.bounds[text]), pa.array(hashes.view(np.int64))], names=["doc", "begin", "stop", "hash"])
+    filled = np.flatnonzero(np.searchsorted(texts.start, end) > np.searchsorted(texts.start, start))
+    one, two = filled[:-1], filled[1:]
+    same = text[one] == text[two]
+    one, two = one[same], two[same]
+    number = np.arange(len(text)) - np.searchsorted(text, text)
+    return text[one], number[one], number[two], start[one], end[two]
 
 
-def _bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the chunks listed beside each text, without a last line feed."""
+def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(hit["hash"], text.encode()[hit["begin"]:hit["stop"]].removesuffix(b"\n"))
-                for text, hits in zip(batch.column("text").to_pylist(), batch.column("hits").to_pylist(), strict=True) for hit in hits]
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                                         names=["hash", "content"])
+        for part in slices(batch, "text"):
+            texts = Texts(part.column("text"))
+            text, first, last, begin, end = line_pairs(texts)
+            data = texts.data.tobytes()
+            digests = b"".join([blake2b(data[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist(), strict=True)])
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
+            yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(text)), *map(pa.array, (first, last, high, low))],
+                                             names=["doc", "first", "last", "high", "low"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the chunks listed beside them; a document keeps the first of each chunk it owns."""
+    """Texts without the pairs listed beside them; a document keeps the first of each pair it owns."""
     for batch in batches:
         texts, removed = [], []
         for text, hits in zip(batch.column("text").to_pylist(), batch.column("hits").to_pylist(), strict=True):
-            gone, at, kept, seen = 0, 0, [], set()
-            if hits:
-                data = text.encode()
-                for hit in sorted(hits, key=lambda h: h["begin"]):
-                    if hit["begin"] < at or hit["owned"] and hit["hash"] not in seen:
-                        seen.add(hit["hash"])
-                        continue
-                    kept.append(data[at:hit["begin"]])
-                    at = hit["stop"]
-                    gone += data[hit["begin"]:hit["stop"]].removesuffix(b"\n").count(b"\n") + 1
-                text = b"".join([*kept, data[at:]]).decode()
+            gone, kept, seen = set(), set(), set()
+            for hit in sorted(hits or [], key=lambda h: h["first"]):
+                pair = hit["high"], hit["low"]
+                (kept if hit["owned"] and pair not in seen else gone).update(range(hit["first"], hit["last"] + 1))
+                seen.add(pair)
+            gone -= kept
+            if gone:
+                text = "\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone])
             texts.append(text)
-            removed.append(gone)
+            removed.append(len(gone))
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                                          names=["row", "text", "n_removed"])
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """docs with the text freed of repeated chunks: row (a struct of all columns but the text), text, n_removed lines.
+    """docs with the text freed of repeated passages: row (a struct of all columns but the text), text, n_removed lines.
 
-    One copy of each chunk stays, in the same document for all chunks that documents share.
-    Null and empty texts stay as they are, and so do rows whose every line is unique. Rows
-    with equal key and text are copies of one document and lose the same chunks.
+    One copy of each pair of lines stays, in the same document for all pairs that the same
+    documents share. Null and empty texts stay as they are, and so do rows whose every line
+    is unique. Rows with equal key and text are copies of one document and lose the same lines.
     """
     mark = F.xxhash64(F.col(key), F.col(text))
     rows = docs.select(mark.alias("doc"), F.col(text).alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("row"))
     found = stored(rows.select("doc", "text").mapInArrow(
-        _find_chunks, "doc long, begin long, stop long, hash long"), "lines-chunks")
-    repeated = found.groupBy("hash").agg(F.min("doc").alias("owner"), F.count("*").alias("n")).where("n > 1")
-    hits = found.join(repeated, "hash").select("doc", "begin", "stop", "hash", (F.col("doc") == F.col("owner")).alias("owned"))
-    hits = stored(hits.distinct(), "lines-hits")
-    hit = F.struct("begin", "stop", "hash", "owned")
-
-    # equal hashes count only where all bytes are equal; joins with texts run alike at every size
-    listed = hits.groupBy("doc").agg(F.collect_list(hit).alias("hits"))
-    contents = rows.select("doc", "text").join(listed.hint("merge"), "doc").select("text", "hits").mapInArrow(
-        _bytes_of, "hash long, content binary").groupBy("hash", "content").agg(F.count("*").alias("n"))
-    mistaken = contents.groupBy("hash").agg(F.count("*").alias("contents")).where("contents > 1")
-    sure = hits.join(stored(mistaken, "lines-mistaken"), "hash", "left_anti").groupBy("doc").agg(
-        F.collect_list(hit).alias("hits"), F.count_if(~F.col("owned")).alias("others"), F.count_distinct("hash").alias("kinds"))
-    sure = sure.where((F.col("others") > 0) | (F.size("hits") > F.col("kinds"))).select("doc", "hits")
-    joined = rows.join(sure.hint("merge"), "doc", "left").select("row", "text", "hits")
+        _find_pairs, "doc long, first long, last long, high long, low long"), "lines-pairs")
+    repeated = found.groupBy("high", "low").agg(F.min("doc").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
+    hits = found.join(repeated, ["high", "low"]).select(
+        "doc", F.struct("first", "last", "high", "low", (F.col("doc") == F.col("owner")).alias("owned")).alias("hit"))
+    listed = hits.groupBy("doc").agg(F.collect_set("hit").alias("hits"))
+    others = F.exists("hits", lambda h: ~h["owned"])
+    again = F.size(F.array_distinct(F.transform("hits", lambda h: F.struct(h["high"], h["low"])))) < F.size("hits")
+    joined = rows.join(listed.where(others | again).hint("merge"), "doc", "left").select("row", "text", "hits")
     return joined.mapInArrow(_remove, T.StructType([joined.schema["row"], joined.schema["text"],
                                                     T.StructField("n_removed", T.LongType())]))
 
 
 def keep_new_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """docs with its columns and rows, the text without repeated chunks."""
+    """docs with its columns and rows, the text without repeated passages."""
     found = remove_repeated_lines(docs, key, text)
     return found.select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

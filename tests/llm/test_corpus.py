@@ -178,6 +178,17 @@ def test_repeated_passages_match_plain_search(spark, texts):
         assert got[i].kept == " ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+def test_short_passages_go_wherever_they_stand(spark):
+    shared = [[prose(1000 + 10 * i + k, 9) for k in range(2 + i % 4)] for i in range(30)]
+    own = [[prose(5000 + 10 * i + k, 9) for k in range(6)] for i in range(60)]
+    docs = ["\n".join(own[i][:3] + shared[i % 30] + own[i][3:]) for i in range(60)]
+    got = {r.row.doc_id: r for r in linededup.remove_repeated_lines(frame(spark, docs)).collect()}
+    for i in range(30):
+        one, two = sorted((got[i], got[i + 30]), key=lambda r: r.n_removed)
+        assert (one.n_removed, two.n_removed) == (0, len(shared[i]))
+        assert two.text == "\n".join(own[two.row.doc_id])
+
+
 def test_questions_with_other_values(spark):
     bench = spark.createDataFrame([
         (1, "If Tom has 5 apples and Tom gives Anna 3 apples, how many apples does Tom keep?"), (2, None), (3, "too short")],
