@@ -189,6 +189,13 @@ def test_short_passages_go_wherever_they_stand(spark):
         assert two.text == "\n".join(own[two.row.doc_id])
 
 
+def test_passages_before_empty_lines_are_the_same_at_the_end_of_a_text(spark):
+    docs = [f"{a}\n{b}\n{end}" for i in range(20) for a, b in [(prose(2 * i, 9), prose(2 * i + 1, 9))]
+            for end in ("", "\n" + prose(100 + i, 9))]
+    got = {r.row.doc_id: r.n_removed for r in linededup.remove_repeated_lines(frame(spark, docs)).collect()}
+    assert all(sorted((got[i], got[i + 1])) == [0, 2] for i in range(0, 40, 2))
+
+
 def test_questions_with_other_values(spark):
     bench = spark.createDataFrame([
         (1, "If Tom has 5 apples and Tom gives Anna 3 apples, how many apples does Tom keep?"), (2, None), (3, "too short")],
