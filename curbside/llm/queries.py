@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import (decontaminate, linededup, lm, neardup, packing, passages, personal, quality,
+from curbside.llm import (decontaminate, jaccardjoin, linededup, lm, neardup, packing, passages, personal, quality,
                           tokens, webtext)
 
 #: The tokenizer splits at white space and drops it.
@@ -77,3 +77,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed one sequence."""
     return tokens.count_tokens(_documents(spark, sf_dir), _tokenizer(), by_word=True)
+
+
+def joined_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccardjoin.similar_sets(_documents(spark, sf_dir), size=3, percent=90)
