@@ -149,7 +149,7 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     shingle. Null texts and texts without words have none and are linked with nothing.
     Repeated rows are linked and each returned. lower: capitals A to Z count as small ones.
     """
-    mark = F.struct(*[F.xxhash64(F.lit(seed), F.col(text)).alias(seed) for seed in ("a", "b")])
+    mark = F.struct(*[F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias(seed) for seed in ("a", "b")])
     rows = docs.select(F.col(key).alias("key"), mark.alias("doc"), F.col(text).alias("text"))
     described = stored(_described(rows, size, percent, lower), "jaccard-prefixes")
     entries = described.select("node", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("e")).select(
@@ -157,15 +157,18 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     shared = entries.groupBy("shingle").agg(F.min("node.a").alias("low"), F.max("node.a").alias("high")).where("low < high").select("shingle")
     crowded = stored(entries.join(shared.hint("merge"), "shingle", "left_semi").dropDuplicates(["shingle", "node"]), "jaccard-shared")
 
-    texts = described.join(crowded.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc"))
-    sets = stored(_sets(rows.select("doc", "text").join(texts.hint("merge"), "doc").select("node", "text"), size, lower)
-                  .dropDuplicates(["node"]), "jaccard-sets")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough; only texts of these pairs are read again."""
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = stored(described.join(nodes, "node").groupBy("node").agg(F.min("doc").alias("doc")), "jaccard-wanted")
+        sets = _sets(rows.select("doc", "text").join(wanted, "doc"), size, lower)
+        return _verified(pairs, stored(sets.dropDuplicates(["node"]), "jaccard-sets"), percent)
 
     leaders = crowded.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node").alias("order"), *_MEMBER)).alias("leader")).select(
         "shingle", *[F.col(f"leader.{c}").alias(c) for c in _MEMBER])
     met = stored(_pairs(crowded, leaders, percent, F.col("x.node") != F.col("y.node")), "jaccard-pairs")
     own = crowded.select("node", F.col("node").alias("label")).distinct()
-    labels = relabelled(stored(own, "jaccard-labels"), _verified(met, sets, percent))
+    labels = relabelled(stored(own, "jaccard-labels"), confirmed(met))
 
     # what shares a shingle with nodes of other components: all but each shingle's largest component meet every other node there
     placed = crowded.join(labels, "node")
@@ -175,7 +178,7 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     mixed = stored(placed.join(largest, "shingle").withColumn("stray", F.col("label") != F.col("largest")), "jaccard-mixed")
     once = (F.col("x.label") != F.col("y.label")) & (~F.col("x.stray") | (F.col("x.node") < F.col("y.node")))
     left = stored(_pairs(mixed, mixed.where("stray"), percent, once).join(met, ["a", "b"], "left_anti"), "jaccard-pairs")
-    labels = relabelled(labels, _verified(left, sets, percent))
+    labels = relabelled(labels, confirmed(left))
 
     found = described.select("key", "n", "node", F.col("n") == 0).toDF("key", "n", "node", "empty").join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
