@@ -2,15 +2,18 @@
 
 import datetime as dt
 import os
+import uuid
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from curbside.plans import orders
 from curbside.plans.quality import evaluate, loyalty_suite
 from curbside.sources.schemas import RAW_SCHEMAS
 from curbside.streaming.monitor_rollup import DailyRollup, daily_aggregates
-from curbside.streaming.orders_refresh import (SILVER_COLUMNS, Dimensions, OrdersRefresh,
-                                               run_to_completion)
+from curbside.streaming.orders_refresh import (DETAIL_FIELDS, GOLD_COLUMNS, HEADER_FIELDS, SILVER_COLUMNS, Dimensions,
+                                               OrdersRefresh, default_dimensions, run_to_completion, table_files)
 from curbside.streaming.quality_watch import QualityWatch
 
 
@@ -46,27 +49,89 @@ def test_silver_and_gold_equal_batch_joins(spark, data_root, workdir):
                       f"{workdir}/ckpt", max_files_per_trigger=1)
     expected = orders.lines_with_headers(detail, header).select(*SILVER_COLUMNS)
     assert rows(refresh.silver()) == rows(expected)
-    # Replaying an epoch rewrites the same rows.
-    refresh.refresh_silver(2)
-    assert rows(refresh.silver()) == rows(expected)
-
-    gold_expected = refresh.enrich(expected).count()
-    assert refresh.gold().count() == gold_expected
-    # A member changes e-mail after their lines were written; the next refresh shows it.
-    member = (spark.read.parquet(loyalty_path).where(F.col("customer_id").isNotNull())
-              .join(expected.select("customer_id").distinct(), "customer_id")
-              .select("customer_id").first().customer_id)
-    changed = spark.read.parquet(loyalty_path).withColumn(
-        "e_mail", F.when(F.col("customer_id") == member, F.lit("new@mail.test"))
-        .otherwise(F.col("e_mail")))
-    changed.write.mode("overwrite").parquet(f"{workdir}/dims/loyalty2")
-    refresh.dims.customer_loyalty = f"{workdir}/dims/loyalty2"
-    extra = detail.limit(0)
-    extra.write.mode("overwrite").parquet(f"{workdir}/land/detail/part9")
+    # A run that stopped before its last batch was marked as done repeats it, and changes nothing.
+    last = max((p for p in Path(f"{workdir}/ckpt/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
     run_to_completion(refresh, f"{workdir}/land/detail/*", f"{workdir}/land/header/*",
                       f"{workdir}/ckpt", max_files_per_trigger=1)
-    mails = {r.e_mail for r in refresh.gold().where(F.col("customer_id") == member).collect()}
-    assert mails == {"new@mail.test"}
+    assert last.exists() and rows(refresh.silver()) == rows(expected)
+    assert rows_with_nulls(refresh.gold()) == rows_with_nulls(refresh.enrich(expected).select(*GOLD_COLUMNS))
+
+
+def rows_with_nulls(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+@pytest.fixture
+def small_refresh(spark, data_root, workdir):
+    """A refresh with many order ranges and own copies of the dimensions, and a way to change one."""
+    src = str(data_root / "sf0.001")
+    dims = default_dimensions(src)
+    refresh = OrdersRefresh(spark, f"{workdir}/orders", dims, orders_per_range=100)
+
+    def change(dimension, column, where, value):
+        table = spark.read.parquet(getattr(refresh.dims, dimension))
+        path = f"{workdir}/dims/{dimension}-{uuid.uuid4().hex}"
+        table.withColumn(column, F.when(where, F.lit(value)).otherwise(F.col(column))).write.parquet(path)
+        setattr(refresh.dims, dimension, path)
+
+    def run():
+        run_to_completion(refresh, table_files(src, "order_detail"), table_files(src, "order_header"), f"{workdir}/ckpt")
+
+    return refresh, change, run
+
+
+def test_changes_of_all_dimensions_reach_written_lines(small_refresh, workdir):
+    refresh, change, run = small_refresh
+    run()
+    line = refresh.gold().where("customer_id is not null and first_name is not null and franchise_id > 1").first()
+    written = {p: p.stat().st_mtime_ns for p in Path(f"{workdir}/orders/gold").rglob("*.parquet")}
+    change("customer_loyalty", "e_mail", F.col("customer_id") == line.customer_id, "new@mail.test")
+    run()  # no order file has landed since
+    assert {r.e_mail for r in refresh.gold().where(F.col("customer_id") == line.customer_id).collect()} == {"new@mail.test"}
+    # Only partitions with orders of this member were written again.
+    again = {p.parent.parent.name for p, at in written.items() if not p.exists() or p.stat().st_mtime_ns != at}
+    orders_of = refresh.silver().where(F.col("customer_id") == line.customer_id).select(F.floor(F.col("order_id") / 100)).distinct()
+    assert again == {f"order_range={r[0]}" for r in orders_of.collect()} and len(again) < len(written)
+    change("truck", "region", F.col("truck_id") == line.truck_id, "Elsewhere")
+    change("menu", "menu_item_name", F.col("menu_item_id") == line.menu_item_id, "New name")
+    change("franchise", "first_name", F.col("franchise_id") == line.franchise_id, "Robin")
+    run()
+    got = refresh.gold().where(F.col("order_detail_id") == line.order_detail_id).first()
+    assert (got.region, got.menu_item_name, got.franchisee_first_name) == ("Elsewhere", "New name", "Robin")
+    assert rows_with_nulls(refresh.gold()) == rows_with_nulls(refresh.enrich(refresh.silver()).select(*GOLD_COLUMNS))
+
+
+def test_a_truck_that_goes_and_comes_back(small_refresh):
+    refresh, change, run = small_refresh
+    run()
+    before = refresh.gold().count()
+    truck = refresh.gold().first().truck_id
+    change("truck", "truck_id", F.col("truck_id") == truck, -1)
+    run()
+    assert refresh.gold().where(F.col("truck_id") == truck).isEmpty()
+    change("truck", "truck_id", F.col("truck_id") == -1, truck)
+    run()
+    assert refresh.gold().count() == before
+
+
+def test_a_batch_opens_only_its_order_ranges(small_refresh, data_root, workdir, capsys):
+    refresh, _, run = small_refresh
+    run()
+    detail = refresh.spark.read.parquet(str(data_root / "sf0.001" / "order_detail.parquet"))
+    one = detail.limit(1).withColumn("order_detail_id", F.lit(-1).cast("long"))
+    header = refresh.spark.read.parquet(str(data_root / "sf0.001" / "order_header.parquet")).limit(0)
+    batch = one.select(F.lit("d").alias("_kind"), F.struct(*DETAIL_FIELDS).alias("_d")).join(
+        header.select(F.struct(*HEADER_FIELDS).alias("_h")), F.lit(False), "left")
+    refresh.process_epoch(batch, 7)
+    _, headers, written = refresh.silver_inputs(7)
+    assert len(headers.inputFiles()) > 1
+    for table in (headers, written):
+        table.explain()
+        assert "order_range#" in (plan := capsys.readouterr().out) and "PartitionFilters: [" in plan
+    ranges = headers.select(F.floor(F.col("order_id") / 100)).distinct().collect()
+    assert [r[0] for r in ranges] == [one.first().order_id // 100]
 
 
 def test_quality_on_change_equals_whole_table(spark, data_root, workdir):
@@ -114,7 +179,6 @@ def test_scheduled_check_runs_each_trigger_once(spark, workdir):
 
 def test_gold_snapshot_is_independent(spark, data_root, workdir):
     from curbside.operators.snapshots import VersionedStore
-    from curbside.streaming.orders_refresh import default_dimensions, table_files
 
     src = str(data_root / "sf0.001")
     refresh = OrdersRefresh(spark, f"{workdir}/orders", default_dimensions(src))
