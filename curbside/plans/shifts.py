@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from curbside.operators.histogram import equal_width_histogram
 from curbside.operators.joins import small_side
+from curbside.operators.ranks import open_ranges, read_page, write_ranges
 from curbside.operators.timeseries import as_date, expanding_prior_mean
 from curbside.plans.orders import publish
-from curbside.sources.tables import TableSet
+from curbside.session import run_folder
+from curbside.sources.tables import TableSet, read_if_written
 
 SHIFT_COLUMNS = ["location_id", "location_name", "city", "city_population", "date", "shift",
                  "shift_sales"]
@@ -102,6 +104,10 @@ def expanding_prior_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_prior_average(shift_sales_table(TableSet(spark, tables_dir)))
 
 
+# The location shown first.
+DEFAULT_LOCATION = 1135
+
+
 def location_history(shifts: DataFrame, location_id) -> DataFrame:
     return (shifts.where(F.col("location_id") == location_id)
             .select("date", "shift", "shift_sales", "location_id", "city")
@@ -109,14 +115,15 @@ def location_history(shifts: DataFrame, location_id) -> DataFrame:
 
 
 def location_shift_history(spark: SparkSession, tables_dir: str,
-                           location_id: int | None = None) -> DataFrame:
+                           location_id: int = DEFAULT_LOCATION) -> DataFrame:
     """One location's shift sales, newest date first and PM before AM.
 
-    Without ``location_id`` the lowest location id that has sales is shown.
+    Where the default location has no rows, the lowest location id that has some is shown.
     """
     shifts = shift_sales_table(TableSet(spark, tables_dir))
-    if location_id is None:
-        location_id = shifts.select(F.min("location_id")).scalar()
+    if location_id == DEFAULT_LOCATION:
+        location_id = shifts.select(F.coalesce(
+            F.max(F.when(F.col("location_id") == location_id, location_id)), F.min("location_id"))).scalar()
     return location_history(shifts, location_id)
 
 
@@ -211,13 +218,18 @@ def top_cities(spark: SparkSession, tables_dir: str, first=None, last=None,
     return top_cities_of(sales_slice(spark, tables_dir, first, last, cities))
 
 
-def page_of(shifts: DataFrame, offset: int, size: int) -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + size`` in (location_id, date, shift) order."""
-    return (shifts.orderBy("location_id", "date", "shift")
-            .offset(offset).limit(size))
+PAGE_ORDER = ["location_id", "date", "shift"]
 
 
 def shift_rows_page(spark: SparkSession, tables_dir: str, offset: int = 1,
-                    size: int = 1000) -> DataFrame:
-    """One page of shift sales rows in a fixed total order."""
-    return page_of(shift_sales_table(TableSet(spark, tables_dir)), offset, size)
+                    size: int = 1000, pages: str | None = None) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + size`` in (location_id, date, shift) order.
+
+    The shift rows are stored once in ranges of this order; each page reads only its own
+    ranges. Pass the same new folder ``pages`` to all calls that page through one result.
+    """
+    pages = pages or run_folder(spark, "shift_rows_page")
+    shifts = shift_sales_table(TableSet(spark, tables_dir))
+    if read_if_written(spark, pages, shifts.schema) is None:
+        write_ranges(shifts, PAGE_ORDER, pages)
+    return read_page(open_ranges(spark, shifts.schema, pages), PAGE_ORDER, offset, size)
