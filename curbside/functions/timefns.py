@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Look-back lengths offered by the usage dashboards, in days.
@@ -17,12 +17,16 @@ def now_local() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def lookback(as_of: dt.datetime | str | None, days: int) -> tuple[dt.datetime, dt.datetime]:
-    """The closed range [as_of - days, as_of]; ``as_of`` defaults to now."""
+def in_lookback(log: DataFrame, col: str, as_of: dt.datetime | str | None, days: int) -> Column:
+    """Rows of ``log`` in the closed range [as_of - days, as_of] of a zone-less timestamp column.
+
+    ``as_of`` defaults to the latest time in the log, which Spark looks up before the
+    scan that the range is pushed to.
+    """
     if days not in LOOKBACK_DAYS:
         raise ValueError(f"days must be one of {LOOKBACK_DAYS}, not {days}")
-    end = to_datetime(as_of) if as_of is not None else now_local()
-    return end - dt.timedelta(days=days), end
+    end = ntz(to_datetime(as_of)) if as_of is not None else log.select(F.max(col)).scalar()
+    return (F.col(col) >= end - F.make_dt_interval(F.lit(days))) & (F.col(col) <= end)
 
 
 def to_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
@@ -38,6 +42,11 @@ def ntz(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_instant(ts: Column) -> Column:
+    """A zone-less timestamp read as UTC, whatever the session's time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz(dt.datetime(1970, 1, 1)), ts))
+
+
 def in_range(col: str, lo: dt.datetime, hi: dt.datetime) -> Column:
     """``lo <= col <= hi`` on a zone-less timestamp column (pushed to Parquet scans)."""
     return (F.col(col) >= ntz(lo)) & (F.col(col) <= ntz(hi))
@@ -92,4 +101,4 @@ def bucket_start(ts: Column, grain: str | None, all_start: Column | None = None)
         first = F.floor(index / months) * months
         start = F.make_date((F.floor(first / 12) + 1970).cast("int"),
                             (F.pmod(first, F.lit(12)) + 1).cast("int"), F.lit(1))
-    return start.cast("timestamp")
+    return F.timestamp_seconds(F.unix_date(start).cast("long") * 86_400)
