@@ -130,19 +130,19 @@ def feature_weights(spark: SparkSession, tables_dir: str, registry_root: str | N
         "feature string, weight double, rank int")
 
 
-def score(registry: ModelRegistry, rows: DataFrame, version: str | None = None) -> DataFrame:
-    """Score rows with a stored version (the newest by default); unknown versions raise."""
-    used, model = registry.load(MODEL_NAME, version)
+def score(registry: ModelRegistry, rows: DataFrame, version: str | None = None, name: str = MODEL_NAME) -> DataFrame:
+    """Score rows with a stored version (the newest by default); unknown names and versions raise."""
+    used, model = registry.load(name, version)
     return model.transform(rows).withColumn("model_version", F.lit(used))
 
 
 def score_with_version(spark: SparkSession, tables_dir: str, registry_root: str | None = None,
-                       version: str | None = None) -> DataFrame:
-    """Forecast every shift row, history and future, with a stored model version."""
+                       version: str | None = None, name: str = MODEL_NAME) -> DataFrame:
+    """Forecast every shift row, history and future, with a stored model, by name and version."""
     registry_root = registry_root or run_folder(spark, "score_with_version")
     registry = ModelRegistry(spark, registry_root)
     _ensure_model(spark, tables_dir, registry)
-    scored = score(registry, _shifts(spark, tables_dir), version)
+    scored = score(registry, _shifts(spark, tables_dir), version, name)
     return scored.select("location_id", "date", "shift", "model_version", PREDICTION)
 
 

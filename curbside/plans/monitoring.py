@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from curbside.functions.timefns import bucket_start, now_local, parse_granularity, to_datetime
+from curbside.functions.timefns import bucket_start, now_local, ntz, parse_granularity, to_datetime, utc_instant
 from curbside.operators.registry import ModelRegistry
 from curbside.operators.snapshots import VersionedStore
 from curbside.plans import churn
@@ -28,23 +28,23 @@ ACTUAL = "exited"
 
 
 def monitored_rows(scored: DataFrame, dataset_type: str | None = "drifted") -> DataFrame:
-    """Rows of one dataset type with their event time read as UTC."""
+    """Rows of one dataset type (None: all) with their event time, which is UTC."""
     rows = scored if dataset_type is None else scored.where(F.col("dataset_type") == dataset_type)
-    return rows.withColumn("_event", F.col(TIMESTAMP).cast("timestamp"))
+    return rows.withColumn("_event", F.col(TIMESTAMP).cast("timestamp_ntz"))
 
 
 def bucketed(rows: DataFrame, granularity: str | None, start=None, end=None) -> DataFrame:
     """Rows inside [start, end) with the start of their bucket as ``event_timestamp``."""
     cond = F.col("_event").isNotNull()
     if start is not None:
-        cond = cond & (F.col("_event") >= F.lit(str(to_datetime(start))).cast("timestamp"))
+        cond = cond & (F.col("_event") >= ntz(to_datetime(start)))
     if end is not None:
-        cond = cond & (F.col("_event") < F.lit(str(to_datetime(end))).cast("timestamp"))
+        cond = cond & (F.col("_event") < ntz(to_datetime(end)))
     kept = rows.where(cond)
     all_start = None
     if parse_granularity(granularity)[0] == "ALL":
-        all_start = (F.lit(str(to_datetime(start))).cast("timestamp") if start is not None
-                     else kept.select(F.min("_event")).scalar())
+        all_start = utc_instant(ntz(to_datetime(start)) if start is not None
+                                else kept.select(F.min("_event")).scalar())
     return kept.withColumn("event_timestamp", bucket_start(F.col("_event"), granularity,
                                                            all_start))
 
@@ -170,37 +170,41 @@ def _job_rows(spark, tables_dir, store_root, dataset_type="drifted"):
 
 def monitor_count(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                   column: str = PREDICTION, granularity: str | None = "1 DAY", start=None,
-                  end=None) -> DataFrame:
+                  end=None,
+                  dataset_type: str | None = "drifted") -> DataFrame:
     """Non-NULL values of a monitored column per time bucket."""
     store_root = store_root or run_folder(spark, "monitor_count")
-    _, rows = _job_rows(spark, tables_dir, store_root)
+    _, rows = _job_rows(spark, tables_dir, store_root, dataset_type)
     return count_metric(rows, column, granularity, start, end)
 
 
 def monitor_count_null(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                        column: str = PREDICTION, granularity: str | None = "1 DAY",
-                       start=None, end=None) -> DataFrame:
+                       start=None, end=None,
+                       dataset_type: str | None = "drifted") -> DataFrame:
     """NULL values of a monitored column per time bucket."""
     store_root = store_root or run_folder(spark, "monitor_count_null")
-    _, rows = _job_rows(spark, tables_dir, store_root)
+    _, rows = _job_rows(spark, tables_dir, store_root, dataset_type)
     return count_null_metric(rows, column, granularity, start, end)
 
 
 def monitor_drift(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                   column: str = PREDICTION, granularity: str | None = "1 DAY", start=None,
-                  end=None) -> DataFrame:
+                  end=None,
+                  dataset_type: str | None = "drifted") -> DataFrame:
     """Bucket mean minus baseline (original rows) mean of a monitored column."""
     store_root = store_root or run_folder(spark, "monitor_drift")
-    scored, rows = _job_rows(spark, tables_dir, store_root)
+    scored, rows = _job_rows(spark, tables_dir, store_root, dataset_type)
     baseline = monitored_rows(scored, "original")
     return drift_metric(rows, baseline, column, granularity, start, end)
 
 
 def monitor_precision(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                      granularity: str | None = "1 DAY", start=None, end=None) -> DataFrame:
+                      granularity: str | None = "1 DAY", start=None, end=None,
+                      dataset_type: str | None = "drifted") -> DataFrame:
     """Precision of predicted churn per time bucket."""
     store_root = store_root or run_folder(spark, "monitor_precision")
-    _, rows = _job_rows(spark, tables_dir, store_root)
+    _, rows = _job_rows(spark, tables_dir, store_root, dataset_type)
     return precision_metric(rows, granularity, start, end)
 
 
@@ -232,12 +236,13 @@ def drift_alert(spark: SparkSession, tables_dir: str, store_root: str | None = N
 def schedule_drift_alert(spark: SparkSession, tables_dir: str, store_root: str,
                          threshold: float | None = None, interval: str = "60 minutes",
                          start=None, end=None):
-    """Run the monthly drift check about hourly; returns the running streaming query."""
-    scored, rows = _job_rows(spark, tables_dir, store_root)
-    baseline = monitored_rows(scored, "original")
+    """Run the monthly drift check about hourly; returns the running streaming query.
 
+    Each check reads the newest stored scores, so it follows a rescored table.
+    """
     def check(epoch: int) -> None:
-        drift = drift_metric(rows, baseline, PREDICTION, "1 MONTH", start, end)
+        scored, rows = _job_rows(spark, tables_dir, store_root)
+        drift = drift_metric(rows, monitored_rows(scored, "original"), PREDICTION, "1 MONTH", start, end)
         check_drift_alert(drift, f"{store_root}/notifications", threshold, check_id=epoch)
 
     return every(spark, interval, check, f"{store_root}/checkpoints/drift_alert")

@@ -12,6 +12,7 @@ Rows count as stored: repeated rows are exactly what these metrics measure.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -34,24 +35,29 @@ def full_match(c: Column, pattern: str) -> Column:
 
 @dataclass(frozen=True)
 class Metric:
-    """An aggregate over one column and, optionally, the predicate of the rows it counts."""
+    """An aggregate over one column and, optionally, the predicate of the rows it counts.
+
+    ``merge`` tells how the value follows added rows: "sum" adds up the values of the added
+    rows, "repeats" counts what has been seen before, None needs the whole table.
+    """
     name: str
     aggregate: Callable[[Column], Column]
     failing: Callable[[Column], Column] | None = None
+    merge: str | None = None
 
 
 def _invalid_email(c: Column, pattern: str = EMAIL_PATTERN) -> Column:
     return c.isNotNull() & ~full_match(c, pattern)
 
 
-DUPLICATE_COUNT = Metric("DUPLICATE_COUNT", lambda c: F.count(c) - F.count_distinct(c))
-NULL_COUNT = Metric("NULL_COUNT", lambda c: F.count_if(c.isNull()), lambda c: c.isNull())
+DUPLICATE_COUNT = Metric("DUPLICATE_COUNT", lambda c: F.count(c) - F.count_distinct(c), merge="repeats")
+NULL_COUNT = Metric("NULL_COUNT", lambda c: F.count_if(c.isNull()), lambda c: c.isNull(), "sum")
 
 
 def email_metric(pattern: str = EMAIL_PATTERN, name: str = "INVALID_EMAIL_COUNT") -> Metric:
     """A user-defined metric: non-NULL values that do not fully match ``pattern``."""
     return Metric(name, lambda c: F.count_if(_invalid_email(c, pattern)),
-                  lambda c: _invalid_email(c, pattern))
+                  lambda c: _invalid_email(c, pattern), "sum")
 
 
 INVALID_EMAIL_COUNT = email_metric()
@@ -121,11 +127,15 @@ def single_metric(df: DataFrame, table_name: str, metric: str, columns: Iterable
 HISTORY_COLUMNS = ["measured_at", *RESULT_COLUMNS]
 
 
-def record(results: DataFrame, history_path: str, measured_at: dt.datetime | None = None) -> None:
-    """Append one run's results to the history table with one measurement time."""
+def record(results: DataFrame, history_path: str, measured_at: dt.datetime | None = None,
+           run: str | None = None) -> None:
+    """Add one run's results to the history table with one measurement time.
+
+    A run that repeats (its name is ``run``) replaces its own results.
+    """
     stamp = measured_at or now_local()
     (results.select(ntz(stamp).alias("measured_at"), *RESULT_COLUMNS)
-     .write.mode("append").parquet(history_path))
+     .write.mode("overwrite").parquet(f"{history_path}/run={run or uuid.uuid4().hex}"))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -203,16 +213,6 @@ def quality_suite(spark: SparkSession, tables_dir: str, history_path: str | None
                      history_path, measured_at)
 
 
-def quality_history(spark: SparkSession, tables_dir: str, history_path: str | None = None,
-                    runs: int = 2) -> DataFrame:
-    """Run the loyalty suite ``runs`` times into ``history_path`` and list the history."""
-    history_path = history_path or run_folder(spark, "quality_history")
-    start = now_local().replace(microsecond=0)
-    for i in range(runs):
-        quality_suite(spark, tables_dir, history_path, start + dt.timedelta(seconds=i))
-    return read_history(spark, history_path)
-
-
 def column_summary(spark: SparkSession, tables_dir: str, table: str = "order_detail") -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of every numeric column.
 

@@ -25,7 +25,7 @@ COPY_KEYS = {
 UNIQUE_TABLES = {"franchise", "locations", "menu", "truck", "query_history"}
 
 
-def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at path, or None when nothing was written there yet.
 
     Any other failure is raised: a store that cannot be read is not an empty table.

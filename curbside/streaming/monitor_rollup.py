@@ -1,26 +1,23 @@
 """One-day aggregates of a prediction table, kept current as rows are added or rescored.
 
-The prediction table changes by whole versions (each scoring run writes the next
-version). Its version files are read as a stream; every row of a micro-batch is an
-upsert keyed by the row's identity (all columns but the prediction). For each
-micro-batch:
-
-1. the current rows of the days the batch touches are merged with the batch and
-   staged, then written over those days of ``current/`` (dynamic partition
-   overwrite, so untouched days are never rewritten);
-2. those days' aggregates are recomputed from the merged rows and written over the
-   same days of ``rollup/``.
-
-Applying an upsert twice gives the same rows, so replays and restarts are harmless.
-The per-minute refresh is the stream's processing-time trigger.
+The prediction table changes by whole versions (each scoring run writes the next one), and
+its change log is read as a stream. For each micro-batch the newest version is compared
+with the one processed before: every day has a mark, the number of its rows and a sum of
+their hashes, so equal rows all count, in whatever files they lie. Only days whose mark
+differs are aggregated again and written over (dynamic partition overwrite).
+
+A version never changes once it is in the log, so replays and restarts write the same
+results. The per-minute refresh is the stream's processing-time trigger.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from curbside.operators.snapshots import LOG_SCHEMA, VersionedStore
 from curbside.session import run_folder
 from curbside.sources.tables import read_if_written
 
@@ -29,10 +26,13 @@ ROLLUP_COLUMNS = ["day", "row_count", "prediction_count", "prediction_null_count
                   "false_positives"]
 
 
-def row_identity(df: DataFrame, prediction: str) -> F.Column:
-    """A key for a row: a digest of every column except the prediction."""
-    cols = [c for c in df.columns if c not in (prediction, "_rid", "_file", "day")]
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+MARKS = "day date, n long, total decimal(38,0), epoch int"
+
+
+def day_marks(rows: DataFrame) -> DataFrame:
+    """Per day, a value that changes whenever one of its rows does: their number and the sum of their hashes."""
+    each = F.xxhash64(*[c for c in rows.columns if c != "day"]).cast("decimal(20,0)")
+    return rows.groupBy("day").agg(F.count("*").alias("n"), F.sum(each).cast("decimal(38,0)").alias("total"))
 
 
 def daily_aggregates(rows: DataFrame, prediction: str, actual: str) -> DataFrame:
@@ -49,59 +49,55 @@ def daily_aggregates(rows: DataFrame, prediction: str, actual: str) -> DataFrame
 
 
 class DailyRollup:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+    """Daily aggregates, below ``root``, of a table in a versioned store."""
+
+    def __init__(self, store: VersionedStore, table: str, root: str,
                  timestamp: str = "transactiontimestamp", prediction: str = "predicted_churn",
                  actual: str = "exited", dataset_type: str | None = "drifted"):
-        self.spark = spark
+        self.spark = store.spark
+        self.store, self.table = store, table
         self.root = root.rstrip("/")
-        self.schema = schema
         self.timestamp, self.prediction, self.actual = timestamp, prediction, actual
         self.dataset_type = dataset_type
 
-    def _current(self) -> DataFrame | None:
-        return read_if_written(self.spark, f"{self.root}/current")
-
     def rollup(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rollup").select(*ROLLUP_COLUMNS).orderBy("day")
+        return (self.spark.read.parquet(f"{self.root}/rollup").where("row_count > 0")
+                .select(*ROLLUP_COLUMNS).orderBy("day"))
 
-    def process_epoch(self, batch: DataFrame, epoch: int) -> None:
-        rows = batch
+    def rows(self, version: int) -> DataFrame:
+        """The monitored rows of one version with their day; rows without a time belong to no day."""
+        found = self.store.read(self.table, version)
         if self.dataset_type is not None:
-            rows = rows.where(F.col("dataset_type") == self.dataset_type)
-        rows = (rows.withColumn("day", F.to_date(F.col(self.timestamp).cast("timestamp")))
-                .withColumn("_rid", row_identity(rows.drop("_file"), self.prediction))
-                .where(F.col("day").isNotNull()))
-        # Within one batch the newest file's version of a row wins; equal rows of one file all count.
-        value_cols = [c for c in rows.columns if c not in ("_rid", "_file")]
-        rows = (rows.groupBy("_rid", "_file")
-                .agg(F.max(F.struct(*value_cols)).alias("_row"), F.count(F.lit(1)).cast("int").alias("_n"))
-                .groupBy("_rid").agg(F.max_by(F.struct("_row", "_n"), F.col("_file")).alias("_new"))
-                .select("_rid", F.explode(F.array_repeat("_new._row", F.col("_new._n"))).alias("_row"))
-                .select("_rid", "_row.*"))
-        days = rows.select("day").distinct()
-        current = self._current()
-        if current is None:
-            merged = rows
-        else:
-            touched = current.join(days, "day", "left_semi")
-            merged = touched.join(rows.select("_rid"), "_rid", "left_anti").unionByName(rows)
-        stage = f"{self.root}/stage/epoch={epoch}"
-        merged.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{self.root}/current"))
-        (daily_aggregates(staged, self.prediction, self.actual)
+            found = found.where(F.col("dataset_type") == self.dataset_type)
+        return found.withColumn("day", F.to_date(self.timestamp)).where(F.col("day").isNotNull())
+
+    def process_epoch(self, batch: DataFrame, epoch: int) -> None:
+        newest = batch.agg(F.max("version")).first()[0]
+        if newest is None:
+            return
+        rows = self.rows(newest)
+        marks = f"{self.root}/marks"
+        found = read_if_written(self.spark, marks, MARKS)
+        last = None if found is None else found.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+        # A day without rows keeps a mark, so that each epoch has at least one.
+        none = self.spark.createDataFrame([(dt.date(1, 1, 1), 0, None)], "day date, n long, total decimal(38,0)")
+        day_marks(rows).union(none).write.mode("overwrite").parquet(f"{marks}/epoch={epoch}")
+        now = self.spark.read.schema(MARKS).parquet(marks).where(F.col("epoch") == epoch)
+        before = (now.limit(0) if last is None else found.where(F.col("epoch") == last)).select(
+            "day", F.struct("n", "total").alias("old"))
+        days = now.select("day", F.struct("n", "total").alias("new")).join(before, "day", "full").where(
+            ~F.col("new").eqNullSafe(F.col("old"))).select("day")
+        # Days that lost all their rows are written with a count of 0.
+        counted = daily_aggregates(rows.join(days, "day", "left_semi"), self.prediction, self.actual)
+        (days.join(counted, "day", "left").withColumn("row_count", F.coalesce("row_count", F.lit(0)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(f"{self.root}/rollup"))
 
-    def run(self, source: str, checkpoint: str, trigger: dict | None = None,
-            max_files_per_trigger: int | None = None):
-        reader = self.spark.readStream.schema(self.schema)
+    def run(self, checkpoint: str, trigger: dict | None = None, max_files_per_trigger: int | None = None):
+        reader = self.spark.readStream.schema(LOG_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        changes = reader.parquet(source).select(
-            "*", F.struct(F.col("_metadata.file_modification_time"),
-                          F.col("_metadata.file_path")).alias("_file"))
+        changes = reader.parquet(self.store.log_path).where(F.col("table_name") == self.table).select("version")
         return (changes.writeStream.foreachBatch(self.process_epoch)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 minute"})).start())
@@ -115,7 +111,6 @@ def monitor_daily_rollup(spark: SparkSession, tables_dir: str, work_root: str |
     """
     work_root = work_root or run_folder(spark, "monitor_daily_rollup")
     from curbside.operators.registry import ModelRegistry
-    from curbside.operators.snapshots import VersionedStore
     from curbside.plans import churn
     from curbside.plans.monitoring import prepare_scored
 
@@ -126,10 +121,8 @@ def monitor_daily_rollup(spark: SparkSession, tables_dir: str, work_root: str |
     store.clone(store.read(churn.CUSTOMERS), name, churn.CUSTOMERS)
     churn.write_back(store, registry, ("drifted",), "v1", name)
     churn.write_back(store, registry, ("drifted",), "v2", name)
-    schema = store.read(name).schema
-    roll = DailyRollup(spark, f"{work_root}/rollup", schema)
-    versions = f"{store.root}/{name}/version=*/*.parquet"
-    query = roll.run(versions, f"{work_root}/checkpoints/rollup", {"availableNow": True})
+    roll = DailyRollup(store, name, f"{work_root}/rollup")
+    query = roll.run(f"{work_root}/checkpoints/rollup", {"availableNow": True})
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

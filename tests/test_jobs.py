@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from curbside.operators.registry import ModelRegistry
@@ -226,7 +227,7 @@ def test_churn_preprocessing_codes_and_clipping(spark):
     apply = spark.createDataFrame([("Spain", "Male", *[-5.0] * 6), ("Italy", None, *[5.0] * 6),
                                    (None, "MALE", *[20.0] * 6), ("France", "x", *[None] * 6)],
                                   cols)
-    out = churn.fit_preprocessing(fit).transform(apply).collect()
+    out = PipelineModel(churn.fit_preprocessing(fit)).transform(apply).collect()
     assert [r.geography_oe for r in out] == [1.0, 2.0, 2.0, 0.0]
     assert [r.gender_oe for r in out] == [1.0, 2.0, 0.0, 2.0]
     assert [r.age_ss for r in out] == [0.0, 0.5, 1.0, None]

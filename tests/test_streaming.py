@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.operators.snapshots import VersionedStore
 from curbside.plans import orders
-from curbside.plans.quality import evaluate, loyalty_suite
+from curbside.plans.quality import evaluate, loyalty_suite, read_history
 from curbside.sources.schemas import RAW_SCHEMAS
 from curbside.streaming.monitor_rollup import DailyRollup, daily_aggregates
 from curbside.streaming.orders_refresh import (DETAIL_FIELDS, GOLD_COLUMNS, HEADER_FIELDS, SILVER_COLUMNS, Dimensions,
                                                OrdersRefresh, default_dimensions, run_to_completion, table_files)
-from curbside.streaming.quality_watch import QualityWatch
+from curbside.streaming.quality_watch import QualityWatch, quality_history
 
 
 def land(df, folder, parts, key):
@@ -142,25 +143,44 @@ def test_quality_on_change_equals_whole_table(spark, data_root, workdir):
     query = watch.run(f"{workdir}/land/*", f"{workdir}/ckpt", max_files_per_trigger=1)
     query.awaitTermination()
     assert rows(watch.latest()) == rows(evaluate(loyalty, loyalty_suite()))
-    assert watch.history().select("measured_at").distinct().count() >= 1
+    assert watch.history().select("measured_at").distinct().count() == 3
     assert watch.history().count() == 3 * len(loyalty_suite().bindings)
+    # The last batch again, as after a restart
+    watch.process_epoch(spark.read.parquet(f"{workdir}/land/part2"), 2)
+    assert rows(watch.latest()) == rows(evaluate(loyalty, loyalty_suite()))
+
+
+def test_scheduled_and_on_change_measurements_share_one_history(spark, data_root, workdir):
+    src = str(data_root / "sf0.001")
+    history = quality_history(spark, src, workdir)
+    n = len(loyalty_suite().bindings)
+    assert history.count() == 2 * n and history.select("measured_at").distinct().count() == 2
+    assert history.drop("measured_at").distinct().count() == n
+    quality_history(spark, src, workdir)
+    assert read_history(spark, workdir).count() == 4 * n
 
 
-def test_rollup_reflects_rescored_rows(spark, workdir):
-    base = [(i, dt.datetime(2024, 1, 1 + i % 3, 5), i % 2, "drifted") for i in range(12)]
+def test_rollup_follows_every_change_of_the_table(spark, workdir):
+    base = [(i, dt.datetime(2024, 1, 1 + i % 4, 5), i % 2, "drifted") for i in range(12)]
     schema = "customerid long, transactiontimestamp timestamp_ntz, exited int, dataset_type string"
-    v0 = spark.createDataFrame(base, schema).withColumn("predicted_churn", F.lit(None).cast("int"))
+    # Repeated rows lie in separate files.
+    v0 = spark.createDataFrame([*base, *base[:5]], schema).repartition(8).withColumn("predicted_churn", F.lit(None).cast("int"))
     v1 = v0.withColumn("predicted_churn", (F.col("customerid") % 3 == 0).cast("int"))
-    v0.write.parquet(f"{workdir}/table/version=0")
-    v1.write.parquet(f"{workdir}/table/version=1")
-    roll = DailyRollup(spark, f"{workdir}/roll", v0.schema)
-    query = roll.run(f"{workdir}/table/version=*/*.parquet", f"{workdir}/ckpt",
-                     {"availableNow": True}, max_files_per_trigger=1)
-    query.awaitTermination()
-    want = daily_aggregates(v1.withColumn("day", F.to_date(F.col("transactiontimestamp")
-                                                           .cast("timestamp"))),
-                            "predicted_churn", "exited")
-    assert rows(roll.rollup()) == rows(want.select(*roll.rollup().columns))
+    v2 = v1.where("day(transactiontimestamp) != 2")
+    store = VersionedStore(spark, f"{workdir}/tables")
+    store.create("scored", v0)
+    roll = DailyRollup(store, "scored", f"{workdir}/roll")
+
+    def check(version):
+        roll.run(f"{workdir}/ckpt", {"availableNow": True}, max_files_per_trigger=1).awaitTermination()
+        want = daily_aggregates(version.withColumn("day", F.to_date("transactiontimestamp")), "predicted_churn", "exited")
+        assert rows(roll.rollup()) == rows(want.select(*roll.rollup().columns))
+
+    check(v0)
+    assert roll.rollup().agg(F.sum("row_count")).first()[0] == 17
+    store.commit("scored", v1, "UPDATE", "score all rows")
+    store.commit("scored", v2, "DELETE", "remove a day")
+    check(v2)
 
 
 def test_scheduled_check_runs_each_trigger_once(spark, workdir):
@@ -178,8 +198,6 @@ def test_scheduled_check_runs_each_trigger_once(spark, workdir):
 
 
 def test_gold_snapshot_is_independent(spark, data_root, workdir):
-    from curbside.operators.snapshots import VersionedStore
-
     src = str(data_root / "sf0.001")
     refresh = OrdersRefresh(spark, f"{workdir}/orders", default_dimensions(src))
     run_to_completion(refresh, table_files(src, "order_detail"), table_files(src, "order_header"),
