@@ -164,14 +164,17 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
         sets = _sets(rows.select("doc", "text").join(wanted, "doc"), size, lower)
         return _verified(pairs, stored(sets.dropDuplicates(["node"]), "jaccard-sets"), percent)
 
-    leaders = crowded.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("node").alias("order"), *_MEMBER)).alias("leader")).select(
-        "shingle", *[F.col(f"leader.{c}").alias(c) for c in _MEMBER])
+    buckets = stored(crowded.groupBy("shingle").agg(
+        F.min(F.struct(F.xxhash64("node").alias("order"), *_MEMBER)).alias("leader"), F.count("*").alias("size")), "jaccard-leaders")
+    leaders = buckets.select("shingle", *[F.col(f"leader.{c}").alias(c) for c in _MEMBER])
     met = stored(_pairs(crowded, leaders, percent, F.col("x.node") != F.col("y.node")), "jaccard-pairs")
     own = crowded.select("node", F.col("node").alias("label")).distinct()
     labels = relabelled(stored(own, "jaccard-labels"), confirmed(met))
 
     # what shares a shingle with nodes of other components: all but each shingle's largest component meet every other node there
-    placed = crowded.join(labels, "node")
+    # (two nodes alone have met already)
+    larger = stored(crowded.join(buckets.where("size > 2").select("shingle"), "shingle", "left_semi"), "jaccard-larger")
+    placed = larger.join(labels, "node")
     parts = placed.groupBy("shingle", "label").agg(F.count("*").alias("members"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("parts")).where(
         "parts > 1").select("shingle", F.col("top.label").alias("largest"))
