@@ -34,6 +34,9 @@ COUNTER_BITS = 20
 #: 64-bit words that hold the parities of a suffix's parts.
 PARTS = 2
 
+#: Bits of the map that keeps most texts out of the last join.
+FILTER_BITS = 1 << 23
+
 _NODE = "struct<a: bigint, b: bigint>"
 _MEMBER = ["node", "n", "position", "parts"]
 
@@ -139,6 +142,27 @@ def _sets(docs: DataFrame, size: int, lower: bool) -> DataFrame:
     return docs.select("node", "text").mapInArrow(work, f"node {_NODE}, shingles array<bigint>")
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc and text of all wanted rows and a few others, so that a join with wanted moves few texts.
+
+    The wanted rows are marked in a bitmap of fixed size. The more are wanted, the more others pass.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
+    maps = wanted.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    marked = np.zeros((FILTER_BITS // 8 // 4096, 4096), dtype=np.uint8)
+    for row in maps:
+        marked[row.part - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    marked = marked.ravel()
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["slot"].to_numpy()
+            yield batch.filter(pa.array((marked[at >> 3] >> (at & 7)) & 1 == 1)).select(["doc", "text"])
+
+    return rows.select("doc", "text", slot.alias("slot")).mapInArrow(work, f"doc {_NODE}, text string")
+
+
 def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 3, percent: int = 90,
                  lower: bool = True) -> DataFrame:
     """One row per row of docs: key, n_shingles and component_id.
@@ -158,10 +182,10 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     crowded = stored(entries.join(shared.hint("merge"), "shingle", "left_semi").dropDuplicates(["shingle", "node"]), "jaccard-shared")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs whose full sets are similar enough; only texts of these pairs are read again."""
+        """The pairs whose full sets are similar enough; only texts of these pairs are dealt out again."""
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = stored(described.join(nodes, "node").groupBy("node").agg(F.min("doc").alias("doc")), "jaccard-wanted")
-        sets = _sets(rows.select("doc", "text").join(wanted, "doc"), size, lower)
+        sets = _sets(_likely(rows, wanted).join(wanted, "doc"), size, lower)
         return _verified(pairs, stored(sets.dropDuplicates(["node"]), "jaccard-sets"), percent)
 
     buckets = stored(crowded.groupBy("shingle").agg(
