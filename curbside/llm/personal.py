@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ from curbside.llm.words import Texts, slices
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# These two also match a run of characters that could begin an address but doesn't, without a
+# group, so that the search goes on behind the run and long runs take linear time.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -41,7 +45,7 @@ CUES = {
 }
 #: Words before numbers that are not private.
 PLAIN_CUES = {"version", "isbn", "no", "number", "page", "order", "id", "invoice", "doi", "sha", "commit", "issue"}
-SPELT = re.compile(r"[A-Za-z0-9._+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]+)+", re.IGNORECASE)
+SPELT = re.compile(r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]+)+", re.IGNORECASE)
 LOCAL_PHONE = re.compile(r"(?<![0-9.+-])\(?[0-9]{2,5}\)?[ .-][0-9]{2,4}[ .-][0-9]{2,5}(?:[ .-][0-9]{2,5})?(?![0-9-]|\.[0-9])")
 KEY_TEXT = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk-", "xox", "AIza", "eyJ")
@@ -67,14 +71,14 @@ def _digits(text: str) -> str:
 def number_spans(text: str) -> list[tuple[int, int, str]]:
     """IP addresses, cards and phone numbers with a plus sign in a text."""
     found = [(m.start(), m.end(), "ip") for m in IP.finditer(text)
-             if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.group().split("."))]
+             if m[1] and all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.group().split("."))]
     found += [(m.start(), m.end(), "card") for m in CARD.finditer(text)
               if 12 <= len(d := _digits(m.group())) <= 19 and luhn(d)]
     return found + [(m.start(), m.end(), "phone") for m in PHONE.finditer(text) if 9 <= len(_digits(m.group())) <= 15]
 
 
 def email_spans(text: str) -> list[tuple[int, int, str]]:
-    return [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)]
+    return [(m.start(), m.end(), "email") for m in EMAIL.finditer(text) if m[1]]
 
 
 @dataclass
@@ -124,10 +128,14 @@ def candidates(text: str, taken: list[tuple[int, int, str]]) -> list[Candidate]:
               if any(c.isdigit() for c in m.group()) and any(c.isalpha() for c in m.group())]
     if "dot" in text.lower():
         found += [(m.start(), m.end(), "email") for m in SPELT.finditer(text)]
-    held, last = [], sorted(taken)
+    held, passed, reach = [], 0, 0
+    others = sorted(taken)
     for start, end, kind in sorted(found):
-        if all(end <= a or start >= b for a, b, _ in last):
-            last.append((start, end, kind))
+        while passed < len(others) and others[passed][0] < end:
+            reach = max(reach, others[passed][1])
+            passed += 1
+        if reach <= start:
+            reach = end
             held.append(Candidate(start, end, kind, *judge(kind, text[start:end], _words_before(text, start))))
     return held
 
@@ -181,12 +189,14 @@ def candidates_near(text: str, base: list[tuple[int, int, str]], around: int = 6
         else:
             stretches.append([a, b])
     found = []
+    ordered = sorted(base)
+    ends = list(accumulate((e for _, e, _ in ordered), max))
     for a, b in stretches:
         while a and not text[a - 1].isspace():  # whole words
             a -= 1
         while b < len(text) and not text[b].isspace():
             b += 1
-        near = [(s - a, e - a, k) for s, e, k in base if s < b and e > a]
+        near = [(s - a, e - a, k) for s, e, k in ordered[bisect_right(ends, a):bisect_left(ordered, (b,))] if e > a]
         found += [Candidate(c.start + a, c.end + a, c.kind, c.votes, c.features) for c in candidates(text[a:b], near)]
     return list({(c.start, c.end): c for c in found}.values())
 

@@ -14,13 +14,14 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +53,12 @@ AROUND_WORDS = set("ad ads advert advertisement advertising sponsor sponsored pr
 #: Elements and words that mark the article itself.
 ARTICLE = {"article", "main"}
 ARTICLE_WORDS = {"main", "article", "content", "post", "entry", "story", "text", "body"}
+KNOWN_WORDS = AROUND_WORDS | ARTICLE_WORDS
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: The host in an address.
+HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+#: A host's wrappers are first merged in up to this many groups, then with one another.
+MERGE_GROUPS = 64
 
 
 @dataclass
@@ -70,17 +77,24 @@ class Node:
 
 
 def signature(name: str, attributes: str) -> str:
-    """The element's name with its class, id and role words, without numbers, such as div.post.content."""
+    """The element's name with its class, id and role words, without numbers, such as div.post.content.
+
+    Many ids are made from a heading or name one passage, so an id counts only if all its
+    words are known ones, and never on a heading.
+    """
     words = []
-    for _, value in ATTRIBUTE.findall(attributes):
-        words += [w.lower() for w in re.split(r"[^a-zA-Z]+", value) if w]
+    for kind, value in ATTRIBUTE.findall(attributes):
+        found = [w.lower() for w in re.split(r"[^a-zA-Z]+", value) if w]
+        if kind.lower() != "id" or (name not in HEADINGS and KNOWN_WORDS.issuperset(found)):
+            words += found
     return ".".join([name, *dict.fromkeys(words)])
 
 
 def parse(page: str) -> Node:
     """The page's block elements as a tree; markup that is broken or cut off ends where it must."""
     root = Node("")
-    stack = [root]
+    stack, names = [root], [""]
+    opened: Counter[str] = Counter()
     for m in TOKEN.finditer(page):
         name = (m["name"] or "").lower()
         if m["text"]:
@@ -90,20 +104,36 @@ def parse(page: str) -> Node:
         elif name not in BLOCKS:
             continue
         elif m["close"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name.split(".")[0] == name), 0)
-            if at:
-                del stack[at:]
+            while opened[name]:
+                stack.pop()
+                ended = names.pop()
+                opened[ended] -= 1
+                if ended == name:
+                    break
         else:
-            while len(stack) > 1 and name in ENDS.get(stack[-1].name.split(".")[0], ()):
+            while name in ENDS.get(names[-1], ()):
                 stack.pop()
+                opened[names.pop()] -= 1
             attributes = m["attributes"] or ""
             node = Node(f"{name}.hidden" if HIDDEN.search(attributes) else signature(name, attributes) if attributes else name)
             stack[-1].parts.append(node)
             if not attributes.endswith("/"):
                 stack.append(node)
+                names.append(name)
+                opened[name] += 1
     return root
 
 
+def elements(root: Node) -> list[Node]:
+    """All elements of a tree, parents before their children. Trees may be nested too deeply for recursion."""
+    found, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        found.append(node)
+        waiting.extend(reversed(node.children))
+    return found
+
+
 def is_around(node: Node, inside: bool) -> bool:
     """Whether an element holds menus, notices, comments and the like; inside: within the article."""
     name, *words = node.name.split(".")
@@ -118,12 +148,14 @@ def is_around(node: Node, inside: bool) -> bool:
 
 def template(page: Node) -> Node:
     """A page as a wrapper: text amounts instead of text, and repeated groups of children folded."""
-    node = Node(page.name, chars=sum(len(p.strip()) for p in page.parts if isinstance(p, str)))
-    node.parts = fold([template(c) for c in page.children])
-    return node
+    made: dict[int, Node] = {}
+    for node in reversed(elements(page)):
+        made[id(node)] = Node(node.name, fold([made.pop(id(c)) for c in node.children], align),
+                              chars=sum(len(p.strip()) for p in node.parts if isinstance(p, str)))
+    return made[id(page)]
 
 
-def fold(children: list[Node], longest: int = 3) -> list[Node]:
+def fold(children: list[Node], meet: Callable[[Node, Node], Node], longest: int = 3) -> list[Node]:
     """Merge groups of up to longest children that follow themselves into one repeated group."""
     for size in range(1, longest + 1):
         out: list[Node] = []
@@ -131,8 +163,7 @@ def fold(children: list[Node], longest: int = 3) -> list[Node]:
             out.append(child)
             while len(out) >= 2 * size and [c.name for c in out[-size:]] == [c.name for c in out[-2 * size:-size]]:
                 for a, b in zip(out[-2 * size:-size], out[-size:], strict=True):
-                    align(a, b)
-                    a.repeated = True
+                    meet(a, b).repeated = True
                 del out[-size:]
         children = out
     return children
@@ -140,80 +171,100 @@ def fold(children: list[Node], longest: int = 3) -> list[Node]:
 
 def align(wrapper: Node, other: Node) -> Node:
     """Extend a wrapper so that it also matches another one of the same element."""
-    wrapper.chars += other.chars
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    ours, theirs = wrapper.children, other.children
-    names, other_names = [c.name for c in ours], [c.name for c in theirs]
-    if names == other_names:
-        for a, b in zip(ours, theirs, strict=True):
-            align(a, b)
-        return wrapper
-    parts: list[Node] = []
-    for kind, a, b, c, d in SequenceMatcher(None, names, other_names, autojunk=False).get_opcodes():
-        if kind == "equal":
-            parts += [align(x, y) for x, y in zip(ours[a:b], theirs[c:d], strict=True)]
+    waiting: deque[tuple[Node, Node]] = deque()
+
+    def meet(ours: Node, theirs: Node) -> Node:
+        """Count two elements as one; their children follow in the order of such calls."""
+        ours.chars += theirs.chars
+        ours.optional |= theirs.optional
+        ours.repeated |= theirs.repeated
+        waiting.append((ours, theirs))
+        return ours
+
+    meet(wrapper, other)
+    while waiting:
+        node, another = waiting.popleft()
+        ours, theirs = node.children, another.children
+        names, other_names = [c.name for c in ours], [c.name for c in theirs]
+        if names == other_names:
+            for a, b in zip(ours, theirs, strict=True):
+                meet(a, b)
             continue
-        for node in ours[a:b] + theirs[c:d]:
-            node.optional = True
-            same = next((p for p in parts if p.name == node.name and p.optional), None)
-            if same:  # the same element at another place: one optional, repeated group
-                align(same, node).repeated = True
-            else:
-                parts.append(node)
-    wrapper.parts = fold(parts)
+        parts: list[Node] = []
+        for kind, a, b, c, d in SequenceMatcher(None, names, other_names, autojunk=False).get_opcodes():
+            if kind == "equal":
+                parts += [meet(x, y) for x, y in zip(ours[a:b], theirs[c:d], strict=True)]
+                continue
+            for child in ours[a:b] + theirs[c:d]:
+                child.optional = True
+                same = next((p for p in parts if p.name == child.name and p.optional), None)
+                if same:  # the same element at another place: one optional, repeated group
+                    meet(same, child).repeated = True
+                else:
+                    parts.append(child)
+        node.parts = fold(parts, meet)
     return wrapper
 
 
-def to_json(node: Node) -> str:
-    def plain(n: Node) -> list:
-        return [n.name, n.optional, n.repeated, n.chars, [plain(c) for c in n.children]]
-
-    return json.dumps(plain(node), separators=(",", ":"))
+def to_json(wrapper: Node) -> str:
+    """The elements, parents first, each with the number of its children."""
+    return json.dumps([[n.name, n.optional, n.repeated, n.chars, len(n.parts)] for n in elements(wrapper)], separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:
-    def build(x: list) -> Node:
-        return Node(x[0], [build(c) for c in x[4]], x[1], x[2], x[3])
-
-    return build(json.loads(text))
+    built: list[Node] = []
+    for name, optional, repeated, chars, count in reversed(json.loads(text)):
+        built.append(Node(name, [built.pop() for _ in range(count)], optional, repeated, chars))
+    return built[0]
 
 
-def expression(node: Node) -> str:
+def expression(wrapper: Node) -> str:
     """The wrapper as a readable regular expression."""
-    inner = " ".join((["#text"] if node.chars else []) + [expression(c) for c in node.children])
-    mark = {(0, 0): "", (1, 0): "?", (0, 1): "+", (1, 1): "*"}[(node.optional, node.repeated)]
-    return f"{node.name}({inner}){mark}" if inner else node.name + mark
+    marks = {(0, 0): "", (1, 0): "?", (0, 1): "+", (1, 1): "*"}
+    texts: dict[int, str] = {}
+    for node in reversed(elements(wrapper)):
+        inner = " ".join((["#text"] if node.chars else []) + [texts.pop(id(c)) for c in node.children])
+        texts[id(node)] = (f"{node.name}({inner})" if inner else node.name) + marks[(node.optional, node.repeated)]
+    return texts[id(wrapper)]
 
 
 def article_path(wrapper: Node) -> list[str]:
     """Names of the elements from the top down to the one that holds the article."""
-    amounts: dict[int, int] = {}
-
-    def amount(node: Node, inside: bool) -> int:
-        inside = inside or node.name.split(".")[0] in ARTICLE
-        total = node.chars + sum(amount(c, inside) for c in node.children if not is_around(c, inside))
-        amounts[id(node)] = total
-        return total
-
-    whole = amount(wrapper, False)
-    marked: list[tuple[int, int, list[str]]] = []
-
-    def seek(node: Node, path: list[str]) -> None:
-        for child in node.children:
-            if is_around(child, False) or not amounts.get(id(child)):
-                continue
-            name, *words = child.name.split(".")
-            here = [*path, child.name]
-            if name in ARTICLE or "main" in words:
-                marked.append((amounts[id(child)], len(here), here))
-            seek(child, here)
+    nodes, parents, insides = [wrapper], [-1], [False]
+    for at, node in enumerate(nodes):  # grows: children follow their parents
+        insides[at] |= node.name.split(".")[0] in ARTICLE
+        found = [c for c in node.children if not is_around(c, insides[at])]
+        nodes += found
+        parents += [at] * len(found)
+        insides += [insides[at]] * len(found)
+    totals = [n.chars for n in nodes]
+    for at in range(len(nodes) - 1, 0, -1):
+        totals[parents[at]] += totals[at]
+    whole = totals[0]
+
+    depths = [0] * len(nodes)
+    marked: list[tuple[int, int, int]] = []
+    for at, node in enumerate(nodes[1:], 1):
+        if depths[parents[at]] < 0 or is_around(node, False) or not totals[at]:
+            depths[at] = -1
+            continue
+        depths[at] = depths[parents[at]] + 1
+        name, *words = node.name.split(".")
+        if name in ARTICLE or "main" in words:
+            marked.append((totals[at], depths[at], at))
+
+    def path_to(at: int) -> list[str]:
+        path = []
+        while at:
+            path.append(nodes[at].name)
+            at = parents[at]
+        return path[::-1]
 
-    seek(wrapper, [])
     if marked:
-        most, _, path = max(marked)
-        if 3 * most >= whole:
-            return path
+        most = max(marked)[:2]
+        if 3 * most[0] >= whole:
+            return max(path_to(m[2]) for m in marked if m[:2] == most)
+    amounts = {id(n): total for n, total in zip(nodes, totals, strict=True)}
     path, node = [], wrapper
     while True:  # down to the last element that still holds nearly all of the text
         child = max((c for c in node.children if not is_around(c, False)), key=lambda c: amounts[id(c)], default=None)
@@ -233,28 +284,26 @@ def article_text(page: Node, path: list[str]) -> str | None:
     if not nodes:
         return None
     blocks: list[str] = []
-
-    def gather(node: Node) -> None:
+    for node in nodes:
         run: list[str] = []
-        for part in node.parts:
+        waiting = [iter(node.parts)]
+        while waiting:
+            part = next(waiting[-1], None)
             if isinstance(part, str):
                 run.append(part)
-            else:
-                blocks.append("".join(run))
-                run = []
-                if not is_around(part, True):
-                    gather(part)
-        blocks.append("".join(run))
-
-    for node in nodes:
-        gather(node)
+                continue
+            blocks.append("".join(run))
+            run = []
+            if part is None:
+                waiting.pop()
+            elif not is_around(part, True):
+                waiting.append(iter(part.parts))
     return " ".join(" ".join(map(html.unescape, blocks)).split())
 
 
-def host_of(url: str | None) -> str:
+def host_of(url: Column) -> Column:
     """The lower-case host of an address, empty without one."""
-    m = re.match(r"(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", url or "")
-    return m[1].lower() if m else ""
+    return F.lower(F.coalesce(F.regexp_extract(url, HOST, 1), F.lit("")))
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -263,9 +312,9 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Node] = {}
         for batch in batches:
-            for address, text in zip(batch.column("url").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for host, text in zip(batch.column("host").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 if text:
-                    host, tree = host_of(address), template(parse(text))
+                    tree = template(parse(text))
                     found[host] = align(found[host], tree) if host in found else tree
         yield pa.RecordBatch.from_pydict({"host": pa.array(list(found), pa.string()),
                                           "wrapper": pa.array(map(to_json, found.values()), pa.string())})
@@ -277,8 +326,9 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
         return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [to_json(first)]})
 
     schema = "host string, wrapper string"
-    return pages.select(F.col(url).alias("url"), F.col(page).alias("text")).mapInArrow(learn, schema) \
-        .groupBy("host").applyInPandas(merge, schema)
+    learnt = pages.select(host_of(F.col(url)).alias("host"), F.col(page).alias("text")).mapInArrow(learn, schema) \
+        .withColumn("part", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+    return learnt.groupBy("host", "part").applyInPandas(merge, schema).groupBy("host").applyInPandas(merge, schema)
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -288,10 +338,11 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", p
     and comments: character references decoded, white space as single spaces, blocks
     joined by a space. Null, empty and unreadable pages give an empty text. A page that
     lacks the element in which its host keeps articles is judged by its own template.
+    Elements may be nested to any depth. Reader comments are known by their class, id or
+    role; where none of these names them, they stay.
     """
     path = F.udf(lambda wrapper: article_path(from_json(wrapper)), "array<string>")
     paths = stored(infer_wrappers(pages, url, page).select("host", path("wrapper").alias("path")), "page-wrappers")
-    host = F.udf(host_of, "string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -306,7 +357,7 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", p
                      pa.array([len(t) for t in texts], pa.int64())], names=["key", "url", "text", "n_chars"])
 
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("text"),
-                        host(F.col(url)).alias("host")).join(paths, "host", "left").drop("host")
+                        host_of(F.col(url)).alias("host")).join(paths, "host", "left").drop("host")
     schema = T.StructType([rows.schema["key"], rows.schema["url"], T.StructField("text", T.StringType()),
                            T.StructField("n_chars", T.LongType())])
     return rows.mapInArrow(extract, schema).withColumnRenamed("key", key).withColumnRenamed("url", url)
