@@ -4,13 +4,16 @@ A passage is a run of lines, so it occurs again exactly where all its pairs of c
 lines do. Every pair in the corpus is counted by a cryptographic digest of its bytes. The
 first copy of each pair stays whole; lines of its other copies go, unless they belong to
 the first copy of another repeated pair. Lines without a word don't end a passage: a pair
-is a line with a word, the next such line, and what is between them.
+is a line with a word, the next such line, and what is between them. Short runs, such as
+the closing braces of program code, are no passages and stay, and so do lines without a
+letter or digit at both ends of a longer run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,9 @@ from pyspark.sql import types as T
 
 from curbside.llm.words import Texts, lines, slices, stored
 
+#: Characters besides white space that a run of repeated lines needs to be removed.
+LEAST_CHARS = 50
+
 
 def line_pairs(texts: Texts) -> tuple[np.ndarray, ...]:
     """Text, numbers of the first and last line in the text, first byte and end byte of every pair, in order."""
@@ -45,7 +51,7 @@ def _find_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the pairs listed beside them; a document keeps the first of each pair it owns."""
+    """Texts without the pairs listed beside them; a document keeps the first of each pair it owns, and short runs."""
     for batch in batches:
         texts, removed = [], []
         for text, hits in zip(batch.column("text").to_pylist(), batch.column("hits").to_pylist(), strict=True):
@@ -56,7 +62,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.add(pair)
             gone -= kept
             if gone:
-                text = "\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone])
+                parts = text.split("\n")
+                for _, run in groupby(enumerate(sorted(gone)), lambda x: x[1] - x[0]):  # numbers without gaps
+                    numbers = [number for _, number in run]
+                    telling = [i for i in numbers if any(map(str.isalnum, parts[i]))] or numbers
+                    if sum(len("".join(parts[i].split())) for i in numbers) < LEAST_CHARS:
+                        gone.difference_update(numbers)
+                    gone -= {i for i in numbers if not telling[0] <= i <= telling[-1]}
+                text = "\n".join([line for i, line in enumerate(parts) if i not in gone])
             texts.append(text)
             removed.append(len(gone))
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
@@ -68,7 +81,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     One copy of each pair of lines stays, in the same document for all pairs that the same
     documents share. Null and empty texts stay as they are, and so do rows whose every line
-    is unique. Rows with equal key and text are copies of one document and lose the same lines.
+    is unique. A run of repeated lines with fewer than LEAST_CHARS characters stays everywhere. Rows with equal key and text are copies of one document and lose the same lines.
     """
     mark = F.xxhash64(F.col(key), F.col(text))
     rows = docs.select(mark.alias("doc"), F.col(text).alias("text"),

@@ -7,7 +7,7 @@ import random
 import re
 import time
 
-from curbside.llm import decontaminate, personal, webtext
+from curbside.llm import decontaminate, linededup, personal, webtext
 
 PLAIN_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PLAIN_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -68,3 +68,12 @@ def test_questions_of_any_length_at_any_place(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = {(r.key, r.item) for r in decontaminate.find_questions(docs, bench).collect()}
     assert found == {(0, 0), (2, 1), (4, 2), (5, 2)}
+
+
+def test_code_keeps_its_closing_lines(spark):
+    texts = [f"def_{n}(a) {{\n  if (a > {n}) {{\n    return {n}\n  }}\n}}\n" for n in range(5)]
+    shared = "A notice that stands below many texts,\nwritten over two lines of some length."
+    docs = spark.createDataFrame([(i, t + (shared if i > 2 else "")) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = [r.text for r in linededup.keep_new_lines(docs).orderBy("doc_id").collect()]
+    assert got[:3] == texts[:3]
+    assert sorted(shared in t for t in got[3:]) == [False, True] and all(t in g for t, g in zip([t.rstrip() for t in texts], got, strict=True))
