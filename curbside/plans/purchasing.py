@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import small_side
 from curbside.sources.tables import TableSet
 
 HEALTH_METRICS = "menu_item_health_metrics array<struct<ingredients: array<string>>>"
@@ -70,3 +71,39 @@ def ingredient_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Portions of every ingredient sold per city and week, to plan purchases."""
     tables = TableSet(spark, tables_dir)
     return portions_sold(tables["order_detail"], tables["order_header"], tables["truck"], tables["menu"])
+
+
+def recommended_items(detail: DataFrame, header: DataFrame, most: int = 10) -> DataFrame:
+    """Up to most items for every member that they never bought but similar buyers did.
+
+    Two items are as similar as the share of members who bought both among those who
+    bought either, to six decimals. Members with the same items are counted together before
+    pairs are written out, and get their recommendations together.
+    """
+    members = header.where("customer_id is not null").select("order_id", "customer_id").distinct()
+    lines = detail.where("menu_item_id is not null").select("order_id", "menu_item_id").distinct()
+    tastes = (members.join(lines, "order_id").groupBy("customer_id")
+              .agg(F.sort_array(F.collect_set("menu_item_id")).alias("items")))
+    kinds = tastes.groupBy("items").agg(F.count("*").alias("n"))
+    pairs = (kinds.select("n", "items", F.explode("items").alias("item"))
+             .select("n", "item", F.explode("items").alias("other"))
+             .groupBy("item", "other").agg(F.sum("n").alias("both")))
+    buyers = pairs.where("item = other").select("item", F.col("both").alias("n"))
+    either = F.col("a.n") + F.col("b.n") - F.col("both")
+    similar = (pairs.where("item <> other").join(buyers.alias("a"), "item")
+               .join(buyers.select(F.col("item").alias("other"), "n").alias("b"), "other")
+               .select("item", "other", F.floor((2_000_000 * F.col("both") + either) / (2 * either)).alias("millionths")))
+    scores = (kinds.select("items", F.explode("items").alias("item")).join(small_side(similar), "item")
+              .where(~F.array_contains("items", F.col("other")))
+              .groupBy("items", "other").agg(F.sum("millionths").alias("score")).where("score > 0"))
+    best = scores.groupBy("items").agg(F.slice(F.array_sort(F.collect_list(
+        F.struct((-F.col("score")).alias("below"), F.col("other").alias("item")))), 1, most).alias("best"))
+    return (tastes.join(best, "items").select("customer_id", F.posexplode("best").alias("at", "x"))
+            .select("customer_id", (F.col("at") + 1).alias("rank"), F.col("x.item").alias("menu_item_id"),
+                    (-F.col("x.below").cast("decimal(31,0)") / 1_000_000).cast("decimal(38,6)").alias("score")))
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten menu items for every loyalty member, by what members with similar purchases bought."""
+    t = TableSet(spark, tables_dir)
+    return recommended_items(t["order_detail"], t["order_header"])

@@ -216,3 +216,54 @@ def freezing_sales_days(spark: SparkSession, tables_dir: str,
     """Per city of a country, dates with sales and a mean temperature at or below freezing."""
     metrics = _metrics(spark, tables_dir, country, None, dt.date(first_year, 1, 1))
     return freezing_days(metrics, country, first_year, limit_f)
+
+
+#: Weather readings that explain sales, and the names of their coefficients.
+SALES_CAUSES = {"avg_temperature_fahrenheit": "sales_per_degree", "avg_precipitation_inches": "sales_per_inch",
+                "max_wind_speed_100m_mph": "sales_per_mph"}
+#: Determinant of the readings' correlations below which they don't determine one fit.
+SINGULAR = 1e-10
+
+
+def sales_effect(metrics: DataFrame) -> DataFrame:
+    """Least squares of daily sales on temperature, rain and wind for every city.
+
+    Variances and covariances are summed on every task's own rows first; the fit is then
+    a closed formula over one row per city, on standardised readings. Cities whose days
+    don't determine one fit have no coefficients.
+    """
+    x = list(SALES_CAUSES)
+    rows = metrics.where(" and ".join(f"{c} is not null" for c in x)).select(
+        "city_name", "country_desc", *[F.col(c).cast("double").alias(c) for c in x],
+        F.coalesce("daily_sales", F.lit(0)).cast("double").alias("sales"))
+    cities = metrics.select("city_name", "country_desc").distinct()
+    pairs = [(0, 1), (0, 2), (1, 2)]
+    sums = rows.groupBy("city_name", "country_desc").agg(
+        F.count("*").alias("days"), F.avg("sales").alias("mean"), F.stddev_pop("sales").alias("spread"),
+        F.min("sales").alias("least"), F.max("sales").alias("most"),
+        *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(x)], *[F.stddev_pop(c).alias(f"spread{i}") for i, c in enumerate(x)],
+        *[F.covar_pop(c, "sales").alias(f"with{i}") for i, c in enumerate(x)],
+        *[F.covar_pop(x[i], x[j]).alias(f"between{i}{j}") for i, j in pairs])
+    scaled = sums.select("*", *[F.try_divide(f"with{i}", f"spread{i}").alias(f"c{i}") for i in range(3)],
+                         *[F.try_divide(f"between{i}{j}", F.col(f"spread{i}") * F.col(f"spread{j}")).alias(f"r{i}{j}") for i, j in pairs])
+    # the inverse of the 3 x 3 matrix of correlations, by its cofactors
+    r01, r02, r12, c0, c1, c2 = (F.col(c) for c in ("r01", "r02", "r12", "c0", "c1", "c2"))
+    size = 1 + 2 * r01 * r02 * r12 - r01 * r01 - r02 * r02 - r12 * r12
+    unit = [(1 - r12 * r12) * c0 + (r02 * r12 - r01) * c1 + (r01 * r12 - r02) * c2,
+            (r02 * r12 - r01) * c0 + (1 - r02 * r02) * c1 + (r01 * r02 - r12) * c2,
+            (r01 * r12 - r02) * c0 + (r01 * r02 - r12) * c1 + (1 - r01 * r01) * c2]
+    fitted = scaled.withColumn("size", F.when((size > SINGULAR) & (F.col("days") > len(x)), size))
+    fitted = fitted.select("*", *[F.try_divide(u / F.col("size"), F.col(f"spread{i}")).alias(name)
+                                  for i, (u, name) in enumerate(zip(unit, SALES_CAUSES.values(), strict=True))])
+    names = list(SALES_CAUSES.values())
+    explained = sum((F.col(name) * F.col(f"with{i}") for i, name in enumerate(names)), F.lit(0.0))
+    level = F.col("mean") - sum((F.col(name) * F.col(f"mean{i}") for i, name in enumerate(names)), F.lit(0.0))
+    same_city = [F.equal_null(cities[c], fitted[c]) for c in ("city_name", "country_desc")]
+    return cities.join(fitted, same_city, "left").select(
+        cities["city_name"], cities["country_desc"], F.coalesce("days", F.lit(0)).alias("days"), level.alias("intercept"), *names,
+        F.when(F.col("least") < F.col("most"), explained / (F.col("spread") * F.col("spread"))).alias("r_squared"))
+
+
+def weather_sales_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far temperature, rain and wind explain the daily sales of every served city."""
+    return sales_effect(daily_city_metrics(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Typed loading of raw inputs, CSV reading with inferred types, and file listings.
+"""Typed loading of raw inputs, and CSV reading with inferred types.
 
 ``load_raw`` turns delivered files into typed tables with the declared schemas:
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
+from curbside.sources.listing import list_files
 from curbside.sources.schemas import RAW_SCHEMAS, text_schema
 from curbside.session import run_folder
 from curbside.sources.tables import read_if_written
@@ -92,17 +93,22 @@ class RawLoad:
             raise KeyError(f"table {name} has not been loaded")
         return self.spark.read.parquet(*[f"{self.root}/{name}/load={i}" for i in loads])
 
+    def new_files(self, table: str, path: str) -> list[str]:
+        """The input's files that no load has taken yet; past ones are only joined."""
+        found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select(F.col("path").alias("file")))
+        past = self.ledger().where(F.col("table_name") == table).select("file")
+        return sorted(r.file for r in found.join(past, "file", "left_anti").collect())
+
     def load(self, inputs: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
         """Load the new files of every input; returns rows read and loaded per table."""
-        done = {(r.table_name, r.file) for r in self.ledger().select("table_name", "file")
-                .collect()}
         delivered = {t: read_delivered(self.spark, p, t, fmt) for t, p in inputs.items()}
         for table, df in delivered.items():
             check_columns(df, table)
         load_id = uuid.uuid4().hex[:12]
         entries = []
         for table, df in delivered.items():
-            new_files = [f for f in df.inputFiles() if (table, f) not in done]
+            new_files = self.new_files(table, inputs[table])
             if not new_files:
                 continue
             fresh = read_delivered(self.spark, new_files, table, fmt)
@@ -139,17 +145,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*names)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per regular file below ``folder``: path, size and modification time.
-
-    Only file metadata is read; the content column of the binary file source is not
-    selected, so no file is opened.
-    """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-            .select("path", F.col("length").cast("bigint").alias("size_bytes"),
-                    F.col("modificationTime").cast("timestamp").alias("modified_at")))
-
-
 def file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the files under a folder with path, size and last modification time."""
     return list_files(spark, tables_dir)

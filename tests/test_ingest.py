@@ -1,10 +1,12 @@
 """Typed loading: CSV with JSON fields, schema checks, failed loads and reruns."""
 
+import os
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from curbside.sources.ingest import RawLoad, SchemaMismatch, list_files, read_csv_inferred
+from curbside.sources.ingest import RawLoad, SchemaMismatch, read_csv_inferred
+from curbside.sources.listing import list_files
 
 MENU_CSV = (
     '1,0,Drinks,House,10,Lemonade,Beverage,Cold,0.5000,3.0000,'
@@ -63,6 +65,19 @@ def test_file_listing_reads_no_content(spark, workdir):
     assert rows["a.txt"] == 5
 
 
+def test_file_listing_has_hidden_and_nested_files(spark, workdir):
+    os.makedirs(f"{workdir}/in/_b/.c")
+    for name in ("x", ".hidden", "_b/_marker", "_b/.c/deep"):
+        (open(f"{workdir}/in/{name}", "w")).write(name)
+    own = {r.path: r for r in spark.read.format("binaryFile").load(f"{workdir}/in/x").collect()}
+    for folder in (f"{workdir}/in", f"file://{workdir}/in/"):
+        rows = {r.path: r for r in list_files(spark, folder).collect()}
+        assert {p.split("/in/")[1]: r.size_bytes for p, r in rows.items()} == {
+            "x": 1, ".hidden": 7, "_b/_marker": 10, "_b/.c/deep": 10}
+        for path, r in own.items():  # named and dated as by Spark's own file sources
+            assert abs(rows[path].modified_at - r.modificationTime).total_seconds() < 1
+
+
 def test_unfit_value_fails_even_without_ansi(spark, data_root, workdir):
     truck = spark.read.parquet(str(data_root / "sf0.001" / "truck.parquet"))
     # A made-up bad year written as text.
