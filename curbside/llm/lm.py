@@ -196,7 +196,6 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", share:
     listed = (F.col("n") != 1) | (F.col("before") < 0) | (F.col("word") < 0)
     pairs = stored(_count(rows, ["before", "word"], lambda texts: _pairs(known.value[0], texts)).where(
         listed | (F.col("deleted") > 0)), "lm-pairs")
-    spark.sparkContext._jvm.System.gc()  # Spark deletes the shuffle files of plans that are no longer in memory
 
     def single(counts_of: np.ndarray, of: int) -> np.ndarray:
         return (counts_of + UNSEEN) / (of + UNSEEN * (kinds + 1))
@@ -289,7 +288,9 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", share:
     def with_joined(column: str, more: str) -> Column:
         return F.sum(F.col(column) + F.col("times") * F.coalesce(more, F.lit(0)))
 
-    return scored.join(table, "word", "left").groupBy("row").agg(
+    # texts have a row of their own (times is 0); what the table doesn't list adds nothing and is not dealt out again
+    found = scored.join(table, "word", "left").where((F.col("times") == 0) | F.col("known").isNotNull())
+    return found.groupBy("row").agg(
         F.max("key").alias(key), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
         with_joined("n_known", "known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         with_joined("base", "more_base").alias("base_score"), with_joined("score", "more_score").alias("score")).drop("row")

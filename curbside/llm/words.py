@@ -42,6 +42,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _powers: dict[str, np.ndarray] = {}
 
+#: Spark deletes the shuffle files of a query when it ends if this is on.
+_DELETES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _power_table(name: str, base: np.uint64, size: int) -> np.ndarray:
     """base ** 0 .. size - 1 modulo 2 ** 64, kept for the next call."""
@@ -162,9 +165,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a result to the shared folder and read it again.
 
     Later steps then survive lost executors without recomputing it, and Spark knows its
-    size. The files stay until the shared folder is cleaned, since the frame returned
-    reads them whenever it is used.
+    size. What was shuffled to make it is deleted at once. The files stay until the shared
+    folder is cleaned, since the frame returned reads them whenever it is used.
     """
     path = f"{shared_folder(df.sparkSession)}/curbside/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_DELETES_SHUFFLES, "false")
+    conf.set(_DELETES_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_DELETES_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
