@@ -7,135 +7,73 @@ into buckets by frequency, and expectation-maximisation learns one weight per bu
 counts of documents that were deleted from the estimates.
 
 Every count covers all training documents, and every word and pair of words counts, however
-rare. Both are counted in stored tables. The most frequent ones, at most SHARE of each, are
-broadcast; all others are joined from the tables, each document's own copy once. What is
-broadcast changes the work, not the scores.
+rare. Texts are taken in slices. Each slice deals the hashes of its distinct words and pairs
+once, as sorted arrays, to parts of the range of hashes. A part adds up what all slices have
+and returns to each the totals in the order in which its hashes came, so that hashes travel
+once and a frequent word costs each slice one entry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from curbside.llm.words import Texts, mix, slices, stored
+from curbside.llm.words import Texts, mix, slices, stored, text_sizes
 
-#: At most so many words, and so many pairs, are broadcast.
-SHARE = 1 << 21
+#: Bytes of the texts in a slice; a longer text is a slice of its own.
+SLICE = 1 << 20
+#: Bytes of text for each part of the range of hashes, which bounds what one task counts.
+PART = 12 << 20
+#: Slices are stored in blocks of so many bytes, since a task reads a block at once.
+BLOCK = 16 << 20
 #: Added to every count, so that unseen words keep a chance.
 UNSEEN = 0.1
 #: One training document in DELETED is left out of the estimates that the weights are learnt on.
 DELETED = 10
-#: Counted words or pairs a task holds before it merges them.
-HELD = 1_500_000
 #: Steps for a factor of two in which ratios of estimates are gathered to learn the weights.
 STEPS = 32
 #: Buckets of contexts, one for each binary digit of a count.
 BUCKETS = 64
 
-#: Hashes have the highest bit, so that as signed numbers they are negative; numbers of broadcast words are not.
-_HASH = np.uint64(1 << 63)
-END = mix(np.array([0xE0D], np.uint64)) | _HASH
+END = mix(np.array([0xE0D], np.uint64))
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words with an end after each text, and each token's text."""
-    hashes = np.insert(texts.word_hashes() | _HASH, texts.first[1:], END[0])
-    return hashes.view(np.int64), np.repeat(np.arange(len(texts.counts)), texts.counts + 1)
-
-
-def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A hash for each pair of word numbers or hashes."""
-    return (mix(mix(before.view(np.uint64)) + word.view(np.uint64)) | _HASH).view(np.int64)
-
-
-def _counted(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows with equal words as one; the last two columns are summed."""
-    *words, n, deleted = columns
-    _, first, at = np.unique(words[0] if len(words) == 1 else pair_keys(*words), return_index=True, return_inverse=True)
-    return *(w[first] for w in words), *(np.bincount(at, c, len(first)).astype(np.int64) for c in (n, deleted))
+class Slice:
+    """The tokens of some texts: all words in lower case (A to Z), and an end after each text.
 
+    keys: sorted hashes of the distinct words (odd) and pairs of words (even). word, before
+    and pair: where in keys each token, the token before it, and the two as a pair are; the
+    end also stands before the first token. text: each token's text.
+    """
 
-def _count(rows: DataFrame, names: list[str], words_of: Callable[[Texts], tuple[np.ndarray, ...]]) -> DataFrame:
-    """Sums over training texts of what words_of finds in rows: its columns, n, and n of the deleted texts.
+    def __init__(self, column: pa.Array):
+        texts = Texts(column, lower=True)
+        hashes = np.insert(texts.word_hashes(), texts.first[1:], END[0])
+        self.text = np.repeat(np.arange(len(texts.counts)), texts.counts + 1)
+        self.sizes = texts.counts + 1
+        before = np.roll(hashes, 1)  # the token before a text's first is an end, in the first text that of the last
+        pairs = mix(mix(before) + hashes)
+        self.keys, at = np.unique(np.concatenate([hashes | np.uint64(1), pairs & ~np.uint64(1)]), return_inverse=True)
+        self.word, self.pair = at[:len(hashes)], at[len(hashes):]
+        self.before = np.roll(self.word, 1)
 
-    words_of returns the named columns and each row's text. What only held-out texts have counts 0.
-    """
+    def times(self, counted: np.ndarray) -> np.ndarray:
+        """How often the texts marked in counted have each key."""
+        chosen = counted[self.text]
+        return np.bincount(np.concatenate([self.word[chosen], self.pair[chosen]]), minlength=len(self.keys))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=[*names, "n", "deleted"])
 
-        held: list[tuple[np.ndarray, ...]] = []
-        for batch in batches:
-            for part in slices(batch, "text"):
-                *words, text = words_of(Texts(part.column("text"), lower=True))
-                held_out, deleted = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("held_out", "deleted"))
-                held.append(_counted(*words, ~held_out, deleted & ~held_out))
-                if sum(len(h[0]) for h in held) > HELD:
-                    held = [_counted(*map(np.concatenate, zip(*held, strict=True)))]
-                    if len(held[0][0]) > HELD // 2:
-                        yield batch_of(held.pop())
-        if held:
-            yield batch_of(_counted(*map(np.concatenate, zip(*held, strict=True))))
-
-    schema = ", ".join(f"{c} long" for c in [*names, "n", "deleted"])
-    return rows.select("text", "held_out", "deleted").mapInArrow(count, schema) \
-        .groupBy(*names).agg(F.sum("n").alias("n"), F.sum("deleted").alias("deleted"))
-
-
-def _least(counts: DataFrame, share: int) -> int:
-    """The least count, from 2, that at most share rows reach."""
-    sizes = counts.where("n > 1").groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count("*").alias("rows")).collect()
-    rows, least = 0, 1 << BUCKETS - 2
-    for size in sorted(sizes, reverse=True):
-        rows += size["rows"]
-        if rows > share:
-            break
-        least = 1 << size["digits"] - 1
-    return least
-
-
-def _arrays(df: DataFrame) -> list[np.ndarray]:
-    """The columns of a bounded table, sorted by the first."""
-    columns = [c.to_numpy() for c in df.toArrow().columns]
-    order = np.argsort(columns[0], kind="stable")
-    return [c[order] for c in columns]
-
-
-def _find(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is in a sorted table, -1 if missing."""
-    if not len(table):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-    return np.where(table[at] == wanted, at, -1)
-
-
-def _pairs(words: np.ndarray, texts: Texts) -> tuple[np.ndarray, ...]:
-    """The context of every token, the token, and its text.
-
-    Words in words, which is sorted, have their number there, others their hash; the
-    context of a text's first token is number len(words).
-    """
-    hashes, text = _tokens(texts)
-    at = _find(words, hashes)
-    word = np.where(at >= 0, at, hashes)
-    before = np.empty_like(word)
-    before[1:] = word[:-1]
-    before[texts.first[:-1] + np.arange(len(texts.counts))] = len(words)
-    return before, word, text
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """values cut into lists at ends."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values))
 
 
-def _repeats(text: np.ndarray, words: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """The distinct words of each text, and how often the text has each."""
-    order = np.lexsort((words, text))
-    text, words = text[order], words[order]
-    first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (words[1:] != words[:-1])])[:len(text)])
-    return (text[first], words[first]), np.diff(np.append(first, len(text)))
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(bool)
 
 
 def bucket(counts: np.ndarray) -> np.ndarray:
@@ -157,140 +95,129 @@ def learn_weights(ratio: np.ndarray, times: np.ndarray, buckets: np.ndarray, rou
     return np.where(total > 0, weights, 0.0)
 
 
-def _with_counts(pairs: DataFrame, rare: DataFrame) -> DataFrame:
-    """pairs with the counts of those of their words that are not broadcast; other counts are undefined."""
-    names = ["before_n", "before_deleted", "word_n", "word_deleted"]
-    hashed = (F.col("before") < 0) | (F.col("word") < 0)
-    found = pairs.where(hashed)
-    for one, other in (("before", "word"), ("word", "before")):  # a broadcast word's place is taken by the other, to deal rows evenly
-        of = rare.select(F.col("key").alias("of"), F.col("n").alias(f"{one}_n"), F.col("deleted").alias(f"{one}_deleted"))
-        found = found.join(of, F.when(F.col(one) < 0, F.col(one)).otherwise(F.col(other)) == F.col("of"), "left").drop("of")
-    return pairs.where(~hashed).select("*", *[F.lit(0).cast("long").alias(c) for c in names]).union(
-        found.select(*pairs.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in names]))
+def _sliced(rows: DataFrame, limit: int) -> DataFrame:
+    """One row per slice: a number, its size in bytes, and lists of the columns of rows."""
+    names = ["key", "text", "held_out", "deleted"]
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", limit):
+                ends = pa.array([0, part.num_rows], pa.int32())
+                size = int(text_sizes(part.column("text")).sum()) + part.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").slice(0, 1), pa.array([size]), *[pa.ListArray.from_arrays(ends, part.column(c)) for c in names]],
+                    names=["slice", "size", *names])
+
+    lists = ", ".join(f"{c} array<{rows.schema[c].dataType.simpleString()}>" for c in names)
+    return rows.mapInArrow(work, f"slice long, size long, {lists}")
+
+
+def _dealt(sliced: DataFrame, parts: int) -> DataFrame:
+    """The keys of every slice in every part, with their counts in training texts and in deleted ones."""
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
-def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", share: int = SHARE) -> DataFrame:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                texts, held_out, deleted = (batch.column(c)[i].values for c in ("text", "held_out", "deleted"))
+                tokens = Slice(texts)
+                training = ~_flags(held_out)
+                ends = np.append(np.searchsorted(tokens.keys, bounds), len(tokens.keys))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(parts, dtype=np.int32)), pa.array(np.full(parts, batch.column("slice")[i].as_py())),
+                     _lists(tokens.keys.view(np.int64), ends), _lists(tokens.times(training).astype(np.int32), ends),
+                     _lists(tokens.times(training & _flags(deleted)).astype(np.int32), ends)],
+                    names=["part", "slice", "keys", "n", "deleted"])
+
+    return sliced.select("slice", "text", "held_out", "deleted").mapInArrow(
+        work, "part int, slice long, keys array<long>, n array<int>, deleted array<int>")
+
+
+def _add_up(part: pa.Table) -> pa.Table:
+    """The counts of all slices for each slice's keys; the first row also has the part's sums over words."""
+    part = part.combine_chunks()
+    lists = {c: part.column(c).combine_chunks() for c in ("keys", "n", "deleted")}
+    keys, at = np.unique(lists["keys"].flatten().to_numpy(), return_inverse=True)
+    n, deleted = (np.bincount(at, lists[c].flatten().to_numpy(), len(keys)).astype(np.int64) for c in ("n", "deleted"))
+    ends = np.cumsum(lists["keys"].value_lengths().to_numpy())
+    word = keys & 1 == 1
+    sums = np.zeros((3, part.num_rows), dtype=np.int64)
+    sums[:, 0] = np.count_nonzero(n[word]), n[word].sum(), deleted[word].sum()
+    return pa.Table.from_arrays([part.column("slice"), part.column("part"), _lists(n[at], ends), _lists(deleted[at], ends),
+                                 *map(pa.array, sums)], names=["slice", "part", "n", "deleted", "kinds", "tokens", "out"])
+
+
+def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_bytes: int = SLICE,
+                part_bytes: int = PART) -> DataFrame:
     """One row per row of docs: key, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are the words in lower case (A to Z) and an end. The model learns from the rows
     whose key's CRC-32 leaves a remainder when divided by ten; the others, and rows without
     a key, are held out. base_score is the log10 probability by word frequency alone, score
     that of the model. Null and empty texts are an end alone. Rows with equal keys are
-    scored each on its own.
+    scored each on its own. slice_bytes and part_bytes change how work is dealt, not the scores.
     """
-    spark = docs.sparkSession
     crc = F.crc32(F.col(key).cast("string"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
                        F.coalesce(crc % 10 == 0, F.lit(True)).alias("held_out"),
                        F.coalesce(F.floor(crc / 10) % DELETED == 0, F.lit(False)).alias("deleted"))
-    counts = stored(_count(rows.where("not held_out"), ["key"], _tokens), "lm-words")
-    total = counts.agg(F.sum("n"), F.count("*"), F.sum("deleted")).first()
-    tokens, kinds, out = (int(x or 0) for x in total)
-    frequent = (F.col("n") >= _least(counts, share)) | (F.col("key") == int(END.view(np.int64)[0]))
-    words, n, deleted = _arrays(counts.where(frequent))
-    rare = counts.where(~frequent)
-    # how often each context occurs: texts for the start of a text, the word's own count for all others
-    end = _find(words, END.view(np.int64))
-    known = spark.sparkContext.broadcast((words, *(np.append(c, c[end] if len(c) else 0) for c in (n, deleted))))
-    # texts take a pair of broadcast words for one seen once; the table lists those seen more often or never, and all other pairs
-    listed = (F.col("n") != 1) | (F.col("before") < 0) | (F.col("word") < 0)
-    pairs = stored(_count(rows, ["before", "word"], lambda texts: _pairs(known.value[0], texts)).where(
-        listed | (F.col("deleted") > 0)), "lm-pairs")
-
-    def single(counts_of: np.ndarray, of: int) -> np.ndarray:
-        return (counts_of + UNSEEN) / (of + UNSEEN * (kinds + 1))
-
-    def columns_of(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """The columns of pairs, with the counts of all words."""
-        c = {name: batch.column(name).to_numpy() for name in batch.schema.names}
-        for name in ("before", "word"):
-            for count, values in zip(("n", "deleted"), known.value[1:], strict=True):
-                c[f"{name}_{count}"] = np.where(c[name] >= 0, values[np.maximum(c[name], 0)], c[f"{name}_{count}"])
-        return c
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            c = columns_of(batch)
-            context = c["before_n"] - c["before_deleted"]
-            c = {name: values[context > 0] for name, values in c.items()}
-            context = context[context > 0]
-            ratio = (c["n"] - c["deleted"]) / context / single(c["word_n"] - c["word_deleted"], tokens - out)
-            step = np.where(ratio > 0, np.rint(STEPS * np.log2(np.maximum(ratio, 1e-300))), -(1 << 20)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                bucket(context), step, c["deleted"], c["deleted"] * ratio)], names=["bucket", "step", "times", "ratio"])
-
-    events = _with_counts(pairs.where("deleted > 0"), rare).mapInArrow(compare, "bucket long, step long, times long, ratio double") \
-        .groupBy("bucket", "step").agg(F.sum("times").alias("times"), (F.sum("ratio") / F.sum("times")).alias("ratio"))
-    buckets, _, times, ratio = _arrays(events)
-    weights = learn_weights(ratio, times, buckets)
-    rest = np.log10(1 - weights)
-
-    def gain(pair_n: np.ndarray, before_n: np.ndarray, word_n: np.ndarray) -> np.ndarray:
-        """What a pair adds to the score of a text that has it."""
-        w = weights[bucket(before_n)]
-        return np.log10(1 + w / (1 - w) * pair_n / np.maximum(before_n, 1) / single(word_n, tokens))
-
-    def gains_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The gain of each pair, less what texts take it for."""
-        for batch in batches:
-            c = columns_of(batch)
-            more = gain(c["n"], c["before_n"], c["word_n"])
-            more -= np.where((c["before"] >= 0) & (c["word"] >= 0), gain(np.ones(1), c["before_n"], c["word_n"]), 0)
-            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(c["before"], c["word"])), pa.array(more)], names=["word", "more_score"])
-
-    least = _least(pairs, share)
-    gains, rare_gains = (_with_counts(pairs.where(listed & which), rare).mapInArrow(gains_of, "word long, more_score double")
-                         for which in (F.col("n") >= least, F.col("n") < least))
-    model = spark.sparkContext.broadcast((np.log10(single(n, tokens)), rest[bucket(known.value[1])], *_arrays(gains)))
-    unseen = float(np.log10(single(np.zeros(1), max(tokens, 1))[0]))
+    sliced = stored(_sliced(rows, slice_bytes), "lm-texts", BLOCK)
+    parts = int(sliced.agg(F.sum("size")).first()[0] or 0) // part_bytes + 1
+    counts = stored(_dealt(sliced, parts).groupBy("part").applyInArrow(
+        _add_up, "slice long, part int, n array<long>, deleted array<long>, kinds long, tokens long, out long"), "lm-counts")
+    kinds, tokens, out = (int(x or 0) for x in counts.agg(F.sum("kinds"), F.sum("tokens"), F.sum("out")).first())
+
+    def single(n: np.ndarray, of: int) -> np.ndarray:
+        return (n + UNSEEN) / (of + UNSEEN * (kinds + 1))
+
+    def estimate(texts: pa.Table, found: pa.Table) -> pa.Table:
+        """Each text's sums, and for every token its context's bucket and the estimate with context over that without."""
+        columns = {c: texts.column(c).combine_chunks().flatten() for c in ("key", "text", "held_out", "deleted")}
+        found = found.sort_by("part")
+        tokens_of = Slice(columns["text"])
+        n, deleted = (found.column(c).combine_chunks().flatten().to_numpy() for c in ("n", "deleted"))
+        ends = np.cumsum(tokens_of.sizes)
+
+        def compared(n: np.ndarray, of: int) -> tuple[np.ndarray, np.ndarray]:
+            context = n[tokens_of.before]
+            return (np.where(context > 0, bucket(context), -1).astype(np.int8),
+                    (n[tokens_of.pair] / np.maximum(context, 1) / single(n[tokens_of.word], of)).astype(np.float32))
+
+        of_word = n[tokens_of.word]
+        learnt_on = (_flags(columns["deleted"]) & ~_flags(columns["held_out"]))[tokens_of.text]
+        learnt_ends = np.cumsum(np.bincount(tokens_of.text, learnt_on, len(ends)))
+        return pa.Table.from_arrays(
+            [columns["key"], columns["held_out"], pa.array(tokens_of.sizes),
+             pa.array(np.bincount(tokens_of.text, of_word > 0, len(ends)).astype(np.int64)),
+             pa.array(np.bincount(tokens_of.text, np.log10(single(of_word, tokens)), len(ends))),
+             *[_lists(c, ends) for c in compared(n, tokens)],
+             *[_lists(c[learnt_on], learnt_ends) for c in compared(n - deleted, tokens - out)]],
+            names=["key", "held_out", "n_tokens", "n_known", "base", "buckets", "ratios", "learn_buckets", "learn_ratios"])
+
+    key_type = rows.schema["key"].dataType.simpleString()
+    estimates = stored(sliced.select("slice", "key", "text", "held_out", "deleted").groupBy("slice").cogroup(
+        counts.select("slice", "part", "n", "deleted").groupBy("slice")).applyInArrow(
+        estimate, f"key {key_type}, held_out boolean, n_tokens long, n_known long, base double, buckets array<tinyint>, "
+                  "ratios array<float>, learn_buckets array<tinyint>, learn_ratios array<float>"), "lm-estimates")
+
+    event = F.explode(F.arrays_zip("learn_buckets", "learn_ratios")).alias("e")
+    ratio = F.col("e.learn_ratios").cast("double")
+    events = estimates.where(F.size("learn_buckets") > 0).select(event).where("e.learn_buckets >= 0").groupBy(
+        F.col("e.learn_buckets").cast("int").alias("bucket"), F.when(ratio > 0, F.round(STEPS * F.log2(ratio))).alias("step")).agg(
+        F.count("*").alias("times"), F.avg(ratio).alias("ratio")).toPandas()
+    weights = np.append(learn_weights(*(events[c].to_numpy() for c in ("ratio", "times", "bucket"))), 0.0)  # the last for unseen contexts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles, rests, frequent_pairs, more = model.value
         for batch in batches:
-            for part in slices(batch, "text"):
-                texts = Texts(part.column("text"), lower=True)
-                before, word, of = _pairs(known.value[0], texts)
-                rows_in = len(texts.counts)
-                found = word >= 0
-                base = np.full(len(word), unseen)
-                base[found] = singles[word[found]] if len(singles) else unseen
-                chance = base + np.where(before >= 0, rests[np.maximum(before, 0)], 0)
-                numbered = found & (before >= 0)
-                chance[numbered] += gain(np.ones(1), known.value[1][before[numbered]], known.value[1][word[numbered]])
-                both = pair_keys(before, word)
-                at = _find(frequent_pairs, both)
-                chance[at >= 0] += more[at[at >= 0]]
-                row = part.column("row").to_numpy()
-                joined, times = _repeats(np.concatenate([of[~found], of[at < 0]]), np.concatenate([word[~found], both[at < 0]]))
-                none = np.zeros(len(times))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate([row, row[joined[0]]])),
-                    pa.concat_arrays([part.column("key"), pa.nulls(len(times), part.column("key").type)]),
-                    pa.array(np.concatenate([mix(row.astype(np.uint64)).view(np.int64), joined[1]])),
-                    pa.array(np.concatenate([np.zeros(rows_in, np.int64), times])),
-                    pa.array(np.concatenate([texts.counts + 1, none.astype(np.int64)])),
-                    pa.array(np.concatenate([np.bincount(of, found & (len(singles) > 0), rows_in).astype(np.int64), none.astype(np.int64)])),
-                    pa.array(np.concatenate([np.bincount(of, base, rows_in), none])),
-                    pa.array(np.concatenate([np.bincount(of, chance, rows_in), none])),
-                    pa.concat_arrays([part.column("held_out"), pa.nulls(len(times), pa.bool_())])], names=schema.names)
-
-    schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["key"], *[
-        T.StructField(c, kind) for c, kind in (
-            ("word", T.LongType()), ("times", T.LongType()), ("n_tokens", T.LongType()), ("n_known", T.LongType()),
-            ("base", T.DoubleType()), ("score", T.DoubleType()), ("held_out", T.BooleanType()))]])
-    scored = rows.select("row", "key", "text", "held_out").mapInArrow(score, schema)
-    more_base = F.log10((F.col("n") + UNSEEN) / (tokens + UNSEEN * (kinds + 1))) - unseen
-    of_context = F.element_at(F.array(*[F.lit(float(x)) for x in rest]), F.length(F.bin("n")))
-    table = rare.select(F.col("key").alias("word"), more_base.alias("more_base"), (more_base + of_context).alias("more_score"),
-                        F.lit(1).alias("known")).union(
-        rare_gains.select("word", F.lit(0.0), "more_score", F.lit(0)))
-
-    def with_joined(column: str, more: str) -> Column:
-        return F.sum(F.col(column) + F.col("times") * F.coalesce(more, F.lit(0)))
-
-    # texts have a row of their own (times is 0); what the table doesn't list adds nothing and is not dealt out again
-    found = scored.join(table, "word", "left").where((F.col("times") == 0) | F.col("known").isNotNull())
-    return found.groupBy("row").agg(
-        F.max("key").alias(key), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        with_joined("n_known", "known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        with_joined("base", "more_base").alias("base_score"), with_joined("score", "more_score").alias("score")).drop("row")
+            of = np.repeat(np.arange(batch.num_rows), batch.column("n_tokens").to_numpy())
+            w = weights[batch.column("buckets").flatten().to_numpy()]
+            gain = np.log10(1 - w + w * batch.column("ratios").flatten().to_numpy())
+            base = batch.column("base").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in ("key", "held_out", "n_tokens", "n_known")], pa.array(np.full(batch.num_rows, tokens)),
+                 pa.array(base), pa.array(base + np.bincount(of, gain, batch.num_rows))],
+                names=["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return estimates.select("key", "held_out", "n_tokens", "n_known", "base", "buckets", "ratios").mapInArrow(
+        score, f"key {key_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    ).withColumnRenamed("key", key)

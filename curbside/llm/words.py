@@ -161,19 +161,20 @@ def shared_folder(spark: SparkSession) -> str:
     return shared_root(spark)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, block: int = 128 << 20) -> DataFrame:
     """Write a result to the shared folder and read it again.
 
     Later steps then survive lost executors without recomputing it, and Spark knows its
     size. What was shuffled to make it is deleted at once. The files stay until the shared
-    folder is cleaned, since the frame returned reads them whenever it is used.
+    folder is cleaned, since the frame returned reads them whenever it is used. block: bytes
+    of a row group, which a task reads at once.
     """
     path = f"{shared_folder(df.sparkSession)}/curbside/{label}-{uuid.uuid4().hex[:12]}"
     conf = df.sparkSession.conf
     before = conf.get(_DELETES_SHUFFLES, "false")
     conf.set(_DELETES_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("parquet.block.size", block).parquet(path)
     finally:
         conf.set(_DELETES_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -92,13 +92,45 @@ def test_language_model_predicts_held_out_texts_better(spark):
     assert sum(r.score for r in got) > 0.7 * sum(r.base_score for r in got)
 
 
-def test_language_model_counts_every_pair_whatever_is_broadcast(spark):
-    docs = [prose(i % 40, 30) + f" w{i % 90} " + prose(i, 10) for i in range(300)]
-    few, all_ = (rows_by_id(lm.score_texts(frame(spark, docs), share=share)) for share in (3, 1 << 21))
-    assert any(abs(r.score - r.base_score) > 1 for r in few.values())
-    for i, row in all_.items():
-        assert few[i].score == pytest.approx(row.score)
-        assert (few[i].n_known, few[i].base_score) == (row.n_known, pytest.approx(row.base_score))
+def plain_scores(docs):
+    """Deleted interpolation, token by token."""
+    def pairs(text):
+        words = [*lowered(text), None]
+        return list(zip([None, *words], words, strict=False))
+
+    crc = [zlib.crc32(str(i).encode()) for i in range(len(docs))]
+    training = [i for i, c in enumerate(crc) if c % 10]
+    deleted = [i for i in training if crc[i] // 10 % lm.DELETED == 0]
+
+    def estimates(chosen, kinds=None):
+        both = Counter(p for i in chosen for p in pairs(docs[i]))
+        single = Counter()
+        for (_, word), n in both.items():
+            single[word] += n
+        kinds = kinds or len(single)
+        chance = {w: (single[w] + 0.1) / (single.total() + 0.1 * (kinds + 1)) for text in docs for _, w in pairs(text)}
+        return both, single, chance, kinds
+
+    both, single, chance, kinds = estimates(training)
+    rest_both, rest, rest_chance, _ = estimates([i for i in training if i not in deleted], kinds)
+    events = [(rest_both[p] / rest[p[0]] / rest_chance[p[1]], 1, rest[p[0]].bit_length() - 1)
+              for i in deleted for p in pairs(docs[i]) if rest[p[0]]]
+    weights = lm.learn_weights(*map(np.array, zip(*events, strict=True)))
+    scores = []
+    for text in docs:
+        score = 0
+        for p in pairs(text):
+            w = weights[single[p[0]].bit_length() - 1] if single[p[0]] else 0
+            score += np.log10(w * both[p] / max(single[p[0]], 1) + (1 - w) * chance[p[1]])
+        scores.append(score)
+    return scores
+
+
+@pytest.mark.parametrize("slice_bytes, part_bytes", [(300, 2000), (lm.SLICE, lm.PART)])
+def test_language_model_matches_plain_scores(spark, slice_bytes, part_bytes):
+    docs = [prose(i % 40, 30) + f" w{i % 90} " + prose(i, 10) for i in range(300)] + ["", prose(5, 400)]
+    got = rows_by_id(lm.score_texts(frame(spark, docs), slice_bytes=slice_bytes, part_bytes=part_bytes))
+    assert [got[i].score for i in range(len(docs))] == pytest.approx(plain_scores(docs), rel=1e-4)
 
 
 @pytest.mark.parametrize("size", [2, 5])
