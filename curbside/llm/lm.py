@@ -8,8 +8,8 @@ counts of documents that were deleted from the estimates.
 
 Every count covers all training documents, and every word and pair of words counts, however
 rare. Texts are taken in slices. Each slice deals the hashes of its distinct words and pairs
-once, as sorted arrays, to parts of the range of hashes. A part adds up what all slices have
-and returns to each the totals in the order in which its hashes came, so that hashes travel
+once, as packed sorted arrays, to parts of the range of hashes. A part adds up what all slices
+have and returns to each the totals in the order in which its hashes came, so that hashes travel
 once and a frequent word costs each slice one entry.
 """
 
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from curbside.llm.words import Texts, mix, slices, stored, text_sizes
 #: Bytes of the texts in a slice; a longer text is a slice of its own.
 SLICE = 1 << 20
 #: Bytes of text for each part of the range of hashes, which bounds what one task counts.
-PART = 12 << 20
+PART = 8 << 20
 #: Slices are stored in blocks of so many bytes, since a task reads a block at once.
 BLOCK = 16 << 20
 #: Added to every count, so that unseen words keep a chance.
@@ -39,6 +40,9 @@ STEPS = 32
 #: Buckets of contexts, one for each binary digit of a count.
 BUCKETS = 64
 
+#: What the texts of a slice are used for.
+HELD_OUT, DELETED_FROM_ESTIMATES, LEARNT_FROM = range(3)
+
 END = mix(np.array([0xE0D], np.uint64))
 
 
@@ -61,19 +65,17 @@ class Slice:
         self.word, self.pair = at[:len(hashes)], at[len(hashes):]
         self.before = np.roll(self.word, 1)
 
-    def times(self, counted: np.ndarray) -> np.ndarray:
-        """How often the texts marked in counted have each key."""
-        chosen = counted[self.text]
-        return np.bincount(np.concatenate([self.word[chosen], self.pair[chosen]]), minlength=len(self.keys))
+    def times(self) -> np.ndarray:
+        """How often the texts have each key."""
+        return np.bincount(np.concatenate([self.word, self.pair]), minlength=len(self.keys))
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """values cut into lists at ends."""
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values))
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values), codec="zstd", asbytes=True)
 
 
-def _flags(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).astype(bool)
+def _unpacked(packed: bytes, size: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, codec="zstd"), dtype=kind)
 
 
 def bucket(counts: np.ndarray) -> np.ndarray:
@@ -96,55 +98,57 @@ def learn_weights(ratio: np.ndarray, times: np.ndarray, buckets: np.ndarray, rou
 
 
 def _sliced(rows: DataFrame, limit: int) -> DataFrame:
-    """One row per slice: a number, its size in bytes, and lists of the columns of rows."""
-    names = ["key", "text", "held_out", "deleted"]
+    """One row per slice: a number, its use, its size in bytes, and lists of keys and texts."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", limit):
-                ends = pa.array([0, part.num_rows], pa.int32())
-                size = int(text_sizes(part.column("text")).sum()) + part.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row").slice(0, 1), pa.array([size]), *[pa.ListArray.from_arrays(ends, part.column(c)) for c in names]],
-                    names=["slice", "size", *names])
+            for use in (HELD_OUT, DELETED_FROM_ESTIMATES, LEARNT_FROM):
+                for part in slices(batch.filter(pc.equal(batch.column("use"), use)), "text", limit):
+                    ends = pa.array([0, part.num_rows], pa.int32())
+                    size = int(text_sizes(part.column("text")).sum()) + part.num_rows
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("row").slice(0, 1), pa.array([use], pa.int32()), pa.array([size]),
+                         *[pa.ListArray.from_arrays(ends, part.column(c)) for c in ("key", "text")]],
+                        names=["slice", "use", "size", "key", "text"])
 
-    lists = ", ".join(f"{c} array<{rows.schema[c].dataType.simpleString()}>" for c in names)
-    return rows.mapInArrow(work, f"slice long, size long, {lists}")
+    return rows.mapInArrow(work, f"slice long, use int, size long, key array<{rows.schema['key'].dataType.simpleString()}>, text array<string>")
 
 
 def _dealt(sliced: DataFrame, parts: int) -> DataFrame:
-    """The keys of every slice in every part, with their counts in training texts and in deleted ones."""
+    """The keys of every slice in every part, as differences, and how often the slice has each."""
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                texts, held_out, deleted = (batch.column(c)[i].values for c in ("text", "held_out", "deleted"))
-                tokens = Slice(texts)
-                training = ~_flags(held_out)
-                ends = np.append(np.searchsorted(tokens.keys, bounds), len(tokens.keys))
+            for number, use, texts in zip(*(batch.column(c) for c in ("slice", "use", "text")), strict=True):
+                tokens = Slice(texts.values)
+                cuts = np.searchsorted(tokens.keys, bounds)
+                keys, times = np.split(tokens.keys, cuts), np.split(tokens.times().astype(np.int32), cuts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(parts, dtype=np.int32)), pa.array(np.full(parts, batch.column("slice")[i].as_py())),
-                     _lists(tokens.keys.view(np.int64), ends), _lists(tokens.times(training).astype(np.int32), ends),
-                     _lists(tokens.times(training & _flags(deleted)).astype(np.int32), ends)],
-                    names=["part", "slice", "keys", "n", "deleted"])
+                    [pa.array(np.arange(parts, dtype=np.int32)), pa.array([number.as_py()] * parts, pa.int64()), pa.array([use.as_py()] * parts, pa.int32()),
+                     pa.array([len(k) for k in keys], pa.int32()), pa.array([_packed(np.diff(k, prepend=np.uint64(0))) for k in keys], pa.binary()),
+                     pa.array([_packed(t) for t in times], pa.binary())],
+                    names=["part", "slice", "use", "size", "keys", "n"])
 
-    return sliced.select("slice", "text", "held_out", "deleted").mapInArrow(
-        work, "part int, slice long, keys array<long>, n array<int>, deleted array<int>")
+    return sliced.select("slice", "use", "text").mapInArrow(work, "part int, slice long, use int, size int, keys binary, n binary")
 
 
 def _add_up(part: pa.Table) -> pa.Table:
-    """The counts of all slices for each slice's keys; the first row also has the part's sums over words."""
-    part = part.combine_chunks()
-    lists = {c: part.column(c).combine_chunks() for c in ("keys", "n", "deleted")}
-    keys, at = np.unique(lists["keys"].flatten().to_numpy(), return_inverse=True)
-    n, deleted = (np.bincount(at, lists[c].flatten().to_numpy(), len(keys)).astype(np.int64) for c in ("n", "deleted"))
-    ends = np.cumsum(lists["keys"].value_lengths().to_numpy())
-    word = keys & 1 == 1
+    """The counts of all training slices for each slice's keys; the first row also has the part's sums over words."""
+    sizes = part.column("size").to_numpy()
+    keys = np.concatenate([np.cumsum(_unpacked(k.as_py(), n, np.uint64), dtype=np.uint64)
+                           for k, n in zip(part.column("keys"), sizes, strict=True)])
+    times = np.concatenate([_unpacked(t.as_py(), n, np.int32) for t, n in zip(part.column("n"), sizes, strict=True)])
+    use = np.repeat(part.column("use").to_numpy(), sizes)
+    keys, at = np.unique(keys, return_inverse=True)
+    n, deleted = (np.bincount(at, times * chosen, len(keys)).astype(np.int64) for chosen in (use != HELD_OUT, use == DELETED_FROM_ESTIMATES))
+    word = keys & np.uint64(1) == 1
     sums = np.zeros((3, part.num_rows), dtype=np.int64)
     sums[:, 0] = np.count_nonzero(n[word]), n[word].sum(), deleted[word].sum()
-    return pa.Table.from_arrays([part.column("slice"), part.column("part"), _lists(n[at], ends), _lists(deleted[at], ends),
-                                 *map(pa.array, sums)], names=["slice", "part", "n", "deleted", "kinds", "tokens", "out"])
+    cuts = np.cumsum(sizes)[:-1]
+    totals = [pa.array([_packed(c) for c in np.split(counts[at], cuts)], pa.binary()) for counts in (n, deleted)]
+    return pa.Table.from_arrays([*[part.column(c) for c in ("slice", "part", "size")], *totals, *map(pa.array, sums)],
+                                names=["slice", "part", "size", "n", "deleted", "kinds", "tokens", "out"])
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_bytes: int = SLICE,
@@ -159,64 +163,71 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_
     """
     crc = F.crc32(F.col(key).cast("string"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"),
-                       F.coalesce(crc % 10 == 0, F.lit(True)).alias("held_out"),
-                       F.coalesce(F.floor(crc / 10) % DELETED == 0, F.lit(False)).alias("deleted"))
+                       F.when(crc % 10 == 0, HELD_OUT).when(F.floor(crc / 10) % DELETED == 0, DELETED_FROM_ESTIMATES)
+                       .when(crc.isNotNull(), LEARNT_FROM).otherwise(HELD_OUT).alias("use"))
     sliced = stored(_sliced(rows, slice_bytes), "lm-texts", BLOCK)
     parts = int(sliced.agg(F.sum("size")).first()[0] or 0) // part_bytes + 1
     counts = stored(_dealt(sliced, parts).groupBy("part").applyInArrow(
-        _add_up, "slice long, part int, n array<long>, deleted array<long>, kinds long, tokens long, out long"), "lm-counts")
+        _add_up, "slice long, part int, size int, n binary, deleted binary, kinds long, tokens long, out long"), "lm-counts")
     kinds, tokens, out = (int(x or 0) for x in counts.agg(F.sum("kinds"), F.sum("tokens"), F.sum("out")).first())
 
     def single(n: np.ndarray, of: int) -> np.ndarray:
         return (n + UNSEEN) / (of + UNSEEN * (kinds + 1))
 
     def estimate(texts: pa.Table, found: pa.Table) -> pa.Table:
-        """Each text's sums, and for every token its context's bucket and the estimate with context over that without."""
-        columns = {c: texts.column(c).combine_chunks().flatten() for c in ("key", "text", "held_out", "deleted")}
+        """Sums for each text of a slice, and for every token its context's bucket and the estimate with context over that without."""
+        use = texts.column("use")[0].as_py()
+        tokens_of = Slice(texts.column("text")[0].values)
         found = found.sort_by("part")
-        tokens_of = Slice(columns["text"])
-        n, deleted = (found.column(c).combine_chunks().flatten().to_numpy() for c in ("n", "deleted"))
-        ends = np.cumsum(tokens_of.sizes)
+        n, deleted = (np.concatenate([_unpacked(c.as_py(), size.as_py(), np.int64) for c, size in zip(found.column(name), found.column("size"), strict=True)])
+                      for name in ("n", "deleted"))
 
-        def compared(n: np.ndarray, of: int) -> tuple[np.ndarray, np.ndarray]:
+        def compared(n: np.ndarray, of: int) -> list[pa.Array]:
             context = n[tokens_of.before]
-            return (np.where(context > 0, bucket(context), -1).astype(np.int8),
-                    (n[tokens_of.pair] / np.maximum(context, 1) / single(n[tokens_of.word], of)).astype(np.float32))
+            ratio = n[tokens_of.pair] / np.maximum(context, 1) / single(n[tokens_of.word], of)
+            return [pa.array([_packed(c)], pa.binary()) for c in (np.where(context > 0, bucket(context), -1).astype(np.int8), ratio.astype(np.float32))]
 
         of_word = n[tokens_of.word]
-        learnt_on = (_flags(columns["deleted"]) & ~_flags(columns["held_out"]))[tokens_of.text]
-        learnt_ends = np.cumsum(np.bincount(tokens_of.text, learnt_on, len(ends)))
+        sums = [np.bincount(tokens_of.text, c, len(tokens_of.sizes)) for c in (of_word > 0, np.log10(single(of_word, tokens)))]
+        learnt = compared(n - deleted, tokens - out) if use == DELETED_FROM_ESTIMATES else [pa.nulls(1, pa.binary())] * 2
         return pa.Table.from_arrays(
-            [columns["key"], columns["held_out"], pa.array(tokens_of.sizes),
-             pa.array(np.bincount(tokens_of.text, of_word > 0, len(ends)).astype(np.int64)),
-             pa.array(np.bincount(tokens_of.text, np.log10(single(of_word, tokens)), len(ends))),
-             *[_lists(c, ends) for c in compared(n, tokens)],
-             *[_lists(c[learnt_on], learnt_ends) for c in compared(n - deleted, tokens - out)]],
+            [texts.column("key"), pa.array([use == HELD_OUT]), *[pa.array([c]) for c in (tokens_of.sizes, sums[0].astype(np.int64), sums[1])],
+             *compared(n, tokens), *learnt],
             names=["key", "held_out", "n_tokens", "n_known", "base", "buckets", "ratios", "learn_buckets", "learn_ratios"])
 
     key_type = rows.schema["key"].dataType.simpleString()
-    estimates = stored(sliced.select("slice", "key", "text", "held_out", "deleted").groupBy("slice").cogroup(
-        counts.select("slice", "part", "n", "deleted").groupBy("slice")).applyInArrow(
-        estimate, f"key {key_type}, held_out boolean, n_tokens long, n_known long, base double, buckets array<tinyint>, "
-                  "ratios array<float>, learn_buckets array<tinyint>, learn_ratios array<float>"), "lm-estimates")
-
-    event = F.explode(F.arrays_zip("learn_buckets", "learn_ratios")).alias("e")
-    ratio = F.col("e.learn_ratios").cast("double")
-    events = estimates.where(F.size("learn_buckets") > 0).select(event).where("e.learn_buckets >= 0").groupBy(
-        F.col("e.learn_buckets").cast("int").alias("bucket"), F.when(ratio > 0, F.round(STEPS * F.log2(ratio))).alias("step")).agg(
-        F.count("*").alias("times"), F.avg(ratio).alias("ratio")).toPandas()
+    estimates = stored(sliced.select("slice", "use", "key", "text").groupBy("slice").cogroup(
+        counts.select("slice", "part", "size", "n", "deleted").groupBy("slice")).applyInArrow(
+        estimate, f"key array<{key_type}>, held_out boolean, n_tokens array<long>, n_known array<long>, base array<double>, "
+                  "buckets binary, ratios binary, learn_buckets binary, learn_ratios binary"), "lm-estimates")
+
+    def events_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sizes, buckets, ratios in zip(*batch.columns, strict=True):
+                size = int(sizes.values.to_numpy().sum())
+                buckets, ratios = _unpacked(buckets.as_py(), size, np.int8), _unpacked(ratios.as_py(), size, np.float32).astype(float)
+                buckets, ratios = buckets[buckets >= 0], ratios[buckets >= 0]
+                step = np.where(ratios > 0, np.rint(STEPS * np.log2(np.maximum(ratios, 1e-300))), -(1 << 20)).astype(np.int64)
+                kinds, at, times = np.unique(np.stack([buckets.astype(np.int64), step]), axis=1, return_inverse=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*kinds, times, np.bincount(at.ravel(), ratios, len(times)))],
+                                                 names=["bucket", "step", "times", "ratio"])
+
+    events = estimates.where("learn_buckets is not null").select("n_tokens", "learn_buckets", "learn_ratios").mapInArrow(
+        events_of, "bucket long, step long, times long, ratio double").groupBy("bucket", "step").agg(
+        F.sum("times").alias("times"), (F.sum("ratio") / F.sum("times")).alias("ratio")).toPandas()
     weights = np.append(learn_weights(*(events[c].to_numpy() for c in ("ratio", "times", "bucket"))), 0.0)  # the last for unseen contexts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of = np.repeat(np.arange(batch.num_rows), batch.column("n_tokens").to_numpy())
-            w = weights[batch.column("buckets").flatten().to_numpy()]
-            gain = np.log10(1 - w + w * batch.column("ratios").flatten().to_numpy())
-            base = batch.column("base").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("key", "held_out", "n_tokens", "n_known")], pa.array(np.full(batch.num_rows, tokens)),
-                 pa.array(base), pa.array(base + np.bincount(of, gain, batch.num_rows))],
-                names=["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            for i in range(batch.num_rows):
+                keys, sizes, known, base = (batch.column(c)[i].values for c in ("key", "n_tokens", "n_known", "base"))
+                texts, lengths, base = len(keys), sizes.to_numpy(), base.to_numpy()
+                buckets, ratios = (_unpacked(batch.column(c)[i].as_py(), int(lengths.sum()), kind) for c, kind in (("buckets", np.int8), ("ratios", np.float32)))
+                w = weights[buckets]
+                gain = np.bincount(np.repeat(np.arange(texts), lengths), np.log10(1 - w + w * ratios), texts)
+                yield pa.RecordBatch.from_arrays(
+                    [keys, pa.array([batch.column("held_out")[i].as_py()] * texts), sizes, known, pa.array(np.full(texts, tokens)), pa.array(base), pa.array(base + gain)],
+                    names=["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return estimates.select("key", "held_out", "n_tokens", "n_known", "base", "buckets", "ratios").mapInArrow(
         score, f"key {key_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
