@@ -35,8 +35,8 @@ BLOCK = 16 << 20
 UNSEEN = 0.1
 #: One training document in DELETED is left out of the estimates that the weights are learnt on.
 DELETED = 10
-#: Steps for a factor of two in which ratios of estimates are gathered to learn the weights.
-STEPS = 32
+#: Steps for a factor of two in which ratios of estimates are kept, and the step that stands for 0.
+FINE, NONE = 512, -(1 << 15)
 #: Buckets of contexts, one for each binary digit of a count.
 BUCKETS = 64
 
@@ -78,6 +78,27 @@ def _unpacked(packed: bytes, size: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, codec="zstd"), dtype=kind)
 
 
+def _packed_texts(texts: pa.Array) -> bytes:
+    sink = pa.BufferOutputStream()
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked_texts(packed: bytes) -> pa.Array:
+    return pa.ipc.open_stream(packed).read_next_batch().column("text")
+
+
+def _steps(ratios: np.ndarray) -> np.ndarray:
+    """Ratios as whole steps on a logarithmic scale, to 0.1 %; NONE for 0."""
+    return np.where(ratios > 0, np.clip(np.rint(FINE * np.log2(np.maximum(ratios, 1e-300))), NONE + 1, -NONE - 1), NONE).astype(np.int16)
+
+
+def _ratios(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps > NONE, np.exp2(steps / FINE), 0.0)
+
+
 def bucket(counts: np.ndarray) -> np.ndarray:
     """Contexts seen 1, 2 to 3, 4 to 7, ... times share a weight."""
     return np.log2(np.maximum(counts, 1)).astype(np.int64)
@@ -98,20 +119,20 @@ def learn_weights(ratio: np.ndarray, times: np.ndarray, buckets: np.ndarray, rou
 
 
 def _sliced(rows: DataFrame, limit: int) -> DataFrame:
-    """One row per slice: a number, its use, its size in bytes, and lists of keys and texts."""
+    """One row per slice: a number, its use, its size in bytes, its keys and its texts, packed."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for use in (HELD_OUT, DELETED_FROM_ESTIMATES, LEARNT_FROM):
                 for part in slices(batch.filter(pc.equal(batch.column("use"), use)), "text", limit):
-                    ends = pa.array([0, part.num_rows], pa.int32())
                     size = int(text_sizes(part.column("text")).sum()) + part.num_rows
                     yield pa.RecordBatch.from_arrays(
                         [part.column("row").slice(0, 1), pa.array([use], pa.int32()), pa.array([size]),
-                         *[pa.ListArray.from_arrays(ends, part.column(c)) for c in ("key", "text")]],
+                         pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("key")),
+                         pa.array([_packed_texts(part.column("text"))], pa.binary())],
                         names=["slice", "use", "size", "key", "text"])
 
-    return rows.mapInArrow(work, f"slice long, use int, size long, key array<{rows.schema['key'].dataType.simpleString()}>, text array<string>")
+    return rows.mapInArrow(work, f"slice long, use int, size long, key array<{rows.schema['key'].dataType.simpleString()}>, text binary")
 
 
 def _dealt(sliced: DataFrame, parts: int) -> DataFrame:
@@ -121,7 +142,7 @@ def _dealt(sliced: DataFrame, parts: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, use, texts in zip(*(batch.column(c) for c in ("slice", "use", "text")), strict=True):
-                tokens = Slice(texts.values)
+                tokens = Slice(_unpacked_texts(texts.as_py()))
                 cuts = np.searchsorted(tokens.keys, bounds)
                 keys, times = np.split(tokens.keys, cuts), np.split(tokens.times().astype(np.int32), cuts)
                 yield pa.RecordBatch.from_arrays(
@@ -177,7 +198,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_
     def estimate(texts: pa.Table, found: pa.Table) -> pa.Table:
         """Sums for each text of a slice, and for every token its context's bucket and the estimate with context over that without."""
         use = texts.column("use")[0].as_py()
-        tokens_of = Slice(texts.column("text")[0].values)
+        tokens_of = Slice(_unpacked_texts(texts.column("text")[0].as_py()))
         found = found.sort_by("part")
         n, deleted = (np.concatenate([_unpacked(c.as_py(), size.as_py(), np.int64) for c, size in zip(found.column(name), found.column("size"), strict=True)])
                       for name in ("n", "deleted"))
@@ -185,7 +206,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_
         def compared(n: np.ndarray, of: int) -> list[pa.Array]:
             context = n[tokens_of.before]
             ratio = n[tokens_of.pair] / np.maximum(context, 1) / single(n[tokens_of.word], of)
-            return [pa.array([_packed(c)], pa.binary()) for c in (np.where(context > 0, bucket(context), -1).astype(np.int8), ratio.astype(np.float32))]
+            return [pa.array([_packed(c)], pa.binary()) for c in (np.where(context > 0, bucket(context), -1).astype(np.int8), _steps(ratio))]
 
         of_word = n[tokens_of.word]
         sums = [np.bincount(tokens_of.text, c, len(tokens_of.sizes)) for c in (of_word > 0, np.log10(single(of_word, tokens)))]
@@ -203,28 +224,25 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", slice_
 
     def events_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sizes, buckets, ratios in zip(*batch.columns, strict=True):
+            for sizes, buckets, steps in zip(*batch.columns, strict=True):
                 size = int(sizes.values.to_numpy().sum())
-                buckets, ratios = _unpacked(buckets.as_py(), size, np.int8), _unpacked(ratios.as_py(), size, np.float32).astype(float)
-                buckets, ratios = buckets[buckets >= 0], ratios[buckets >= 0]
-                step = np.where(ratios > 0, np.rint(STEPS * np.log2(np.maximum(ratios, 1e-300))), -(1 << 20)).astype(np.int64)
-                kinds, at, times = np.unique(np.stack([buckets.astype(np.int64), step]), axis=1, return_inverse=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*kinds, times, np.bincount(at.ravel(), ratios, len(times)))],
-                                                 names=["bucket", "step", "times", "ratio"])
+                buckets, steps = _unpacked(buckets.as_py(), size, np.int8), _unpacked(steps.as_py(), size, np.int16)
+                known = buckets >= 0
+                kinds, times = np.unique((buckets[known].astype(np.int64) << 16) + steps[known] - NONE, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kinds >> 16, (kinds & 0xFFFF) + NONE, times)], names=["bucket", "step", "times"])
 
     events = estimates.where("learn_buckets is not null").select("n_tokens", "learn_buckets", "learn_ratios").mapInArrow(
-        events_of, "bucket long, step long, times long, ratio double").groupBy("bucket", "step").agg(
-        F.sum("times").alias("times"), (F.sum("ratio") / F.sum("times")).alias("ratio")).toPandas()
-    weights = np.append(learn_weights(*(events[c].to_numpy() for c in ("ratio", "times", "bucket"))), 0.0)  # the last for unseen contexts
+        events_of, "bucket long, step long, times long").groupBy("bucket", "step").agg(F.sum("times").alias("times")).toPandas()
+    weights = np.append(learn_weights(_ratios(events["step"].to_numpy()), events["times"].to_numpy(), events["bucket"].to_numpy()), 0.0)  # the last for unseen contexts
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 keys, sizes, known, base = (batch.column(c)[i].values for c in ("key", "n_tokens", "n_known", "base"))
                 texts, lengths, base = len(keys), sizes.to_numpy(), base.to_numpy()
-                buckets, ratios = (_unpacked(batch.column(c)[i].as_py(), int(lengths.sum()), kind) for c, kind in (("buckets", np.int8), ("ratios", np.float32)))
+                buckets, steps = (_unpacked(batch.column(c)[i].as_py(), int(lengths.sum()), kind) for c, kind in (("buckets", np.int8), ("ratios", np.int16)))
                 w = weights[buckets]
-                gain = np.bincount(np.repeat(np.arange(texts), lengths), np.log10(1 - w + w * ratios), texts)
+                gain = np.bincount(np.repeat(np.arange(texts), lengths), np.log10(1 - w + w * _ratios(steps)), texts)
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array([batch.column("held_out")[i].as_py()] * texts), sizes, known, pa.array(np.full(texts, tokens)), pa.array(base), pa.array(base + gain)],
                     names=["key", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
