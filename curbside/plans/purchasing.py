@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import small_side
+from curbside.operators.joins import distinct_by, small_side
 from curbside.sources.tables import TableSet
 
 HEALTH_METRICS = "menu_item_health_metrics array<struct<ingredients: array<string>>>"
@@ -55,9 +55,8 @@ def portions_sold(detail: DataFrame, header: DataFrame, truck: DataFrame, menu:
 
     Units are summed per item first; ingredients multiply only those sums, not the lines.
     """
-    headers = header.select("order_id", "truck_id", "order_ts").repartition("order_id").dropDuplicates()
-    lines = (detail.select("order_detail_id", "order_id", "menu_item_id", "quantity")
-             .repartition("order_id").dropDuplicates())
+    headers = distinct_by(header.select("order_id", "truck_id", "order_ts"), "order_id")
+    lines = distinct_by(detail.select("order_detail_id", "order_id", "menu_item_id", "quantity"), "order_id")
     cities = truck.select("truck_id", "country", F.col("primary_city").alias("city"))
     units = (lines.join(headers, "order_id").join(cities, "truck_id")
              .groupBy(F.date_trunc("week", "order_ts").cast("date").alias("week"), "country", "city",

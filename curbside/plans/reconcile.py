@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import distinct_by
 from curbside.session import run_folder
 from curbside.sources.tables import TableSet
 
@@ -21,13 +22,11 @@ def reconciled(header: DataFrame, detail: DataFrame) -> DataFrame:
 
     Both sides are dealt by order once; dropping copies, summing and joining reuse that.
     """
-    lines = (detail.select("order_detail_id", "order_id", "price").repartition("order_id")
-             .dropDuplicates().groupBy("order_id").agg(F.sum("price").alias("lines_amount"),
-                                                       F.lit(True).alias("has_lines")))
+    lines = (distinct_by(detail.select("order_detail_id", "order_id", "price"), "order_id")
+             .groupBy("order_id").agg(F.sum("price").alias("lines_amount"), F.lit(True).alias("has_lines")))
     expected = F.col("order_amount") + _amount("order_tax_amount") - _amount("order_discount_amount")
-    headers = (header.select("order_id", "order_amount", "order_tax_amount", "order_discount_amount",
-                             "order_total")
-               .repartition("order_id").dropDuplicates()
+    headers = (distinct_by(header.select("order_id", "order_amount", "order_tax_amount", "order_discount_amount",
+                                         "order_total"), "order_id")
                .select("order_id", "order_amount", expected.alias("expected_total"), "order_total",
                        F.lit(True).alias("has_header")))
     status = (F.when(F.col("has_header").isNull(), "missing_header")

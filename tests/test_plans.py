@@ -53,3 +53,8 @@ def test_member_join_exchanges_can_be_split(spark, data_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     member_exchanges = [line for line in plan.split("\n") if "hashpartitioning(_mk" in line]
     assert member_exchanges and all("ENSURE_REQUIREMENTS" in line for line in member_exchanges)
+
+
+def test_distinct_order_lines_keep_their_number_of_partitions(spark, data_root):
+    plan = plan_of(weather.freezing_sales_days(spark, str(data_root / "sf0.001")))
+    assert plan.count("REPARTITION_BY_NUM") == 2 and "REPARTITION_BY_COL" not in plan
