@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import distinct_by, small_side
+from curbside.operators.joins import DIMENSION_ROW_LIMIT, distinct_by, small_side
 from curbside.sources.tables import TableSet
 
 HEALTH_METRICS = "menu_item_health_metrics array<struct<ingredients: array<string>>>"
@@ -72,12 +76,61 @@ def ingredient_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portions_sold(tables["order_detail"], tables["order_header"], tables["truck"], tables["menu"])
 
 
-def recommended_items(detail: DataFrame, header: DataFrame, most: int = 10) -> DataFrame:
+BEST = "customer_id long, rank int, menu_item_id long, millionths long"
+#: Members whose scores a task holds at once.
+MEMBERS_AT_ONCE = 1000
+
+
+def best_unbought(batches: Iterator[pa.RecordBatch], similar: pa.Table, most: int) -> Iterator[pa.RecordBatch]:
+    """The best items that each member of the batches (customer_id, items) has not bought.
+
+    Similarities are whole millionths, so their sums are exact. Items are in order, so a
+    stable sort leaves ties to the smaller one.
+    """
+    item, other, millionths = (similar.column(c).to_numpy() for c in ("item", "other", "millionths"))
+    menu = np.union1d(item, other)
+    table = np.zeros((len(menu), len(menu)))
+    table[np.searchsorted(menu, item), np.searchsorted(menu, other)] = millionths
+    for batch in batches:
+        for start in range(0, batch.num_rows if len(menu) else 0, MEMBERS_AT_ONCE):
+            part = batch.slice(start, MEMBERS_AT_ONCE)
+            items = part.column("items")
+            member = np.repeat(np.arange(part.num_rows), items.value_lengths().to_numpy(zero_copy_only=False))
+            bought = items.flatten().to_numpy(zero_copy_only=False)
+            at = np.minimum(np.searchsorted(menu, bought), len(menu) - 1)
+            known = menu[at] == bought
+            owned = np.zeros((part.num_rows, len(menu)))
+            owned[member[known], at[known]] = 1
+            scores = np.where(owned > 0, 0, owned @ table)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :most]
+            found = np.take_along_axis(scores, best, axis=1)
+            row, rank = np.nonzero(found > 0)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("customer_id").take(pa.array(row)), pa.array(rank + 1, pa.int32()),
+                 pa.array(menu[best[row, rank]], pa.int64()), pa.array(found[row, rank].astype("int64"))],
+                names=["customer_id", "rank", "menu_item_id", "millionths"])
+
+
+def best_by_joins(tastes: DataFrame, similar: DataFrame, most: int) -> DataFrame:
+    """The same for menus whose similarities are too many for every task to hold."""
+    scores = (tastes.select("customer_id", "items", F.explode("items").alias("item")).join(similar, "item")
+              .where(~F.array_contains("items", F.col("other")))
+              .groupBy("customer_id", "other").agg(F.sum("millionths").alias("score")).where("score > 0"))
+    best = scores.groupBy("customer_id").agg(F.slice(F.array_sort(F.collect_list(
+        F.struct((-F.col("score")).alias("below"), F.col("other").alias("item")))), 1, most).alias("best"))
+    return (best.select("customer_id", F.posexplode("best").alias("at", "x"))
+            .select("customer_id", (F.col("at") + 1).alias("rank"), F.col("x.item").alias("menu_item_id"),
+                    (-F.col("x.below")).alias("millionths")))
+
+
+def recommended_items(detail: DataFrame, header: DataFrame, most: int = 10,
+                      most_pairs: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Up to most items for every member that they never bought but similar buyers did.
 
     Two items are as similar as the share of members who bought both among those who
     bought either, to six decimals. Members with the same items are counted together before
-    pairs are written out, and get their recommendations together.
+    pairs are written out. Up to most_pairs similarities go to every task, which then scores
+    its own members without writing out a row per member and item.
     """
     members = header.where("customer_id is not null").select("order_id", "customer_id").distinct()
     lines = detail.where("menu_item_id is not null").select("order_id", "menu_item_id").distinct()
@@ -92,14 +145,13 @@ def recommended_items(detail: DataFrame, header: DataFrame, most: int = 10) -> D
     similar = (pairs.where("item <> other").join(buyers.alias("a"), "item")
                .join(buyers.select(F.col("item").alias("other"), "n").alias("b"), "other")
                .select("item", "other", F.floor((2_000_000 * F.col("both") + either) / (2 * either)).alias("millionths")))
-    scores = (kinds.select("items", F.explode("items").alias("item")).join(small_side(similar), "item")
-              .where(~F.array_contains("items", F.col("other")))
-              .groupBy("items", "other").agg(F.sum("millionths").alias("score")).where("score > 0"))
-    best = scores.groupBy("items").agg(F.slice(F.array_sort(F.collect_list(
-        F.struct((-F.col("score")).alias("below"), F.col("other").alias("item")))), 1, most).alias("best"))
-    return (tastes.join(best, "items").select("customer_id", F.posexplode("best").alias("at", "x"))
-            .select("customer_id", (F.col("at") + 1).alias("rank"), F.col("x.item").alias("menu_item_id"),
-                    (-F.col("x.below").cast("decimal(31,0)") / 1_000_000).cast("decimal(38,6)").alias("score")))
+    table = similar.limit(most_pairs + 1).toArrow()
+    if table.num_rows <= most_pairs:
+        best = tastes.mapInArrow(lambda batches: best_unbought(batches, table, most), BEST)
+    else:
+        best = best_by_joins(tastes, similar, most)
+    return best.select("customer_id", "rank", "menu_item_id",
+                       (F.col("millionths").cast("decimal(31,0)") / 1_000_000).cast("decimal(38,6)").alias("score"))
 
 
 def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

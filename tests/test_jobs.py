@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from curbside.operators.registry import ModelRegistry
-from curbside.plans import churn, forecast, masking, monitoring, orders, quality, shifts, usage, weather
+from curbside.plans import churn, forecast, masking, monitoring, orders, purchasing, quality, shifts, usage, weather
 from curbside.plans.quality import Suite, evaluate, failing
 from curbside.sources.tables import TableSet, read_if_written
 
@@ -319,3 +319,13 @@ def test_only_a_missing_path_is_an_empty_table(spark, workdir):
         file.write("not a table")
     with pytest.raises(Exception, match="(?i)footer|parquet"):
         read_if_written(spark, f"{workdir}/broken.parquet").count()
+
+
+def test_recommendations_are_the_same_for_menus_of_any_size(spark):
+    bought = {1: [1, 2, 3], 2: [1, 2], 3: [2, 3, 4], 4: [1, 4, 5], 5: [5], 6: [9], 7: [1, 2], 8: []}
+    header = spark.createDataFrame([(m, m) for m in bought] + [(99, None)], "order_id long, customer_id long")
+    detail = spark.createDataFrame([(m, i) for m, items in bought.items() for i in items] + [(99, 2), (8, None)],
+                                   "order_id long, menu_item_id long")
+    small, large = (sorted(map(tuple, purchasing.recommended_items(detail, header, 2, pairs).collect())) for pairs in (1000, 0))
+    assert small == large
+    assert [r[:3] for r in small if r[0] in (5, 6, 8)] == [(5, 1, 4), (5, 2, 1)]

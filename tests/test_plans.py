@@ -2,7 +2,7 @@
 
 import pytest
 
-from curbside.plans import orders, quality, shifts, usage, weather
+from curbside.plans import orders, purchasing, quality, shifts, usage, weather
 
 JOBS = [orders.orders_harmonized, orders.orders_analytics, orders.loyalty_metrics,
         orders.daily_sales_gap_filled, weather.daily_weather, weather.daily_city_metrics,
@@ -58,3 +58,8 @@ def test_member_join_exchanges_can_be_split(spark, data_root):
 def test_distinct_order_lines_keep_their_number_of_partitions(spark, data_root):
     plan = plan_of(weather.freezing_sales_days(spark, str(data_root / "sf0.001")))
     assert plan.count("REPARTITION_BY_NUM") == 2 and "REPARTITION_BY_COL" not in plan
+
+
+def test_recommendations_write_no_row_per_member_and_item(spark, data_root):
+    plan = plan_of(purchasing.item_recommendations(spark, str(data_root / "sf0.001")))
+    assert "MapInArrow" in plan and "Generate" not in plan
