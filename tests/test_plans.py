@@ -3,6 +3,7 @@
 import pytest
 
 from curbside.plans import orders, purchasing, quality, shifts, usage, weather
+from curbside.streaming.orders_refresh import SILVER_COLUMNS, OrdersRefresh, default_dimensions
 
 JOBS = [orders.orders_harmonized, orders.orders_analytics, orders.loyalty_metrics,
         orders.daily_sales_gap_filled, weather.daily_weather, weather.daily_city_metrics,
@@ -63,3 +64,15 @@ def test_distinct_order_lines_keep_their_number_of_partitions(spark, data_root):
 def test_recommendations_write_no_row_per_member_and_item(spark, data_root):
     plan = plan_of(purchasing.item_recommendations(spark, str(data_root / "sf0.001")))
     assert "MapInArrow" in plan and "Generate" not in plan
+
+
+def test_gold_lines_move_before_trucks_and_menu_widen_them(spark, data_root, workdir):
+    src = str(data_root / "sf0.001")
+    lines = orders.lines_with_headers(spark.read.parquet(f"{src}/order_detail.parquet"),
+                                      spark.read.parquet(f"{src}/order_header.parquet")).select(*SILVER_COLUMNS)
+    gold = OrdersRefresh(spark, workdir, default_dimensions(src)).enrich(lines)
+    plan = plan_of(gold).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    top, = [i for i, line in enumerate(plan) if "Exchange rangepartitioning" in line]
+    end = next(i for i in range(top + 1, len(plan)) if depth[i] <= depth[top])
+    assert "e_mail" in (moved := "".join(plan[top:end])) and "truck_brand_name" not in moved and "franchisee" not in moved
