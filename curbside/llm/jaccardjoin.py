@@ -34,6 +34,9 @@ COUNTER_BITS = 20
 #: 64-bit words that hold the parities of a suffix's parts.
 PARTS = 2
 
+#: Texts are taken together up to this many bytes; a worker's arrays are about thirty times as large.
+TEXT_BYTES = 256 << 10
+
 #: Bits of the map that keeps most texts out of the last join.
 FILTER_BITS = 1 << 23
 
@@ -51,7 +54,7 @@ def shingle_ranks(docs: DataFrame, size: int, lower: bool) -> np.ndarray:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 hashes, _ = shingle_sets(Texts(part.column("text"), lower), size)
                 times += np.bincount(_counter(hashes), minlength=len(times))
         used = np.flatnonzero(times)
@@ -87,7 +90,7 @@ def _described(docs: DataFrame, size: int, percent: int, lower: bool) -> DataFra
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 hashes, begin = shingle_sets(Texts(part.column("text"), lower), size)
                 n = np.diff(begin)
                 full = np.flatnonzero(n)
@@ -134,7 +137,7 @@ def _sets(docs: DataFrame, size: int, lower: bool) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 hashes, begin = shingle_sets(Texts(part.column("text"), lower), size)
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(
                     pa.array(begin.astype(np.int32)), pa.array(hashes.view(np.int64)))], names=["node", "shingles"])
