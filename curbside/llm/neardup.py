@@ -11,9 +11,11 @@ sets; links make components.
 A bucket can hold very many nodes, so its pairs are never listed. Each node meets one
 leader per bucket, a different one in each band. Bands are taken in turns, and nodes that
 are in one component already don't meet again, so a large group of copies costs a few pairs
-a node. Where a bucket still holds several components afterwards, the nodes outside its
-largest one meet every node with which they share enough of their rarest shingles to be
-similar, so no link of theirs is left out.
+a node. Where a bucket still holds several components afterwards, its nodes are compared
+with a core, the shingles that most of them have. Nodes close to the core are similar for
+certain. Others are similar only to nodes that differ from the core in the same way, or that
+belong to another core, and meet those with which they share enough rare shingles. So no
+link is left out, and copies of one text that are just too different never meet in pairs.
 """
 
 from __future__ import annotations
@@ -44,6 +46,10 @@ WHOLE = 16
 MARGIN = 4.5
 #: Ratio between the bounds of a class of set sizes.
 CLASS = 1.04
+#: Width of a class of excesses, for each shingle of a node.
+TIER = 8
+#: Nodes of a home that are compared with its core in one task, about.
+HOME_PART = 100
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) | np.uint64(1)
 
@@ -173,33 +179,80 @@ def _size_class(n: Column) -> Column:
     return F.floor(F.log(n) / F.log(F.lit(CLASS)))
 
 
-def _across(sets: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
-    """Every pair a, b of nodes with different labels that can be similar enough, where one at least is a stray.
+def _sharing(rows: DataFrame, percent: int) -> DataFrame:
+    """Every pair a, b of one place that differs in label and side and can be similar enough, where one at least is a stray.
 
-    sets: doc and shingles; places: doc, label and stray. Nodes that must share k of their
-    shingles share one of the first size - k + 1 in any common order. With rare shingles
-    first, nodes of a large group meet only where they share what the group doesn't.
+    rows: doc, place, label, side, stray, n (the size of the set), excess and items. Two nodes are similar
+    enough when they have at least (excess + excess) / 2 (100 + percent) items in common. Nodes that must share k items
+    share one of the first size - k + 1 in any common order. With rare items first, few nodes meet.
     """
-    percent = round(100 * similarity)
-    each = sets.join(places, "doc").select("doc", "label", "stray", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
-    known = each.join(shared, "shingle").groupBy("doc", "label", "stray", "n").agg(
-        F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("shared"))
-    # the size of the other node, in narrow classes, tells how many shingles both must share
-    classed = known.withColumn("own", _size_class(F.col("n"))).withColumn("other", F.explode(F.sequence(
+    about = ["doc", "place", "label", "side", "stray", "n", "excess"]
+    each = rows.select(*about, F.explode("items").alias("item"))
+    shared = each.groupBy("place", "item").agg(F.count("*").alias("times"), F.min("side").alias("low"), F.max("side").alias("high")) \
+        .where("low < high").select("place", "item", "times")
+    known = each.join(shared, ["place", "item"]).groupBy(*about).agg(F.sort_array(F.collect_list(F.struct("times", "item"))).alias("shared"))
+    # the size and excess of the other node, in narrow classes, tell how many items both must share
+    kind = F.struct(_size_class(F.col("n")).alias("size"), F.floor(F.col("excess") / (TIER * F.col("n"))).alias("tier"))
+    least = rows.groupBy("place", kind.alias("other")).agg(
+        F.min("excess").alias("least"), F.min(F.when(F.col("stray"), F.col("excess"))).alias("least_stray")).withColumn("size", F.col("other.size"))
+    classed = known.withColumn("own", kind).withColumn("size", F.explode(F.sequence(
         _size_class(F.greatest(F.floor(F.col("n") * percent / 100), F.lit(1))), _size_class(F.ceil(F.col("n") * 100 / percent)))))
-    least = F.greatest(F.floor(F.pow(F.lit(CLASS), F.col("other"))), F.floor(F.col("n") * percent / 100))
-    needed = F.ceil(percent * (F.col("n") + least) / (100 + percent) - 1e-6)
-    first = F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
-    keys = stored(classed.select("doc", "label", "stray", "own", "other", F.explode(F.slice("shared", F.lit(1), first)).alias("at"))
-                  .select("doc", "label", "stray", "own", "other", "at.shingle"), "neardup-prefixes")
-    strays = keys.where("stray").select("shingle", F.col("doc").alias("stray_doc"), F.col("label").alias("stray_label"),
-                                        F.col("own").alias("other"), F.col("other").alias("own"))
+    # what is no stray only looks for strays
+    needed = F.ceil((F.col("excess") + F.when(F.col("stray"), F.col("least")).otherwise(F.col("least_stray"))) / (2 * (100 + percent)) - 1e-6)
+    first = F.greatest(F.size("shared") - F.greatest(needed, F.lit(1)) + 1, F.lit(0)).cast("int")
+    found = ["place", "item", "own", "other"]
+    keys = stored(classed.join(least, ["place", "size"]).where("stray or least_stray is not null").select(
+        "doc", "place", "label", "side", "stray", "own", "other", F.explode(F.slice("shared", F.lit(1), first)).alias("at"))
+        .select("doc", "label", "side", "stray", "place", "at.item", "own", "other"), "neardup-prefixes")
+    strays = keys.where("stray").select("place", "item", F.col("own").alias("other"), F.col("other").alias("own"),
+                                        *[F.col(c).alias(f"stray_{c}") for c in ("doc", "label", "side")])
     # two strays find each other from both sides; one is enough
-    return keys.join(strays, ["shingle", "own", "other"]).where("label != stray_label and (not stray or doc < stray_doc)").select(
+    return keys.join(strays, found).where("label != stray_label and side != stray_side and (not stray or doc < stray_doc)").select(
         F.least("doc", "stray_doc").alias("a"), F.greatest("doc", "stray_doc").alias("b")).distinct()
 
 
+def _across(sets: DataFrame, places: DataFrame, similarity: float, side: str = "label") -> DataFrame:
+    """Every pair a, b of nodes with different labels and sides that can be similar enough, where one at least is a stray.
+
+    sets: doc and shingles; places: doc, label, stray and the column side. Shingles found on one side only don't count.
+    """
+    percent = round(100 * similarity)
+    n = F.size("shingles").cast("long")
+    return _sharing(sets.join(places, "doc").select("doc", F.lit(0).alias("place"), "label", F.col(side).alias("side"), "stray", n.alias("n"),
+                                                    (2 * percent * n).alias("excess"), F.col("shingles").alias("items")), percent)
+
+
+def _centred(sets: DataFrame, homes: DataFrame, similarity: float) -> DataFrame:
+    """How each node differs from the core of its home, the shingles that more than half of the home's nodes have.
+
+    homes: doc and home. Returns doc, home, n, items (the shingles that only one of node and core has) and excess.
+    Two nodes never differ in more shingles than both differ from the core, so they are similar enough
+    if their excesses add up to 0 or less. Otherwise they must share some of their differences.
+    """
+    percent = round(100 * similarity)
+    members = homes.groupBy("home").agg(F.count("*").alias("members"))
+    part = F.floor(F.col("members") / HOME_PART)
+    # a core is repeated for each part of a large home, so that no task gets all of its nodes
+    cores = sets.join(homes, "doc").select("home", F.explode("shingles").alias("shingle")).groupBy("home", "shingle").agg(
+        F.count("*").alias("times")).join(members, "home").where("2 * times > members").groupBy("home", "members").agg(
+        F.collect_list("shingle").alias("core")).select("home", "core", F.explode(F.sequence(F.lit(0), part)).alias("part"))
+    rows = sets.join(homes.join(members, "home").select("doc", "home", F.pmod("doc", part + 1).alias("part")), "doc").join(
+        cores, ["home", "part"], "left").withColumn("core", F.coalesce("core", F.array().cast("array<long>")))
+    return rows.select("doc", "home", F.size("shingles").cast("long").alias("n"), F.concat(
+        F.array_except("shingles", "core"), F.array_except("core", "shingles")).alias("items")).withColumn(
+        "excess", (100 + percent) * F.size("items") - (100 - percent) * F.col("n"))
+
+
+def _around(centred: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Every pair a, b of nodes of one home with different labels that can be similar enough, but for pairs whose excesses cancel out."""
+    placed = centred.join(labels, F.col("doc") == F.col("node")).drop("node")
+    largest = placed.groupBy("home", "label").agg(F.count("*").alias("members")).groupBy("home").agg(
+        F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("parts")).where("parts > 1").select("home", "top.label")
+    return _sharing(placed.join(largest.withColumnRenamed("label", "largest"), "home").select(
+        "doc", F.col("home").alias("place"), "label", F.col("label").alias("side"), (F.col("label") != F.col("largest")).alias("stray"),
+        "n", "excess", "items"), round(100 * similarity))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
                     similarity: float = 0.8, lower: bool = True) -> DataFrame:
     """One row per document: doc, key, n_shingles, component_id and kept.
@@ -240,13 +293,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         met.append(pairs)
         labels = relabelled(labels, _confirmed(_promising(pairs, nodes, similarity), sets, similarity))
 
-    # links between members of one bucket that no leader showed
+    # links between members of one bucket that no leader showed; a node's home is the largest component it meets
     parts = labelled().groupBy("band", "bucket", "label").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("band", "bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts")) \
-        .where("parts > 1").select("band", "bucket", F.col("top.label").alias("largest"))
-    places = stored(labelled().join(largest, ["band", "bucket"]).groupBy("doc", "label").agg(
-        F.max(F.col("label") != F.col("largest")).alias("stray")), "neardup-mixed")
-    further = _across(sets, places, similarity).join(reduce(DataFrame.union, met), ["a", "b"], "left_anti")
+    largest = parts.groupBy("band", "bucket").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
+    places = stored(labelled().join(largest, ["band", "bucket"]).groupBy("doc").agg(
+        F.max(F.col("label") != F.col("top.label")).alias("stray"), F.max("top").alias("top")).select(
+        "doc", "stray", F.col("top.label").alias("home")), "neardup-mixed")
+    centred = stored(_centred(sets, places.select("doc", "home"), similarity), "neardup-centred")
+    # whatever is linked with any node by its excess is linked with the node of the least
+    nearest = centred.groupBy("home").agg(F.min(F.struct("excess", "doc")).alias("least"))
+    labels = relabelled(labels, centred.join(nearest, "home").where("excess + least.excess <= 0 and doc != least.doc").select(
+        F.col("doc").alias("a"), F.col("least.doc").alias("b")))
+    apart = places.join(labels, F.col("doc") == F.col("node")).drop("node")
+    further = stored(_around(centred, labels, similarity).union(_across(sets, apart, similarity, "home")).join(
+        reduce(DataFrame.union, met), ["a", "b"], "left_anti"), "neardup-pairs")
     labels = relabelled(labels, _confirmed(_promising(further, nodes, similarity), sets, similarity))
 
     placed = described.groupBy("doc").agg(F.max("key").alias("key"), F.max("n").alias("n_shingles")).join(

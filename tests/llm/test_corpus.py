@@ -178,6 +178,31 @@ def test_links_across_components_are_all_candidates(spark):
     assert similar and similar <= found
 
 
+def test_copies_just_too_different_do_not_meet_in_pairs(spark, monkeypatch):
+    rnd = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    values = []
+    for _ in range(300):  # made-up copies of one text, about half of them changed too much to be linked
+        copy = list(words)
+        for at in rnd.sample(range(150), rnd.randint(0, 30)):
+            copy[at] = f"new{rnd.random()}"
+        values.append(" ".join(copy))
+    sets = [set(zip(v.split(), v.split()[1:])) for v in values]
+    group = list(range(len(values)))
+    for i in range(len(values)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    met = []
+    promising = neardup._promising
+    monkeypatch.setattr(neardup, "_promising", lambda pairs, *rest: met.append(pairs.count()) or promising(pairs, *rest))
+    got = rows_by_id(neardup.near_duplicates(frame(spark, values), size=2))
+    assert [got[i].component_id for i in range(len(values))] == group
+    assert 50 < len(set(group)) < 250
+    assert met[-1] < len(values)
+
+
 def test_personal_data(spark):
     values = [None, "", "write é a.b@c.example.org or x@y now", "at 10.0.0.255 not 10.0.0.256", "4111 1111 1111 1111 and 4111 1111 1111 1112",
               "+1 (222) 333-4444, +12", "1" * 5000 + ".1.1.1"]
