@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.graph import relabelled
@@ -126,23 +126,30 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, further: Column) ->
         F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    a, b = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")) for end in ("a", "b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(a, "a").join(b, "b").where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+def alike(texts_a: pa.Array, texts_b: pa.Array, size: int, percent: int, lower: bool) -> np.ndarray:
+    """Row by row, whether the full shingle sets of two texts are similar enough."""
+    found = [shingle_sets(Texts(texts, lower), size) for texts in (texts_a, texts_b)]
+    sizes = [np.diff(begin) for _, begin in found]
+    rows = np.arange(len(texts_a))
+    hashes, row = np.concatenate([hashes for hashes, _ in found]), np.concatenate([np.repeat(rows, n) for n in sizes])
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    common = np.bincount(row[1:][(hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])], minlength=len(rows))
+    return 100 * common >= percent * (sizes[0] + sizes[1] - common)
 
 
-def _sets(docs: DataFrame, size: int, lower: bool) -> DataFrame:
-    """node and shingles of rows with node and text."""
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
+    """The pairs a, b of nodes whose full sets are similar enough. Texts are moved, since they take less room than their sets."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", TEXT_BYTES):
-                hashes, begin = shingle_sets(Texts(part.column("text"), lower), size)
-                yield pa.RecordBatch.from_arrays([part.column("node"), pa.ListArray.from_arrays(
-                    pa.array(begin.astype(np.int32)), pa.array(hashes.view(np.int64)))], names=["node", "shingles"])
+            for part in slices(batch, "text_a", TEXT_BYTES):
+                similar = alike(part.column("text_a"), part.column("text_b"), size, percent, lower)
+                yield part.select(["a", "b"]).filter(pa.array(similar))
 
-    return docs.select("node", "text").mapInArrow(work, f"node {_NODE}, shingles array<bigint>")
+    # these joins run alike at every size
+    a, b = (texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")).hint("merge") for end in ("a", "b"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(work, f"a {_NODE}, b {_NODE}")
 
 
 def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -181,15 +188,17 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     described = stored(_described(rows, size, percent, lower), "jaccard-prefixes")
     entries = described.select("node", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("e")).select(
         "e.shingle", "node", "n", "e.position", F.struct(*[f"e.p{i}" for i in range(PARTS)]).alias("parts"))
-    shared = entries.groupBy("shingle").agg(F.min("node.a").alias("low"), F.max("node.a").alias("high")).where("low < high").select("shingle")
-    crowded = stored(entries.join(shared.hint("merge"), "shingle", "left_semi").dropDuplicates(["shingle", "node"]), "jaccard-shared")
+    # shingles of one node only are dropped where the entries are dealt out, so these move once
+    holders = Window.partitionBy("shingle")
+    crowded = stored(entries.withColumn("low", F.min("node.a").over(holders)).withColumn("high", F.max("node.a").over(holders)).where(
+        "low < high").drop("low", "high").dropDuplicates(["shingle", "node"]), "jaccard-shared")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough; only texts of these pairs are dealt out again."""
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = stored(described.join(nodes, "node").groupBy("node").agg(F.min("doc").alias("doc")), "jaccard-wanted")
-        sets = _sets(_likely(rows, wanted).join(wanted, "doc"), size, lower)
-        return _verified(pairs, stored(sets.dropDuplicates(["node"]), "jaccard-sets"), percent)
+        texts = _likely(rows, wanted).join(wanted.hint("merge"), "doc").dropDuplicates(["doc"]).select("node", "text")
+        return _verified(pairs, stored(texts, "jaccard-texts"), size, percent, lower)
 
     buckets = stored(crowded.groupBy("shingle").agg(
         F.min(F.struct(F.xxhash64("node").alias("order"), *_MEMBER)).alias("leader"), F.count("*").alias("size")), "jaccard-leaders")

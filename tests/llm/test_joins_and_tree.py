@@ -6,9 +6,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from curbside.llm.jaccardjoin import similar_sets
+from curbside.llm.jaccardjoin import alike, similar_sets
 from curbside.llm.spelling import minimal_acceptor, one_edit_pairs, spelling_variants
 from curbside.llm.turntrie import conversation_trie, id_digests
 
@@ -149,3 +150,16 @@ def test_spelling_variants_without_words(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("",)], "text string")).isEmpty()
     with pytest.raises(ValueError, match="ratio"):
         spelling_variants(spark.createDataFrame([], "text string"), ratio=1)
+
+
+def test_pairs_are_verified_on_their_texts():
+    def shingles(text):
+        words = text.lower().split()
+        return {tuple(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+
+    words = [f"w{i}" for i in range(62)]  # 60 shingles
+    pairs = [("a b", "A  B"), ("a b", "b a"), ("a b c a b c", "a b c a b c a b c"), (" ".join(words), " ".join(words[:56])),
+             (" ".join(words), " ".join(words[:55])), (" ".join(words), " ".join([*words[:30], "new", *words[31:]]))]
+    expected = [100 * len(shingles(a) & shingles(b)) >= 90 * len(shingles(a) | shingles(b)) for a, b in pairs]
+    assert expected == [True, False, True, True, False, True]
+    assert alike(*(pa.array(side) for side in zip(*pairs)), 3, 90, True).tolist() == expected
