@@ -3,10 +3,11 @@
 A document is the set of its shingles, and equal sets are one node. All sets are sorted in one
 order, rare shingles first. Two sets can only be similar enough if their first few shingles, the
 prefix, have one in common, and nodes meet on these. Three filters then rule pairs out before
-any set is fetched: their lengths, the positions of the shared shingle (what comes before it
-differs, what follows bounds the overlap) and the suffixes after it (cut into parts by hash,
-a part that is odd in one and even in the other holds a shingle they don't share). Each pair
-that is left is verified once on the full sets.
+any text is fetched: their lengths, the positions of the shared shingle (what comes before it
+differs, what follows bounds the overlap) and the parity maps of both sets (each shingle flips one
+bit, so every bit that differs stands for a shingle they don't share). A map grows with its set, so
+long texts are told apart as well as short ones; small maps of one size go before them where many
+nodes meet. Each pair that is left is verified once on the full sets.
 
 The order comes from a table of counts of fixed size, in which rare shingles may share a
 counter. Any order gives the same links; a good one gives fewer pairs to look at.
@@ -22,17 +23,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.graph import relabelled
-from curbside.llm.neardup import shingle_sets
+from curbside.llm.neardup import WHOLE, parity, shingle_sets
 from curbside.llm.words import Texts, mix, slices, spread, stored
 
 #: Bits of a counter's number; the table that every task gets has one byte for each counter.
 COUNTER_BITS = 20
-#: 64-bit words that hold the parities of a suffix's parts.
-PARTS = 2
+#: A parity map has at least this many bits, and at least one for every two shingles.
+LEAST_BITS = 64
 
 #: Texts are taken together up to this many bytes; a worker's arrays are about thirty times as large.
 TEXT_BYTES = 256 << 10
@@ -41,7 +43,8 @@ TEXT_BYTES = 256 << 10
 FILTER_BITS = 1 << 23
 
 _NODE = "struct<a: bigint, b: bigint>"
-_MEMBER = ["node", "n", "position", "parts"]
+#: The 64-bit words of a small parity map.
+_SMALL = ["w0", "w1", "w2", "w3"]
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -67,26 +70,43 @@ def shingle_ranks(docs: DataFrame, size: int, lower: bool) -> np.ndarray:
     return ranks
 
 
-def prefixes(hashes: np.ndarray, begin: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
-    """The prefix of every set: where each set's begins, shingles, their positions, and the parities of what follows each."""
+def prefixes(hashes: np.ndarray, begin: np.ndarray, ranks: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of every set's prefix in their order, and where each set's begin."""
     sizes = np.diff(begin)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     hashes = hashes[np.lexsort((hashes, ranks[_counter(hashes)], owner))]
     lengths = np.where(sizes, sizes - -(-percent * sizes // 100) + 1, 0)
-    taken = spread(begin[:-1], lengths)
-    spots = mix(hashes ^ np.uint64(0x9E6C63D0876A9A47))
-    word, bit = (spots >> np.uint64(32)) % np.uint64(PARTS), np.uint64(1) << (spots & np.uint64(63))
-    after = np.empty((len(taken), PARTS), dtype=np.uint64)
-    for i in range(PARTS):
-        up_to = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where(word == i, bit, np.uint64(0)))])
-        after[:, i] = up_to[np.repeat(begin[1:], lengths)] ^ up_to[taken + 1]
-    return np.concatenate([[0], np.cumsum(lengths)]), hashes[taken], taken - np.repeat(begin[:-1], lengths), after
+    return hashes[spread(begin[:-1], lengths)], np.concatenate([[0], np.cumsum(lengths)])
+
+
+def parity_maps(hashes: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """A bitmap of every set in which each shingle flips one bit. Sizes are powers of two, so a map can be folded to a smaller one."""
+    sizes = np.diff(begin)
+    bits = np.maximum(LEAST_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 2) / 2)).astype(np.int64))
+    ends = np.cumsum(bits)
+    spots = (mix(hashes ^ np.uint64(0x9E6C63D0876A9A47)) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    flips = np.bincount(np.repeat(ends - bits, sizes) + spots, minlength=bits.sum()) & 1
+    data = np.packbits(flips.astype(np.uint8), bitorder="little")
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def least_differing(maps_a: pa.Array, maps_b: pa.Array) -> np.ndarray:
+    """Row by row, how many shingles two sets differ in at least, by their parity maps."""
+    sizes = [pc.binary_length(maps).to_numpy(zero_copy_only=False) for maps in (maps_a, maps_b)]
+    found = np.zeros(len(maps_a), dtype=np.int64)
+    for size_a, size_b in set(zip(*(s.tolist() for s in sizes))):
+        rows = np.flatnonzero((sizes[0] == size_a) & (sizes[1] == size_b))
+        least = min(size_a, size_b)
+        a, b = (np.bitwise_xor.reduce(np.frombuffer(b"".join(maps.take(pa.array(rows)).to_pylist()), dtype=np.uint8).reshape(
+            len(rows), -1, least), axis=1) for maps in (maps_a, maps_b))
+        found[rows] = np.bitwise_count(a ^ b).sum(axis=1)
+    return found
 
 
 def _described(docs: DataFrame, size: int, percent: int, lower: bool) -> DataFrame:
-    """key, doc, n, node (a hash of the set) and prefix of every document."""
+    """key, doc, n, node (a hash of the set), a small and a full parity map, and the prefix of every document."""
     ranks = shingle_ranks(docs, size, lower)
-    one = f"struct<shingle: bigint, position: int, {', '.join(f'p{i}: bigint' for i in range(PARTS))}>"
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,32 +118,56 @@ def _described(docs: DataFrame, size: int, percent: int, lower: bool) -> DataFra
                 for i, seed in enumerate((0, 0x5DEECE66D)):
                     if len(full):
                         whole[i, full] = np.add.reduceat(mix(hashes ^ np.uint64(seed)), begin[full])
-                at, shingles, positions, after = prefixes(hashes, begin, ranks, percent)
-                entries = pa.StructArray.from_arrays(
-                    [pa.array(shingles.view(np.int64)), pa.array(positions.astype(np.int32)), *[pa.array(after[:, i].copy().view(np.int64)) for i in range(PARTS)]],
-                    names=["shingle", "position", *[f"p{i}" for i in range(PARTS)]])
+                small = np.zeros((len(n), len(_SMALL)), dtype=np.uint64)
+                if len(full):
+                    small[full] = np.bitwise_xor.reduce(parity(hashes, begin[full]).reshape(len(full), WHOLE // len(_SMALL), -1), axis=1)
+                shingles, at = prefixes(hashes, begin, ranks, percent)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), part.column("doc"), pa.array(n), pa.StructArray.from_arrays([pa.array(w.view(np.int64)) for w in whole], names=["a", "b"]),
-                     pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), entries)], names=["key", "doc", "n", "node", "prefix"])
+                     pa.StructArray.from_arrays([pa.array(w.view(np.int64)) for w in small.T.copy()], names=_SMALL), parity_maps(hashes, begin),
+                     pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(shingles.view(np.int64)))],
+                    names=["key", "doc", "n", "node", "small", "parity", "prefix"])
 
-    return docs.mapInArrow(work, f"key {docs.schema['key'].dataType.simpleString()}, doc {_NODE}, n long, node {_NODE}, prefix array<{one}>")
+    small_map = f"struct<{', '.join(f'{w}: bigint' for w in _SMALL)}>"
+    return docs.mapInArrow(work, f"key {docs.schema['key'].dataType.simpleString()}, doc {_NODE}, n long, node {_NODE}, small {small_map}, "
+                                 "parity binary, prefix array<long>")
 
 
 def _possible(percent: int) -> Column:
-    """Whether x and y, which share the shingle at these positions, pass all three filters."""
+    """Whether x and y, which share the shingle at these positions, are similar enough by their lengths and what surrounds it."""
     n_x, n_y, at_x, at_y = F.col("x.n"), F.col("y.n"), F.col("x.position"), F.col("y.position")
     lengths = (100 * n_x >= percent * n_y) & (100 * n_y >= percent * n_x)
     both = n_x + n_y
     positions = (100 + percent) * (F.least(n_x - at_x, n_y - at_y)) >= percent * both
-    differing = reduce(Column.__add__, [F.bit_count(F.col(f"x.parts.p{i}").bitwiseXOR(F.col(f"y.parts.p{i}"))) for i in range(PARTS)])
-    # similar sets differ in at most this share of their sizes' sum; at their first common shingle all before it differ
-    return lengths & positions & ((100 + percent) * (at_x + at_y + differing) <= (100 - percent) * both)
+    # similar sets differ in at most this share of their sizes' sum; at their first common shingle all before differ
+    return lengths & positions & ((100 + percent) * (at_x + at_y) <= (100 - percent) * both)
+
+
+def _maps_close(percent: int) -> Column:
+    """Whether x and y may be similar enough by their small parity maps."""
+    differing = reduce(Column.__add__, [F.bit_count(F.col(f"x.small.{w}").bitwiseXOR(F.col(f"y.small.{w}"))) for w in _SMALL])
+    return (100 + percent) * differing <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+
 
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs a < b of the nodes x and y."""
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _close(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs a, b of nodes that may be similar enough by their parity maps, with a document of each."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "parity_a"):
+                differing = least_differing(part.column("parity_a"), part.column("parity_b"))
+                near = (100 + percent) * differing <= (100 - percent) * part.column("both").to_numpy()
+                yield part.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(near))
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int, further: Column) -> DataFrame:
-    """Distinct pairs a < b of nodes of left and right that share a shingle and pass the filters."""
-    return left.alias("x").join(right.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & further & _possible(percent)).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    a, b = (nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("doc", "n", "parity")]) for end in ("a", "b"))
+    both = (F.col("n_a") + F.col("n_b")).alias("both")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "doc_a", "doc_b", both, "parity_a", "parity_b").mapInArrow(
+        work, ", ".join(f"{c} {_NODE}" for c in ("a", "b", "doc_a", "doc_b")))
 
 
 def alike(texts_a: pa.Array, texts_b: pa.Array, size: int, percent: int, lower: bool) -> np.ndarray:
@@ -186,37 +230,42 @@ def similar_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
     mark = F.struct(*[F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias(seed) for seed in ("a", "b")])
     rows = docs.select(F.col(key).alias("key"), mark.alias("doc"), F.col(text).alias("text"))
     described = stored(_described(rows, size, percent, lower), "jaccard-prefixes")
-    entries = described.select("node", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("e")).select(
-        "e.shingle", "node", "n", "e.position", F.struct(*[f"e.p{i}" for i in range(PARTS)]).alias("parts"))
-    # shingles of one node only are dropped where the entries are dealt out, so these move once
+    # a hash alone tells nodes apart here; what is dealt out is kept small, since there is a row for every tenth shingle
+    entries = described.select("node.a", "node.b", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("position", "shingle"))
+    # shingles of one node only are dropped where the entries are dealt out, and leaders are found there, so these move once
     holders = Window.partitionBy("shingle")
-    crowded = stored(entries.withColumn("low", F.min("node.a").over(holders)).withColumn("high", F.max("node.a").over(holders)).where(
-        "low < high").drop("low", "high").dropDuplicates(["shingle", "node"]), "jaccard-shared")
+    shared = entries.withColumn("low", F.min("a").over(holders)).withColumn("high", F.max("a").over(holders)).where("low < high").select(
+        "shingle", "a", "b", "n", "position").distinct().select("shingle", F.struct(F.struct("a", "b").alias("node"), "n", "position").alias("x"))
+    led = shared.withColumn("first", F.min(F.struct(F.xxhash64("x.node").alias("order"), F.col("x").alias("y"))).over(holders)).withColumn(
+        "size", F.count("*").over(holders)).select("shingle", "x", F.col("first.y").alias("y"), "size")
+    leader = F.when((F.col("x.node") != F.col("y.node")) & _possible(percent), F.col("y.node")).alias("leader")
+    crowded = stored(led.select("shingle", "x.*", "size", leader), "jaccard-shared")
+    nodes = stored(described.where("n > 0").groupBy("node").agg(F.min(F.struct("doc", "n", "small", "parity")).alias("one")).select(
+        "node", "one.*"), "jaccard-nodes")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough; only texts of these pairs are dealt out again."""
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = stored(described.join(nodes, "node").groupBy("node").agg(F.min("doc").alias("doc")), "jaccard-wanted")
+        close = stored(_close(pairs, nodes, percent), "jaccard-close")
+        ends = F.array(*[F.struct(F.col(end).alias("node"), F.col(f"doc_{end}").alias("doc")) for end in ("a", "b")])
+        wanted = stored(close.select(F.explode(ends).alias("end")).select("end.*").distinct(), "jaccard-wanted")
         texts = _likely(rows, wanted).join(wanted.hint("merge"), "doc").dropDuplicates(["doc"]).select("node", "text")
-        return _verified(pairs, stored(texts, "jaccard-texts"), size, percent, lower)
+        return _verified(close.select("a", "b"), stored(texts, "jaccard-texts"), size, percent, lower)
 
-    buckets = stored(crowded.groupBy("shingle").agg(
-        F.min(F.struct(F.xxhash64("node").alias("order"), *_MEMBER)).alias("leader"), F.count("*").alias("size")), "jaccard-leaders")
-    leaders = buckets.select("shingle", *[F.col(f"leader.{c}").alias(c) for c in _MEMBER])
-    met = stored(_pairs(crowded, leaders, percent, F.col("x.node") != F.col("y.node")), "jaccard-pairs")
+    met = stored(_pairs(crowded.where("leader IS NOT NULL").select(F.col("node").alias("x"), F.col("leader").alias("y"))), "jaccard-pairs")
     own = crowded.select("node", F.col("node").alias("label")).distinct()
     labels = relabelled(stored(own, "jaccard-labels"), confirmed(met))
 
     # what shares a shingle with nodes of other components: all but each shingle's largest component meet every other node there
     # (two nodes alone have met already)
-    larger = stored(crowded.join(buckets.where("size > 2").select("shingle"), "shingle", "left_semi"), "jaccard-larger")
-    placed = larger.join(labels, "node")
+    placed = crowded.where("size > 2").select("shingle", "node", "n", "position").join(
+        labels.join(nodes.select("node", "small"), "node"), "node")
     parts = placed.groupBy("shingle", "label").agg(F.count("*").alias("members"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("members", "label")).alias("top"), F.count("*").alias("parts")).where(
         "parts > 1").select("shingle", F.col("top.label").alias("largest"))
     mixed = stored(placed.join(largest, "shingle").withColumn("stray", F.col("label") != F.col("largest")), "jaccard-mixed")
     once = (F.col("x.label") != F.col("y.label")) & (~F.col("x.stray") | (F.col("x.node") < F.col("y.node")))
-    left = stored(_pairs(mixed, mixed.where("stray"), percent, once).join(met, ["a", "b"], "left_anti"), "jaccard-pairs")
+    others = mixed.alias("x").join(mixed.where("stray").alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & once & _possible(percent) & _maps_close(percent))
+    left = stored(_pairs(others.select(F.col("x.node").alias("x"), F.col("y.node").alias("y"))).join(met, ["a", "b"], "left_anti"), "jaccard-pairs")
     labels = relabelled(labels, confirmed(left))
 
     found = described.select("key", "n", "node", F.col("n") == 0).toDF("key", "n", "node", "empty").join(labels, "node", "left").withColumn(

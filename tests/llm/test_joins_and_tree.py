@@ -6,9 +6,11 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from curbside.llm import jaccardjoin
 from curbside.llm.jaccardjoin import alike, similar_sets
 from curbside.llm.spelling import minimal_acceptor, one_edit_pairs, spelling_variants
 from curbside.llm.turntrie import conversation_trie, id_digests
@@ -95,6 +97,33 @@ def test_similarity_join_equals_comparing_all_pairs(spark):
     assert similar_sets(docs.limit(0)).isEmpty()
 
 
+def test_no_texts_are_moved_for_long_documents_that_only_share_some_passages(spark, monkeypatch):
+    rnd = random.Random(8)
+    passages = [" ".join(f"w{rnd.randrange(10**9)}" for _ in range(300)) for _ in range(40)]
+    texts = [" ".join(passages[:7] + passages[7 + 3 * i:10 + 3 * i]) for i in range(8)]
+    texts.append(texts[0] + " end")
+    looked_at = []
+    verified = jaccardjoin._verified
+    monkeypatch.setattr(jaccardjoin, "_verified", lambda pairs, *rest: looked_at.append(pairs.count()) or verified(pairs, *rest))
+    # as in a large corpus, where counts of shingles no longer tell which are rare
+    monkeypatch.setattr(jaccardjoin, "shingle_ranks", lambda *_: np.zeros(1 << jaccardjoin.COUNTER_BITS, dtype=np.uint8))
+    got = similar_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 8 for i in range(9)}
+    assert sum(looked_at) == 1
+
+
+def test_parity_maps_never_overstate_a_difference():
+    rnd = np.random.default_rng(4)
+    pool = rnd.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [pool[:n] for n in (1, 2, 127, 128, 129, 140, 1000, 1100)] + [pool[1000:2000], pool[500:1500], pool[:0]]
+    maps = jaccardjoin.parity_maps(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
+    a, b = (x.ravel() for x in np.meshgrid(range(len(sets)), range(len(sets))))
+    found = jaccardjoin.least_differing(maps.take(pa.array(a)), maps.take(pa.array(b)))
+    exact = np.array([len(np.setxor1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    assert (found <= exact).all() and (found[a == b] == 0).all()
+    assert found[(a == 6) & (b == 8)] > 0.1 * 1000
+
+
 def test_acceptor_is_minimal_and_composes_to_one_edit():
     arcs, _ = minimal_acceptor(["stop", "stops", "top", "tops"])
     assert len(arcs) == 6  # "top" and its endings are shared
